@@ -34,7 +34,7 @@ def row_key(table: str) -> Column:
     return joined
 
 
-def _union(frames: list[DataFrame], empty_like: DataFrame | None = None) -> DataFrame:
+def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -89,37 +89,37 @@ def check_domains(db: DB) -> DataFrame:
     return _union([_row_checks(db[t], t, domain_checks(t)) for t in tables])
 
 
+def _primary_key(db: DB, table: str) -> DataFrame:
+    counted = (
+        db[table].select(row_key(table).alias("row_key"))
+        .groupBy("row_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    return counted.where(F.col("row_key").isNull() | (F.col("n_rows") > 1)).select(
+        F.lit(table).alias("table_name"), F.lit("pk").alias("constraint_name"),
+        "row_key", "n_rows",
+    )
+
+
 def check_primary_key(db: DB) -> DataFrame:
     """Key values that are NULL or held by more than one stored row."""
-    frames = []
-    for table in SHOP_TABLES:
-        counted = (
-            db[table].select(row_key(table).alias("row_key"))
-            .groupBy("row_key").agg(F.count(F.lit(1)).alias("n_rows"))
-        )
-        frames.append(
-            counted.where(F.col("row_key").isNull() | (F.col("n_rows") > 1)).select(
-                F.lit(table).alias("table_name"), F.lit("pk").alias("constraint_name"),
-                "row_key", "n_rows",
-            )
-        )
-    return _union(frames)
+    return _union([_primary_key(db, table) for table in SHOP_TABLES])
+
+
+def _unique(db: DB, table: str, column: str) -> DataFrame:
+    counted = (
+        db[table].where(F.col(column).isNotNull())
+        .groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+    return counted.select(
+        F.lit(table).alias("table_name"), F.lit(f"unique:{column}").alias("constraint_name"),
+        F.col(column).cast("string").alias("row_key"), "n_rows",
+    )
 
 
 def check_unique_links(db: DB) -> DataFrame:
     """Non-NULL values repeated on either side of the order-payment link."""
-    frames = []
-    for table, column in UNIQUE_LINKS:
-        counted = (
-            db[table].where(F.col(column).isNotNull())
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
-            .where(F.col("n_rows") > 1)
-        )
-        frames.append(counted.select(
-            F.lit(table).alias("table_name"), F.lit(f"unique:{column}").alias("constraint_name"),
-            F.col(column).cast("string").alias("row_key"), "n_rows",
-        ))
-    return _union(frames)
+    return _union([_unique(db, table, column) for table, column in UNIQUE_LINKS])
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
@@ -137,17 +137,31 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataF
     return child.join(missing, column, "left_semi")
 
 
+def _foreign_key(db: DB, child: str, column: str, parent: str, key: str) -> DataFrame:
+    bad = orphans(db[child], column, db[parent], key)
+    return (
+        bad.select(row_key(child).alias("row_key"))
+        .groupBy("row_key").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit(child).alias("table_name"),
+                F.lit(f"fk:{column}").alias("constraint_name"), "row_key", "n_rows")
+    )
+
+
 def check_foreign_keys(db: DB) -> DataFrame:
     """Child rows whose non-NULL link matches no parent row (exact match)."""
-    frames = []
-    for child, column, parent, key in FOREIGN_KEYS:
-        bad = orphans(db[child], column, db[parent], key)
-        frames.append(
-            bad.select(row_key(child).alias("row_key"))
-            .groupBy("row_key").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(child).alias("table_name"),
-                    F.lit(f"fk:{column}").alias("constraint_name"), "row_key", "n_rows")
-        )
+    return _union([_foreign_key(db, *link) for link in FOREIGN_KEYS])
+
+
+def table_violations(db: DB, table: str) -> DataFrame:
+    """Violations whose subject is a row of ``table``: its own columns, key,
+    unique link and outgoing links. Used to audit one rebuilt table before it
+    is written, without re-auditing the others."""
+    frames = [
+        _row_checks(db[table], table, not_null_checks(table) + domain_checks(table)),
+        _primary_key(db, table),
+    ]
+    frames += [_unique(db, t, c) for t, c in UNIQUE_LINKS if t == table]
+    frames += [_foreign_key(db, *link) for link in FOREIGN_KEYS if link[0] == table]
     return _union(frames)
 
 
