@@ -1,0 +1,195 @@
+"""Continuous replay of order and payment changes, one state per order.
+
+A single stateful operator keyed by ``order_id`` applies, in ``seq`` order
+within each micro-batch, both direct order updates and payment status changes
+of the payments linked to the order. Its state per order is the current
+status, total, last applied ``seq`` and the last status of each linked
+payment -- one small record, so state grows with the number of orders, not
+with the number of changes.
+
+Every output row carries a ``kind``:
+
+* ``log``    -- an audit message for an applied update;
+* ``late``   -- a change whose ``seq`` is below the order's last applied one;
+* ``reject`` -- a change that cannot be applied (``reason``);
+* ``state``  -- the order's status and total after the micro-batch.
+
+The rules are those of :mod:`cartwright.operators.rules`, so on a feed that
+arrives in ``seq`` order the stream produces exactly the batch result.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from cartwright.operators.rules import BLOCKED, PAYMENT_TO_ORDER_STATUS
+
+# Input rows of the operator: both feeds in one shape.
+EVENT_COLUMNS = (
+    "order_id", "seq", "changed_at", "source", "sets_status", "status", "sets_total",
+    "total_amount", "payment_det_id", "stored_payment_status", "start_status",
+    "start_total", "known",
+)
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("msg", T.StringType()),
+    T.StructField("reported", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("total_amount", T.DecimalType(10, 2)),
+])
+STATE_SCHEMA = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("total", T.StringType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("payments", T.StringType()),
+])
+
+
+def shortest_text(value: Decimal) -> str:
+    """3000.00 -> '3000', 12.50 -> '12.5', 0.50 -> '.5' (as the batch rule)."""
+    text = re.sub(r"[.]?0{1,2}$", "", f"{value:.2f}")
+    return re.sub(r"^(-?)0[.]", r"\1.", text)
+
+
+def message(order_id: int, old_status, new_status, old_total, new_total) -> str:
+    prefix = f"Order: {order_id}"
+    if old_status is not None and new_status is not None and old_status != new_status:
+        return f"{prefix} changed status to: {new_status}"
+    if old_total is not None and new_total is not None and old_total != new_total:
+        return f"{prefix} changed total amount to: {shortest_text(new_total)}"
+    return f"{prefix} was updated without a change"
+
+
+def _none(value):
+    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
+
+
+def _decimal(value):
+    value = _none(value)
+    return None if value is None else Decimal(value)
+
+
+def replay_group(key: tuple, chunks: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one order's changes of one micro-batch in ``seq`` order."""
+    (order_id,) = key
+    batch = pd.concat(list(chunks), ignore_index=True)
+    batch = batch.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
+    out = []
+    if state.exists:
+        status, total_text, last_seq, payments_text = state.get
+        total = _decimal(total_text)
+        payments = json.loads(payments_text)
+    else:
+        first = batch.iloc[0]
+        status = _none(first["start_status"])
+        total = _decimal(first["start_total"])
+        last_seq = None
+        payments = {}
+    touched = False
+    for row in batch.itertuples(index=False):
+        seq = int(row.seq)
+        if not bool(row.known):
+            out.append(("reject", seq, order_id, None, None, None, "unknown_order", None))
+            continue
+        if last_seq is not None and seq <= last_seq:
+            if seq < last_seq:
+                out.append(("late", seq, order_id, _none(row.status), None,
+                            row.changed_at, None, None))
+            continue
+        if row.source == "payment":
+            pid = str(int(row.payment_det_id))
+            previous = payments.get(pid, _none(row.stored_payment_status))
+            payments[pid] = row.status
+            touched = True
+            last_seq = seq
+            if previous == "PAID":
+                continue
+            sets_status, new_value = True, PAYMENT_TO_ORDER_STATUS.get(row.status, BLOCKED)
+            sets_total, new_total_value = False, None
+        else:
+            sets_status, new_value = bool(row.sets_status), _none(row.status)
+            sets_total, new_total_value = bool(row.sets_total), _decimal(row.total_amount)
+            if not sets_status and not sets_total:
+                continue
+        new_status = new_value if sets_status else status
+        if new_status is None:
+            out.append(("reject", seq, order_id, None, None, None, "null_status", None))
+            last_seq = seq
+            touched = True
+            continue
+        new_total = new_total_value if sets_total else total
+        out.append(("log", seq, order_id, new_status,
+                    message(order_id, status, new_status, total, new_total),
+                    row.changed_at, None, None))
+        status, total, last_seq = new_status, new_total, seq
+        touched = True
+    if touched:
+        state.update((status, None if total is None else str(total), last_seq,
+                      json.dumps(payments, sort_keys=True)))
+        out.append(("state", last_seq, order_id, status, None, None, None, total))
+    if out:
+        frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        frame["reported"] = pd.to_datetime(frame["reported"])
+        yield frame
+
+
+def order_events(changes: DataFrame, start: DataFrame) -> DataFrame:
+    """Direct order updates in the operator's input shape."""
+    return changes.join(_start_columns(start), "order_id", "left").select(
+        "order_id", "seq", "changed_at", F.lit("order").alias("source"),
+        "sets_status", "status", "sets_total", "total_amount",
+        F.lit(None).cast("long").alias("payment_det_id"),
+        F.lit(None).cast("string").alias("stored_payment_status"),
+        "start_status", "start_total", F.coalesce("known", F.lit(False)).alias("known"),
+    )
+
+
+def payment_events(changes: DataFrame, payments: DataFrame, orders: DataFrame,
+                   start: DataFrame) -> DataFrame:
+    """Payment status changes, one row per linked order, in the input shape.
+    Changes to unknown payments and to payments no order links are dropped."""
+    stored = payments.select("payment_det_id", F.col("status").alias("stored_payment_status"))
+    links = (
+        orders.where(F.col("payment_det_id").isNotNull())
+        .select("payment_det_id", "order_id").distinct()
+    )
+    return (
+        changes.join(stored, "payment_det_id").join(links, "payment_det_id")
+        .join(_start_columns(start), "order_id", "left")
+        .select(
+            "order_id", "seq", "changed_at", F.lit("payment").alias("source"),
+            F.lit(True).alias("sets_status"), "status", F.lit(False).alias("sets_total"),
+            F.lit(None).cast("decimal(10,2)").alias("total_amount"), "payment_det_id",
+            "stored_payment_status", "start_status", "start_total",
+            F.coalesce("known", F.lit(True)).alias("known"),
+        )
+    )
+
+
+def _start_columns(start: DataFrame) -> DataFrame:
+    return start.select(
+        "order_id", F.col("status").alias("start_status"),
+        F.col("total_amount").alias("start_total"), F.lit(True).alias("known"),
+    )
+
+
+def replay(events: DataFrame) -> DataFrame:
+    """Run the per-order state machine over an event stream."""
+    return events.groupBy("order_id").applyInPandasWithState(
+        replay_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
