@@ -193,7 +193,7 @@ def starting_orders(orders: DataFrame) -> DataFrame:
     return best.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS[1:]])
 
 
-def _classify_order_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
+def classify_order_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     """Tag each distinct (seq, order_id) change: ``_kind`` is 'noop' (assigns
     nothing, whatever its order), 'unknown_order', 'null_status' (would leave
     the status NULL) or 'applied'. Adds the order's starting status and total."""
@@ -228,7 +228,7 @@ def _classify_order_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
 def order_change_rejects(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that cannot be applied, with ``reason`` 'unknown_order' or
     'null_status'."""
-    tagged = _classify_order_changes(starting_orders(orders), changes)
+    tagged = classify_order_changes(starting_orders(orders), changes)
     return tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
         "seq", "order_id", F.col("_kind").alias("reason")
     )
@@ -241,7 +241,7 @@ def replay_order_changes(start: DataFrame, changes: DataFrame,
     Columns: seq, changed_at, order_id, old_status, new_status, old_total,
     new_total. ``start`` has one row per order.
     """
-    tagged = _classify_order_changes(start, changes).where(F.col("_kind") == "applied")
+    tagged = classify_order_changes(start, changes).where(F.col("_kind") == "applied")
     filled = last_assigned(
         tagged, ["order_id"], "seq",
         {
@@ -317,10 +317,10 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     assignment, two per-order maxima.
     """
     start = starting_orders(orders)
-    return _snapshot(start, _classify_order_changes(start, changes))
+    return snapshot_after(start, classify_order_changes(start, changes))
 
 
-def _snapshot(start: DataFrame, tagged: DataFrame) -> DataFrame:
+def snapshot_after(start: DataFrame, tagged: DataFrame) -> DataFrame:
     applied = tagged.where(F.col("_kind") == "applied")
     last = applied.groupBy("order_id").agg(
         F.max_by("status", F.when(F.col("sets_status"), F.col("seq"))).alias("_st"),
@@ -363,6 +363,27 @@ def _known_payment_changes(payments: DataFrame, changes: DataFrame) -> DataFrame
     )
 
 
+def order_links(orders: DataFrame) -> DataFrame:
+    """Distinct (payment_det_id, order_id) pairs of the orders' payment links."""
+    return (
+        orders.where(F.col("payment_det_id").isNotNull())
+        .select("payment_det_id", "order_id").distinct()
+    )
+
+
+def caused_order_updates(known: DataFrame, links: DataFrame,
+                         width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Order status updates from payment changes ``known`` (seq, changed_at,
+    payment_det_id, status, _stored_status = the status before the first of
+    them): each propagates unless the payment's previous status is PAID."""
+    filled = last_assigned(known, ["payment_det_id"], "seq", {"_ps": F.col("status")}, width)
+    previous = F.coalesce(F.col("_ps_before"), F.col("_stored_status"))
+    firing = filled.where(~previous.eqNullSafe(F.lit("PAID")))
+    return firing.join(links, "payment_det_id").select(
+        "seq", "changed_at", "order_id", order_status_for_payment(F.col("status")).alias("status")
+    )
+
+
 def propagate_payment_status(payments: DataFrame, changes: DataFrame, orders: DataFrame,
                              width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Order status updates caused by payment status changes.
@@ -372,16 +393,7 @@ def propagate_payment_status(payments: DataFrame, changes: DataFrame, orders: Da
     names the payment. Columns: seq, changed_at, order_id, status.
     """
     known = _known_payment_changes(payments, changes)
-    filled = last_assigned(known, ["payment_det_id"], "seq", {"_ps": F.col("status")}, width)
-    previous = F.coalesce(F.col("_ps_before"), F.col("_stored_status"))
-    firing = filled.where(~previous.eqNullSafe(F.lit("PAID")))
-    links = (
-        orders.where(F.col("payment_det_id").isNotNull())
-        .select("payment_det_id", "order_id").distinct()
-    )
-    return firing.join(links, "payment_det_id").select(
-        "seq", "changed_at", "order_id", order_status_for_payment(F.col("status")).alias("status")
-    )
+    return caused_order_updates(known, order_links(orders), width)
 
 
 def payment_details_after_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:
@@ -394,15 +406,20 @@ def payment_details_after_changes(payments: DataFrame, changes: DataFrame) -> Da
     )
 
 
-def cascade_feed(payments: DataFrame, payment_changes: DataFrame, orders: DataFrame,
-                 order_changes: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """The order feed merged with the order updates that payment changes
-    cause (status only, at the payment change's seq and time)."""
-    caused = propagate_payment_status(payments, payment_changes, orders, width).select(
+def as_order_changes(caused: DataFrame) -> DataFrame:
+    """Caused status updates in the order feed's shape (status only)."""
+    return caused.select(
         "seq", "changed_at", "order_id", F.lit(True).alias("sets_status"), "status",
         F.lit(False).alias("sets_total"),
         F.lit(None).cast("decimal(10,2)").alias("total_amount"),
     )
+
+
+def cascade_feed(payments: DataFrame, payment_changes: DataFrame, orders: DataFrame,
+                 order_changes: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """The order feed merged with the order updates that payment changes
+    cause (status only, at the payment change's seq and time)."""
+    caused = as_order_changes(propagate_payment_status(payments, payment_changes, orders, width))
     direct = order_changes.select(*CHANGE_COLUMNS).dropDuplicates(["seq"])
     return direct.unionByName(caused)
 
@@ -423,14 +440,14 @@ def payment_cascade_orders(payments: DataFrame, payment_changes: DataFrame,
     """Order snapshot after the full payment-to-order cascade."""
     feed = cascade_feed(payments, payment_changes, orders, order_changes, width)
     start = starting_orders(orders)
-    return _snapshot(start, _classify_order_changes(start, feed))
+    return snapshot_after(start, classify_order_changes(start, feed))
 
 
 def cascade_rejects(payments: DataFrame, payment_changes: DataFrame, orders: DataFrame,
                     order_changes: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Changes of the merged feed that cannot be applied, with their reason."""
     feed = cascade_feed(payments, payment_changes, orders, order_changes, width)
-    tagged = _classify_order_changes(starting_orders(orders), feed)
+    tagged = classify_order_changes(starting_orders(orders), feed)
     return tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
         "seq", "order_id", F.col("_kind").alias("reason")
     )

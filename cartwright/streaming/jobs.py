@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cartwright.operators.rules import ORDER_COLUMNS, starting_orders, validate_discounts
 from cartwright.session import new_work_dir
 from cartwright.sources.tables import read_table, table_path
+from cartwright.streaming import microbatch
 from cartwright.streaming.replay import order_events, payment_events, replay
 from cartwright.streaming.sources import feed_stream
 
@@ -81,13 +82,31 @@ def sink_rows(spark: SparkSession, sink: str, kind: str) -> DataFrame:
     return spark.read.parquet(sink).where(F.col("kind") == kind)
 
 
+def keyed_order_audit_log(spark: SparkSession, base: str, out: str | None = None,
+                          order_feed: str | None = None) -> DataFrame:
+    """Audit messages of order updates, with per-order state in the stream's
+    state store; late and rejected changes go to their own partitions."""
+    out = out or new_work_dir(spark, "keyed_order_audit_log")
+    sink = order_replay_sink(spark, base, out, False, order_feed)
+    return sink_rows(spark, sink, "log").select(*LOG_OUTPUT)
+
+
+def keyed_payment_cascade(spark: SparkSession, base: str, out: str | None = None,
+                          order_feed: str | None = None,
+                          payment_feed: str | None = None) -> DataFrame:
+    """As :func:`keyed_order_audit_log`, with payment-caused status changes."""
+    out = out or new_work_dir(spark, "keyed_payment_cascade")
+    sink = order_replay_sink(spark, base, out, True, order_feed, payment_feed)
+    return sink_rows(spark, sink, "log").select(*LOG_OUTPUT)
+
+
 def stream_order_audit_log(spark: SparkSession, base: str, out: str | None = None,
                            order_feed: str | None = None) -> DataFrame:
-    """Audit messages of order updates as they arrive; late and rejected
-    changes go to their own partitions of the sink."""
+    """Audit messages of order updates as they arrive, each micro-batch
+    replayed set-based; late and rejected changes have their own outputs."""
     out = out or new_work_dir(spark, "stream_order_audit_log")
-    sink = order_replay_sink(spark, base, out, False, order_feed)
-    return sink_rows(spark, sink, "log").select(*LOG_OUTPUT)
+    microbatch.replay_stream(spark, base, out, False, order_feed)
+    return microbatch.read_output(spark, out, "log").select(*LOG_OUTPUT)
 
 
 def stream_payment_cascade(spark: SparkSession, base: str, out: str | None = None,
@@ -96,11 +115,11 @@ def stream_payment_cascade(spark: SparkSession, base: str, out: str | None = Non
     """Audit messages of order updates and of payment-caused status changes
     as both feeds arrive."""
     out = out or new_work_dir(spark, "stream_payment_cascade")
-    sink = order_replay_sink(spark, base, out, True, order_feed, payment_feed)
-    return sink_rows(spark, sink, "log").select(*LOG_OUTPUT)
+    microbatch.replay_stream(spark, base, out, True, order_feed, payment_feed)
+    return microbatch.read_output(spark, out, "log").select(*LOG_OUTPUT)
 
 
-def order_snapshot(spark: SparkSession, base: str, sink: str) -> DataFrame:
+def keyed_order_snapshot(spark: SparkSession, base: str, sink: str) -> DataFrame:
     """The upserted order table: each order's starting row with the status
     and total of its latest ``state`` row in the sink (merge on read, so
     every micro-batch only appends the orders it changed)."""
@@ -118,16 +137,19 @@ def order_snapshot(spark: SparkSession, base: str, sink: str) -> DataFrame:
     )
 
 
-def compact_order_snapshot(spark: SparkSession, base: str, sink: str, target: str) -> DataFrame:
-    """Fold the appended order upserts into a new, previously absent table."""
-    order_snapshot(spark, base, sink).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 def stream_order_snapshot(spark: SparkSession, base: str, out: str | None = None,
                           order_feed: str | None = None,
                           payment_feed: str | None = None) -> DataFrame:
-    """Keep the order table current from both feeds; return it."""
+    """Keep the order table current from both feeds: every micro-batch
+    upserts the orders it changed into the order state table, merged by
+    order id with the starting rows; return the current table."""
     out = out or new_work_dir(spark, "stream_order_snapshot")
-    sink = order_replay_sink(spark, base, out, True, order_feed, payment_feed)
-    return order_snapshot(spark, base, sink)
+    microbatch.replay_stream(spark, base, out, True, order_feed, payment_feed)
+    return microbatch.order_snapshot(spark, base, out)
+
+
+def write_order_snapshot(spark: SparkSession, base: str, out: str, target: str) -> DataFrame:
+    """Fold the upserted order state of the stream in ``out`` into a new,
+    previously absent table ``target``."""
+    microbatch.order_snapshot(spark, base, out).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -1,0 +1,263 @@
+"""Set-based replay of each micro-batch of the order and payment feeds.
+
+Every micro-batch is replayed with the batch rules of
+:mod:`cartwright.operators.rules` (JVM-side joins, windows and aggregates),
+starting from the state left by the earlier micro-batches. That state is kept
+as tables under the job's folder:
+
+* ``order_state``   -- per changed order: status, total and last applied seq;
+* ``payment_state`` -- per changed payment: status and last seq.
+
+Each micro-batch writes its outputs (``log``, ``late``, ``rejects`` and the two
+state tables) into partitions named by its batch id, replacing whatever an
+earlier attempt of the same batch wrote, and reads state only from lower batch
+ids. A re-run batch therefore rewrites identical rows: together with the
+stream's checkpoint this gives exactly-once output across stops and
+restarts. Every ``compact_every`` batches the state is folded into one base
+table, so reading it never has to scan the whole history.
+
+A change whose seq is not above its key's last applied seq is not applied:
+equal seqs are replayed copies and are dropped, lower ones arrived late and
+go to ``late``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartwright.operators import rules
+from cartwright.plans import storage
+from cartwright.sources.tables import read_table, table_path
+from cartwright.streaming.sources import feed_stream
+
+# One row shape for both feeds, tagged by source.
+EVENT_FIELDS = (
+    ("source", T.StringType()), ("seq", T.LongType()), ("changed_at", T.TimestampNTZType()),
+    ("order_id", T.LongType()), ("payment_det_id", T.LongType()),
+    ("sets_status", T.BooleanType()), ("status", T.StringType()),
+    ("sets_total", T.BooleanType()), ("total_amount", T.DecimalType(10, 2)),
+)
+LOG_OUTPUT = ("seq", "order_id", "status", "msg", "reported")
+
+
+def _events(df: DataFrame, source: str) -> DataFrame:
+    return df.select(*[
+        (F.lit(source) if name == "source"
+         else F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name)
+        for name, dtype in EVENT_FIELDS
+    ])
+
+
+def _partition(out: str, name: str, batch_id: int) -> str:
+    return os.path.join(out, name, f"batch_id={batch_id}")
+
+
+class MicroBatchReplay:
+    """The ``foreachBatch`` function of the order (and payment) replay."""
+
+    def __init__(self, spark: SparkSession, base: str, out: str, with_payments: bool,
+                 compact_every: int = 20):
+        self.spark = spark
+        self.out = out
+        self.with_payments = with_payments
+        self.compact_every = compact_every
+        orders = read_table(spark, base, "shop_orders")
+        self.start = rules.starting_orders(orders)
+        self.links = rules.order_links(orders)
+        self.payments = read_table(spark, base, "payment_details") if with_payments else None
+
+    # -- state -------------------------------------------------------------------
+
+    def _state(self, name: str, key: str, batch_id: int) -> DataFrame | None:
+        """Latest state row per key written by batches before ``batch_id``:
+        the newest compacted base below it plus the deltas after that base."""
+        folder = os.path.join(self.out, name)
+        if not storage.exists(self.spark, folder):
+            return None
+        every = self.compact_every
+        below = range(((batch_id - 1) // every) * every, 0, -every) if batch_id > 1 else ()
+        bases = [b for b in below
+                 if storage.exists(self.spark, _partition(self.out, f"{name}_base", b))][:1]
+        parts = []
+        low = -1
+        if bases:
+            low = bases[0]
+            parts.append(self.spark.read.parquet(_partition(self.out, f"{name}_base", low)))
+        deltas = self.spark.read.parquet(folder).where(
+            (F.col("batch_id") > low) & (F.col("batch_id") < batch_id)
+        ).drop("batch_id")
+        parts.append(deltas)
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        cols = [c for c in merged.columns if c != key]
+        return merged.groupBy(key).agg(
+            F.max_by(F.struct(*cols), "last_seq").alias("_s")
+        ).select(key, *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+    # -- one micro-batch ---------------------------------------------------------
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._replay(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _replay(self, batch: DataFrame, batch_id: int) -> None:
+        order_changes = (
+            batch.where(F.col("source") == "order").select(*rules.CHANGE_COLUMNS)
+            .dropDuplicates(["seq"])
+        )
+        late_parts = []
+        feed = order_changes
+        if self.with_payments:
+            caused, payment_delta, late_payments = self._payments(batch, batch_id)
+            feed = feed.unionByName(rules.as_order_changes(caused))
+            late_parts.append(late_payments)
+            payment_delta.write.mode("overwrite").parquet(
+                _partition(self.out, "payment_state", batch_id))
+
+        prior = self._state("order_state", "order_id", batch_id)
+        start = self.start
+        if prior is not None:
+            start = start.join(prior.withColumnRenamed("status", "_ps")
+                               .withColumnRenamed("total_amount", "_pt"), "order_id", "left")
+            changed = F.col("last_seq").isNotNull()
+            start = start.select(
+                "order_id",
+                F.when(changed, F.col("_ps")).otherwise(F.col("status")).alias("status"),
+                F.when(changed, F.col("_pt")).otherwise(F.col("total_amount"))
+                .alias("total_amount"),
+                *rules.ORDER_COLUMNS[3:], "last_seq",
+            )
+        else:
+            start = start.withColumn("last_seq", F.lit(None).cast("long"))
+        touched_ids = feed.select("order_id").distinct()
+        start = start.join(touched_ids, "order_id", "left_semi")
+        with_last = feed.join(start.select("order_id", "last_seq"), "order_id", "left")
+        is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
+        late_parts.append(
+            with_last.where(~is_new & (F.col("seq") < F.col("last_seq"))).select(
+                F.lit("order").alias("feed"), "seq", "order_id",
+                F.lit(None).cast("long").alias("payment_det_id"), "status", "changed_at")
+        )
+        fresh = with_last.where(is_new).select(*rules.CHANGE_COLUMNS)
+        order_start = start.drop("last_seq")
+
+        replayed = rules.replay_order_changes(order_start, fresh)
+        rules.audit_rows(replayed).write.mode("overwrite").parquet(
+            _partition(self.out, "log", batch_id))
+        tagged = rules.classify_order_changes(order_start, fresh)
+        tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
+            "seq", "order_id", F.col("_kind").alias("reason")
+        ).write.mode("overwrite").parquet(_partition(self.out, "rejects", batch_id))
+        _union(late_parts).write.mode("overwrite").parquet(_partition(self.out, "late", batch_id))
+
+        processed = tagged.where(F.col("_kind").isin("applied", "null_status")).groupBy(
+            "order_id").agg(F.max("seq").alias("last_seq"))
+        rules.snapshot_after(order_start, tagged).join(processed, "order_id").select(
+            "order_id", "status", "total_amount", "last_seq"
+        ).write.mode("overwrite").parquet(_partition(self.out, "order_state", batch_id))
+        self._compact(batch_id)
+
+    def _payments(self, batch: DataFrame, batch_id: int):
+        changes = (
+            batch.where(F.col("source") == "payment")
+            .select("seq", "changed_at", "payment_det_id", "status").dropDuplicates(["seq"])
+        )
+        current = self.payments.select("payment_det_id", F.col("status").alias("_stored"))
+        prior = self._state("payment_state", "payment_det_id", batch_id)
+        if prior is not None:
+            current = current.join(prior, "payment_det_id", "left").select(
+                "payment_det_id",
+                F.coalesce(F.col("status"), F.col("_stored")).alias("_stored_status"),
+                "last_seq",
+            )
+        else:
+            current = current.select(
+                "payment_det_id", F.col("_stored").alias("_stored_status"),
+                F.lit(None).cast("long").alias("last_seq"),
+            )
+        known = changes.join(current, "payment_det_id")
+        is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
+        late = known.where(~is_new & (F.col("seq") < F.col("last_seq"))).select(
+            F.lit("payment").alias("feed"), "seq", F.lit(None).cast("long").alias("order_id"),
+            "payment_det_id", "status", "changed_at")
+        fresh = known.where(is_new).drop("last_seq")
+        caused = rules.caused_order_updates(fresh, self.links)
+        delta = fresh.groupBy("payment_det_id").agg(
+            F.max_by(F.struct("status"), "seq").alias("_s"), F.max("seq").alias("last_seq")
+        ).select("payment_det_id", F.col("_s.status").alias("status"), "last_seq")
+        return caused, delta, late
+
+    def _compact(self, batch_id: int) -> None:
+        if batch_id == 0 or batch_id % self.compact_every:
+            return
+        for name, key in (("order_state", "order_id"), ("payment_state", "payment_det_id")):
+            if name == "payment_state" and not self.with_payments:
+                continue
+            state = self._state(name, key, batch_id + 1)
+            if state is not None:
+                state.write.mode("overwrite").parquet(
+                    _partition(self.out, f"{name}_base", batch_id))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def replay_stream(spark: SparkSession, base: str, out: str, with_payments: bool,
+                  order_feed: str | None = None, payment_feed: str | None = None,
+                  available_now: bool = True, compact_every: int = 20,
+                  max_files_per_trigger: int | None = None) -> str:
+    """Run the micro-batch replay over the feed stream(s) with its checkpoint
+    in ``out``; returns ``out``."""
+    order_feed = order_feed or table_path(base, "order_changes")
+    events = _events(feed_stream(spark, order_feed, "order_changes", max_files_per_trigger),
+                     "order")
+    if with_payments:
+        payment_feed = payment_feed or table_path(base, "payment_changes")
+        events = events.unionByName(_events(
+            feed_stream(spark, payment_feed, "payment_changes", max_files_per_trigger),
+            "payment"))
+    replayer = MicroBatchReplay(spark, base, out, with_payments, compact_every)
+    writer = (
+        events.writeStream.foreachBatch(replayer)
+        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
+    )
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        writer.trigger(processingTime="10 seconds").start()
+    return out
+
+
+def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """All rows of one output (log, late, rejects) across micro-batches."""
+    return spark.read.parquet(os.path.join(out, name))
+
+
+def order_snapshot(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The upserted order table: the starting rows with each changed order's
+    latest state merged in by order id."""
+    start = rules.starting_orders(read_table(spark, base, "shop_orders"))
+    folder = os.path.join(out, "order_state")
+    if not storage.exists(spark, folder):
+        return start
+    latest = spark.read.parquet(folder).groupBy("order_id").agg(
+        F.max_by(F.struct("status", "total_amount"), "last_seq").alias("_new")
+    )
+    changed = F.col("_new").isNotNull()
+    return start.join(latest, "order_id", "left").select(
+        "order_id",
+        F.when(changed, F.col("_new.status")).otherwise(F.col("status")).alias("status"),
+        F.when(changed, F.col("_new.total_amount")).otherwise(F.col("total_amount"))
+        .alias("total_amount"),
+        *rules.ORDER_COLUMNS[3:],
+    )

@@ -74,7 +74,13 @@ def message(order_id: int, old_status, new_status, old_total, new_total) -> str:
 
 
 def _none(value):
-    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
+    if value is None:
+        return None
+    if isinstance(value, float) and value != value:
+        return None
+    if value is pd.NaT:
+        return None
+    return value
 
 
 def _decimal(value):
@@ -82,59 +88,71 @@ def _decimal(value):
     return None if value is None else Decimal(value)
 
 
+# Columns the state machine reads, in the order of the tuples it builds.
+_READ = ("seq", "known", "source", "sets_status", "status", "sets_total", "total_amount",
+         "payment_det_id", "stored_payment_status", "changed_at", "start_status",
+         "start_total")
+_OUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
+
+
 def replay_group(key: tuple, chunks: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one order's changes of one micro-batch in ``seq`` order."""
     (order_id,) = key
-    batch = pd.concat(list(chunks), ignore_index=True)
-    batch = batch.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
+    records = []
+    for chunk in chunks:
+        records.extend(zip(*(chunk[c].tolist() for c in _READ)))
+    records.sort(key=lambda r: r[0])
     out = []
     if state.exists:
         status, total_text, last_seq, payments_text = state.get
         total = _decimal(total_text)
         payments = json.loads(payments_text)
     else:
-        first = batch.iloc[0]
-        status = _none(first["start_status"])
-        total = _decimal(first["start_total"])
+        status = _none(records[0][10])
+        total = _decimal(records[0][11])
         last_seq = None
         payments = {}
     touched = False
-    for row in batch.itertuples(index=False):
-        seq = int(row.seq)
-        if not bool(row.known):
+    seen = set()
+    for (seq, known, source, sets_status, value, sets_total, total_value, payment_id,
+         stored_payment_status, changed_at, _, _) in records:
+        seq = int(seq)
+        if seq in seen:
+            continue
+        seen.add(seq)
+        if not known:
             out.append(("reject", seq, order_id, None, None, None, "unknown_order", None))
             continue
         if last_seq is not None and seq <= last_seq:
             if seq < last_seq:
-                out.append(("late", seq, order_id, _none(row.status), None,
-                            row.changed_at, None, None))
+                out.append(("late", seq, order_id, _none(value), None, changed_at, None, None))
             continue
-        if row.source == "payment":
-            pid = str(int(row.payment_det_id))
-            previous = payments.get(pid, _none(row.stored_payment_status))
-            payments[pid] = row.status
+        if source == "payment":
+            pid = str(int(payment_id))
+            previous = payments.get(pid, _none(stored_payment_status))
+            payments[pid] = value
             touched = True
             last_seq = seq
             if previous == "PAID":
                 continue
-            sets_status, new_value = True, PAYMENT_TO_ORDER_STATUS.get(row.status, BLOCKED)
-            sets_total, new_total_value = False, None
+            sets_status, value = True, PAYMENT_TO_ORDER_STATUS.get(value, BLOCKED)
+            sets_total, total_value = False, None
         else:
-            sets_status, new_value = bool(row.sets_status), _none(row.status)
-            sets_total, new_total_value = bool(row.sets_total), _decimal(row.total_amount)
+            sets_status, value = bool(sets_status), _none(value)
+            sets_total, total_value = bool(sets_total), _decimal(total_value)
             if not sets_status and not sets_total:
                 continue
-        new_status = new_value if sets_status else status
+        new_status = value if sets_status else status
         if new_status is None:
             out.append(("reject", seq, order_id, None, None, None, "null_status", None))
             last_seq = seq
             touched = True
             continue
-        new_total = new_total_value if sets_total else total
+        new_total = total_value if sets_total else total
         out.append(("log", seq, order_id, new_status,
                     message(order_id, status, new_status, total, new_total),
-                    row.changed_at, None, None))
+                    changed_at, None, None))
         status, total, last_seq = new_status, new_total, seq
         touched = True
     if touched:
@@ -142,9 +160,7 @@ def replay_group(key: tuple, chunks: Iterator[pd.DataFrame],
                       json.dumps(payments, sort_keys=True)))
         out.append(("state", last_seq, order_id, status, None, None, None, total))
     if out:
-        frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
-        frame["reported"] = pd.to_datetime(frame["reported"])
-        yield frame
+        yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
 
 
 def order_events(changes: DataFrame, start: DataFrame) -> DataFrame:

@@ -21,14 +21,27 @@ def test_stream_validate_discounts(spark, sf001):
     assert norm(got) == norm(want)
 
 
+@pytest.mark.parametrize("job", ["stream_order_audit_log", "keyed_order_audit_log"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_stream_audit_log_equals_batch(spark, request, folder):
+def test_stream_audit_log_equals_batch(spark, request, folder, job):
     base = request.getfixturevalue(folder)
-    got = rows_of(jobs.stream_order_audit_log(spark, base))
+    got = rows_of(getattr(jobs, job)(spark, base))
     want = [r[1:] for r in duck(base).execute(reference_sql("order_audit_log")).fetchall()]
     assert norm(got) == norm(want)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_keyed_cascade_and_snapshot_equal_batch(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    out = new_work_dir(spark, "test-cascade")
+    got = rows_of(jobs.keyed_payment_cascade(spark, base, out))
+    want = [r[1:] for r in duck(base).execute(reference_sql("payment_cascade")).fetchall()]
+    assert norm(got) == norm(want)
+    snapshot = rows_of(jobs.keyed_order_snapshot(spark, base, os.path.join(out, "events")))
+    want_orders = duck(base).execute(reference_sql("payment_cascade_orders")).fetchall()
+    assert norm(snapshot) == norm(want_orders)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_cascade_and_snapshot_equal_batch(spark, request, folder):
     base = request.getfixturevalue(folder)
@@ -36,7 +49,7 @@ def test_stream_cascade_and_snapshot_equal_batch(spark, request, folder):
     got = rows_of(jobs.stream_payment_cascade(spark, base, out))
     want = [r[1:] for r in duck(base).execute(reference_sql("payment_cascade")).fetchall()]
     assert norm(got) == norm(want)
-    snapshot = rows_of(jobs.order_snapshot(spark, base, os.path.join(out, "events")))
+    snapshot = rows_of(jobs.stream_order_snapshot(spark, base, out))
     want_orders = duck(base).execute(reference_sql("payment_cascade_orders")).fetchall()
     assert norm(snapshot) == norm(want_orders)
 
@@ -65,7 +78,8 @@ def _publish(paths, upto, folder):
                 os.link(os.path.join(path, f), os.path.join(folder, f"{i}-{f}"))
 
 
-def test_stream_restart_gives_same_output(spark, odd):
+@pytest.mark.parametrize("job", ["stream_payment_cascade", "keyed_payment_cascade"])
+def test_stream_restart_gives_same_output(spark, odd, job):
     work = new_work_dir(spark, "test-restart")
     order_paths = _split_feed(spark, odd, "order_changes", os.path.join(work, "oc"), 3)
     pay_paths = _split_feed(spark, odd, "payment_changes", os.path.join(work, "pc"), 3)
@@ -73,18 +87,20 @@ def test_stream_restart_gives_same_output(spark, odd):
     out = os.path.join(work, "out")
     _publish(order_paths, 1, order_feed)
     _publish(pay_paths, 1, pay_feed)
-    jobs.stream_payment_cascade(spark, odd, out, order_feed, pay_feed)
+    run = getattr(jobs, job)
+    run(spark, odd, out, order_feed, pay_feed)
     _publish(order_paths, 3, order_feed)
     _publish(pay_paths, 3, pay_feed)
-    got = rows_of(jobs.stream_payment_cascade(spark, odd, out, order_feed, pay_feed))
+    got = rows_of(run(spark, odd, out, order_feed, pay_feed))
     want = [r[1:] for r in duck(odd).execute(reference_sql("payment_cascade")).fetchall()]
     # a restart over the same checkpoint adds nothing
-    again = rows_of(jobs.stream_payment_cascade(spark, odd, out, order_feed, pay_feed))
+    again = rows_of(run(spark, odd, out, order_feed, pay_feed))
     assert norm(got) == norm(want)
     assert norm(again) == norm(want)
 
 
-def test_out_of_order_change_is_diverted_as_late(spark, sf001):
+@pytest.mark.parametrize("job", ["stream_order_audit_log", "keyed_order_audit_log"])
+def test_out_of_order_change_is_diverted_as_late(spark, sf001, job):
     work = new_work_dir(spark, "test-late")
     feed = os.path.join(work, "feed")
     changes = read_table(spark, sf001, "order_changes")
@@ -93,17 +109,47 @@ def test_out_of_order_change_is_diverted_as_late(spark, sf001):
     changes.where(F.col("seq") <= cut).coalesce(1).write.parquet(os.path.join(work, "low"))
     _publish([os.path.join(work, "high")], 1, feed)
     out = os.path.join(work, "out")
-    jobs.stream_order_audit_log(spark, sf001, out, feed)
-    touched = {r[0] for r in spark.read.parquet(os.path.join(out, "events"))
-               .where("kind = 'state'").select("order_id").collect()}
+    run = getattr(jobs, job)
+    run(spark, sf001, out, feed)
+    if job == "keyed_order_audit_log":
+        touched = {r[0] for r in spark.read.parquet(os.path.join(out, "events"))
+                   .where("kind = 'state'").select("order_id").collect()}
+    else:
+        touched = {r[0] for r in spark.read.parquet(os.path.join(out, "order_state"))
+                   .select("order_id").collect()}
     # the low seqs now arrive after higher seqs of the same orders
     for f in os.listdir(os.path.join(work, "low")):
         if f.endswith(".parquet"):
             os.link(os.path.join(work, "low", f), os.path.join(feed, "late-" + f))
-    jobs.stream_order_audit_log(spark, sf001, out, feed)
-    events = spark.read.parquet(os.path.join(out, "events"))
-    late = events.where("kind = 'late'").select("seq", "order_id").collect()
+    logs = run(spark, sf001, out, feed)
+    if job == "keyed_order_audit_log":
+        late = spark.read.parquet(os.path.join(out, "events")).where("kind = 'late'")
+    else:
+        late = spark.read.parquet(os.path.join(out, "late"))
+    late = late.select("seq", "order_id").collect()
     assert late
     assert all(r.seq <= cut and r.order_id in touched for r in late)
-    second_logs = events.where((F.col("kind") == "log") & (F.col("seq") <= cut)).collect()
+    second_logs = logs.where(F.col("seq") <= cut).collect()
     assert all(r.order_id not in touched for r in second_logs)
+
+
+def test_many_micro_batches_with_compaction(spark, odd):
+    """Six micro-batches, state compacted every second one, equal the batch."""
+    from cartwright.streaming import microbatch
+
+    work = new_work_dir(spark, "test-compact")
+    order_paths = _split_feed(spark, odd, "order_changes", os.path.join(work, "oc"), 6)
+    pay_paths = _split_feed(spark, odd, "payment_changes", os.path.join(work, "pc"), 6)
+    order_feed, pay_feed = os.path.join(work, "feed_oc"), os.path.join(work, "feed_pc")
+    _publish(order_paths, 6, order_feed)
+    _publish(pay_paths, 6, pay_feed)
+    out = os.path.join(work, "out")
+    microbatch.replay_stream(spark, odd, out, True, order_feed, pay_feed,
+                             compact_every=2, max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(out, "order_state_base"))
+    got = rows_of(microbatch.read_output(spark, out, "log").select(*jobs.LOG_OUTPUT))
+    want = [r[1:] for r in duck(odd).execute(reference_sql("payment_cascade")).fetchall()]
+    assert norm(got) == norm(want)
+    snapshot = rows_of(microbatch.order_snapshot(spark, odd, out))
+    assert norm(snapshot) == norm(
+        duck(odd).execute(reference_sql("payment_cascade_orders")).fetchall())
