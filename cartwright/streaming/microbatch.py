@@ -8,8 +8,9 @@ as tables under the job's folder:
 * ``order_state``   -- per changed order: status, total and last applied seq;
 * ``payment_state`` -- per changed payment: status and last seq.
 
-Each micro-batch writes its outputs (``log``, ``late``, ``rejects`` and the two
-state tables) into partitions named by its batch id, replacing whatever an
+Each micro-batch is first staged as ``input`` and then writes its outputs
+(``log``, ``late``, ``rejects`` and the two state tables) into partitions named
+by its batch id, replacing whatever an
 earlier attempt of the same batch wrote, and reads state only from lower batch
 ids. A re-run batch therefore rewrites identical rows: together with the
 stream's checkpoint this gives exactly-once output across stops and
@@ -100,11 +101,13 @@ class MicroBatchReplay:
     # -- one micro-batch ---------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._replay(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Stage the micro-batch as a table first: the replay then reads a
+        # materialised input (no recomputation of the stream source per
+        # output, and no lineage back to it) and runs with the session's own
+        # settings, adaptive execution included.
+        staged = _partition(self.out, "input", batch_id)
+        batch.write.mode("overwrite").parquet(staged)
+        self._replay(self.spark.read.parquet(staged), batch_id)
 
     def _replay(self, batch: DataFrame, batch_id: int) -> None:
         order_changes = (
