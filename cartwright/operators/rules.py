@@ -178,14 +178,21 @@ CHANGE_COLUMNS = (
 LOG_COLUMNS = ("log_id", "seq", "order_id", "status", "msg", "reported")
 
 
-def starting_orders(orders: DataFrame) -> DataFrame:
+def starting_orders(orders: DataFrame, named_by: DataFrame | None = None) -> DataFrame:
     """One row per ``order_id``: the stored row with the latest ``modified_at``
     (NULL earliest), then the greatest status (NULL lowest).
 
     A max over a struct whose leading fields are the tie-breakers; structs
     order NULL fields first, which is the rule wanted. Folded map-side, so a
     repeated order costs nothing extra.
+
+    With ``named_by`` (any frame with an ``order_id`` column, such as a change
+    feed) only the orders it names are built: the stored rows are narrowed by
+    a semi-join before the aggregate, so a small feed is broadcast into the
+    scan and the order table is never shuffled whole.
     """
+    if named_by is not None:
+        orders = orders.join(named_by.select("order_id"), "order_id", "left_semi")
     rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "modified_at", "status")]
     best = orders.groupBy("order_id").agg(
         F.max(F.struct("modified_at", "status", *rest)).alias("_row")
@@ -196,7 +203,9 @@ def starting_orders(orders: DataFrame) -> DataFrame:
 def classify_order_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     """Tag each distinct (seq, order_id) change: ``_kind`` is 'noop' (assigns
     nothing, whatever its order), 'unknown_order', 'null_status' (would leave
-    the status NULL) or 'applied'. Adds the order's starting status and total."""
+    the status NULL) or 'applied'. Adds the order's starting status and total.
+    Only the rows of ``start`` that the changes name are used, so ``start`` may
+    be narrowed to them (``starting_orders(orders, changes)``)."""
     c = changes.select(*CHANGE_COLUMNS).dropDuplicates(["seq", "order_id"])
     known = start.select(
         "order_id", F.col("status").alias("_start_status"),
@@ -228,10 +237,7 @@ def classify_order_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
 def order_change_rejects(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that cannot be applied, with ``reason`` 'unknown_order' or
     'null_status'."""
-    tagged = classify_order_changes(starting_orders(orders), changes)
-    return tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
-        "seq", "order_id", F.col("_kind").alias("reason")
-    )
+    return rejected_changes(classify_order_changes(starting_orders(orders, changes), changes))
 
 
 def replay_order_changes(start: DataFrame, changes: DataFrame,
@@ -241,7 +247,13 @@ def replay_order_changes(start: DataFrame, changes: DataFrame,
     Columns: seq, changed_at, order_id, old_status, new_status, old_total,
     new_total. ``start`` has one row per order.
     """
-    tagged = classify_order_changes(start, changes).where(F.col("_kind") == "applied")
+    return replay_classified(classify_order_changes(start, changes), width)
+
+
+def replay_classified(tagged: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """:func:`replay_order_changes` from an already classified feed (the
+    output of :func:`classify_order_changes`)."""
+    tagged = tagged.where(F.col("_kind") == "applied")
     filled = last_assigned(
         tagged, ["order_id"], "seq",
         {
@@ -304,7 +316,7 @@ def number_log_rows(rows: DataFrame, order_log: DataFrame,
 def order_audit_log(orders: DataFrame, changes: DataFrame, order_log: DataFrame,
                     width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """New audit rows for every applied order update."""
-    replayed = replay_order_changes(starting_orders(orders), changes, width)
+    replayed = replay_order_changes(starting_orders(orders, changes), changes, width)
     return number_log_rows(audit_rows(replayed), order_log, width)
 
 
@@ -316,8 +328,38 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     applied status assignment and the total of the last applied total
     assignment, two per-order maxima.
     """
-    start = starting_orders(orders)
-    return snapshot_after(start, classify_order_changes(start, changes))
+    tagged = classify_order_changes(starting_orders(orders, changes), changes)
+    return snapshot_after(starting_orders(orders), tagged)
+
+
+def rejected_changes(tagged: DataFrame) -> DataFrame:
+    """Rejects of a classified feed: seq, order_id and ``reason``."""
+    return tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
+        "seq", "order_id", F.col("_kind").alias("reason")
+    )
+
+
+def changed_order_state(tagged: DataFrame) -> DataFrame:
+    """Status, total and last processed seq of every order with an applied or
+    NULL-status change, from the classified feed alone (it carries each
+    order's starting status and total)."""
+    processed = tagged.where(F.col("_kind").isin("applied", "null_status"))
+    applied = F.col("_kind") == "applied"
+    last = processed.groupBy("order_id").agg(
+        F.max_by("status", F.when(applied & F.col("sets_status"), F.col("seq"))).alias("_st"),
+        F.max_by(F.struct(F.col("total_amount").alias("v")),
+                 F.when(applied & F.col("sets_total"), F.col("seq"))).alias("_tot"),
+        F.any_value("_start_status").alias("_start_status"),
+        F.any_value("_start_total").alias("_start_total"),
+        F.max("seq").alias("last_seq"),
+    )
+    return last.select(
+        "order_id",
+        F.coalesce(F.col("_st"), F.col("_start_status")).alias("status"),
+        F.when(F.col("_tot").isNotNull(), F.col("_tot.v"))
+        .otherwise(F.col("_start_total")).alias("total_amount"),
+        "last_seq",
+    )
 
 
 def snapshot_after(start: DataFrame, tagged: DataFrame) -> DataFrame:
@@ -364,10 +406,12 @@ def _known_payment_changes(payments: DataFrame, changes: DataFrame) -> DataFrame
 
 
 def order_links(orders: DataFrame) -> DataFrame:
-    """Distinct (payment_det_id, order_id) pairs of the orders' payment links."""
+    """(payment_det_id, order_id) pairs of the orders' payment links. A
+    repeated order row repeats its pair; consumers deduplicate after joining,
+    so the whole order table is never deduplicated."""
     return (
         orders.where(F.col("payment_det_id").isNotNull())
-        .select("payment_det_id", "order_id").distinct()
+        .select("payment_det_id", "order_id")
     )
 
 
@@ -379,9 +423,12 @@ def caused_order_updates(known: DataFrame, links: DataFrame,
     filled = last_assigned(known, ["payment_det_id"], "seq", {"_ps": F.col("status")}, width)
     previous = F.coalesce(F.col("_ps_before"), F.col("_stored_status"))
     firing = filled.where(~previous.eqNullSafe(F.lit("PAID")))
+    # Join first, then drop the copies that repeated links make: every output
+    # column is fixed by (seq, order_id). Only matched links are shuffled for
+    # the deduplication, and a small set of firing changes is broadcast.
     return firing.join(links, "payment_det_id").select(
         "seq", "changed_at", "order_id", order_status_for_payment(F.col("status")).alias("status")
-    )
+    ).dropDuplicates(["seq", "order_id"])
 
 
 def propagate_payment_status(payments: DataFrame, changes: DataFrame, orders: DataFrame,
@@ -430,7 +477,7 @@ def payment_cascade(payments: DataFrame, payment_changes: DataFrame, orders: Dat
     """Audit rows of the whole chain: payment changes -> order updates ->
     audit messages, together with the direct order updates."""
     feed = cascade_feed(payments, payment_changes, orders, order_changes, width)
-    replayed = replay_order_changes(starting_orders(orders), feed, width)
+    replayed = replay_order_changes(starting_orders(orders, feed), feed, width)
     return number_log_rows(audit_rows(replayed), order_log, width)
 
 
@@ -439,15 +486,12 @@ def payment_cascade_orders(payments: DataFrame, payment_changes: DataFrame,
                            width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Order snapshot after the full payment-to-order cascade."""
     feed = cascade_feed(payments, payment_changes, orders, order_changes, width)
-    start = starting_orders(orders)
-    return snapshot_after(start, classify_order_changes(start, feed))
+    tagged = classify_order_changes(starting_orders(orders, feed), feed)
+    return snapshot_after(starting_orders(orders), tagged)
 
 
 def cascade_rejects(payments: DataFrame, payment_changes: DataFrame, orders: DataFrame,
                     order_changes: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Changes of the merged feed that cannot be applied, with their reason."""
     feed = cascade_feed(payments, payment_changes, orders, order_changes, width)
-    tagged = classify_order_changes(starting_orders(orders), feed)
-    return tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
-        "seq", "order_id", F.col("_kind").alias("reason")
-    )
+    return rejected_changes(classify_order_changes(starting_orders(orders, feed), feed))

@@ -56,21 +56,34 @@ def upsert_discounts(spark: SparkSession, base: str, as_of: str = AS_OF,
     return spark.read.parquet(os.path.join(out, "discounts"))
 
 
-def order_audit_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Replay the order feed: write the appended order log, the quarantined
-    changes and the new order snapshot under ``out``; return the new log rows."""
-    db = Tables(spark, base)
-    orders, changes, log = db["shop_orders"], db["order_changes"], db["order_log"]
-    new_rows = rules.order_audit_log(orders, changes, log)
-    out = out or new_work_dir(spark, "order_audit_log")
+def _replay_outputs(spark: SparkSession, db: Tables, feed: DataFrame, out: str) -> DataFrame:
+    """Classify ``feed`` against the stored orders once, write it as
+    ``classified_changes`` and derive from that one table the new log rows,
+    the appended order log, the quarantined changes and the new order
+    snapshot. Returns the new log rows as written."""
+    orders, log = db["shop_orders"], db["order_log"]
+    _write(rules.classify_order_changes(rules.starting_orders(orders, feed), feed),
+           os.path.join(out, "classified_changes"))
+    tagged = spark.read.parquet(os.path.join(out, "classified_changes"))
+    new_rows = rules.number_log_rows(rules.audit_rows(rules.replay_classified(tagged)), log)
     _write(new_rows, os.path.join(out, "new_log_rows"))
     written = spark.read.parquet(os.path.join(out, "new_log_rows"))
     _write(log.unionByName(written.drop("seq")), os.path.join(out, "order_log"))
-    _write(rules.order_change_rejects(orders, changes), os.path.join(out, "order_change_rejects"))
-    _write(rules.apply_order_changes(orders, changes), os.path.join(out, "shop_orders"))
+    _write(rules.rejected_changes(tagged), os.path.join(out, "rejects"))
+    _write(rules.snapshot_after(rules.starting_orders(orders), tagged),
+           os.path.join(out, "shop_orders"))
     return written
 
 
+def order_audit_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replay the order feed: write the classified changes, the appended
+    order log, the quarantined changes (``rejects``) and the new order
+    snapshot under ``out``; return the new log rows."""
+    db = Tables(spark, base)
+    out = out or new_work_dir(spark, "order_audit_log")
+    return _replay_outputs(spark, db, db["order_changes"], out)
+
+
 def apply_order_changes(spark: SparkSession, base: str) -> DataFrame:
     db = Tables(spark, base)
     return rules.apply_order_changes(db["shop_orders"], db["order_changes"])
@@ -94,22 +107,24 @@ def payment_details_after_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_cascade(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Run the payment -> order -> audit chain: write the appended log, the
-    new payment and order snapshots and the quarantined changes under
+    """Run the payment -> order -> audit chain: write the new payment
+    snapshot, the merged feed of direct and payment-caused order updates
+    (``order_feed``) and, as :func:`order_audit_log` does, the classified
+    changes, the
+    appended log, the quarantined changes and the new order snapshot under
     ``out``; return the new log rows."""
     db = Tables(spark, base)
-    args = (db["payment_details"], db["payment_changes"], db["shop_orders"],
-            db["order_changes"])
-    new_rows = rules.payment_cascade(*args, db["order_log"])
     out = out or new_work_dir(spark, "payment_cascade")
-    _write(new_rows, os.path.join(out, "new_log_rows"))
-    written = spark.read.parquet(os.path.join(out, "new_log_rows"))
-    _write(db["order_log"].unionByName(written.drop("seq")), os.path.join(out, "order_log"))
     _write(rules.payment_details_after_changes(db["payment_details"], db["payment_changes"]),
            os.path.join(out, "payment_details"))
-    _write(rules.payment_cascade_orders(*args), os.path.join(out, "shop_orders"))
-    _write(rules.cascade_rejects(*args), os.path.join(out, "rejects"))
-    return written
+    # The merged feed of direct and payment-caused order updates is written
+    # once: every output reads it, and its measured size lets the optimizer
+    # narrow the order table to the orders it names before aggregating.
+    _write(rules.cascade_feed(db["payment_details"], db["payment_changes"],
+                              db["shop_orders"], db["order_changes"]),
+           os.path.join(out, "order_feed"))
+    feed = spark.read.parquet(os.path.join(out, "order_feed"))
+    return _replay_outputs(spark, db, feed, out)
 
 
 def payment_cascade_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -8,14 +8,15 @@ as tables under the job's folder:
 * ``order_state``   -- per changed order: status, total and last applied seq;
 * ``payment_state`` -- per changed payment: status and last seq.
 
-Each micro-batch is first staged as ``input`` and then writes its outputs
-(``log``, ``late``, ``rejects`` and the two state tables) into partitions named
-by its batch id, replacing whatever an
-earlier attempt of the same batch wrote, and reads state only from lower batch
-ids. A re-run batch therefore rewrites identical rows: together with the
-stream's checkpoint this gives exactly-once output across stops and
-restarts. Every ``compact_every`` batches the state is folded into one base
-table, so reading it never has to scan the whole history.
+Each micro-batch is staged as ``input``, its merged order feed as ``feed`` and
+its classified order changes as ``classified``. It then writes its outputs
+(``log``, ``late``, ``rejects`` and the two state tables). All of these go into
+partitions named by the batch id, replacing whatever an earlier attempt of the
+same batch wrote, and a batch reads state only from lower batch ids. A re-run
+batch therefore rewrites identical rows: together with the stream's checkpoint
+this gives exactly-once output across stops and restarts. Every
+``compact_every`` batches the state is folded into one base table, so reading
+it never has to scan the whole history.
 
 A change whose seq is not above its key's last applied seq is not applied:
 equal seqs are replayed copies and are dropped, lower ones arrived late and
@@ -67,7 +68,7 @@ class MicroBatchReplay:
         self.with_payments = with_payments
         self.compact_every = compact_every
         orders = read_table(spark, base, "shop_orders")
-        self.start = rules.starting_orders(orders)
+        self.orders = orders
         self.links = rules.order_links(orders)
         self.payments = read_table(spark, base, "payment_details") if with_payments else None
 
@@ -123,8 +124,15 @@ class MicroBatchReplay:
             payment_delta.write.mode("overwrite").parquet(
                 _partition(self.out, "payment_state", batch_id))
 
+        # Stage the merged feed: the steps below read it several times, and
+        # its measured size lets the optimizer narrow the order table to the
+        # orders it names before aggregating.
+        staged_feed = _partition(self.out, "feed", batch_id)
+        feed.write.mode("overwrite").parquet(staged_feed)
+        feed = self.spark.read.parquet(staged_feed)
+
         prior = self._state("order_state", "order_id", batch_id)
-        start = self.start
+        start = rules.starting_orders(self.orders, feed)
         if prior is not None:
             start = start.join(prior.withColumnRenamed("status", "_ps")
                                .withColumnRenamed("total_amount", "_pt"), "order_id", "left")
@@ -138,8 +146,6 @@ class MicroBatchReplay:
             )
         else:
             start = start.withColumn("last_seq", F.lit(None).cast("long"))
-        touched_ids = feed.select("order_id").distinct()
-        start = start.join(touched_ids, "order_id", "left_semi")
         with_last = feed.join(start.select("order_id", "last_seq"), "order_id", "left")
         is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
         late_parts.append(
@@ -150,20 +156,18 @@ class MicroBatchReplay:
         fresh = with_last.where(is_new).select(*rules.CHANGE_COLUMNS)
         order_start = start.drop("last_seq")
 
-        replayed = rules.replay_order_changes(order_start, fresh)
-        rules.audit_rows(replayed).write.mode("overwrite").parquet(
+        # Classify once; the log, the rejects and the new state all read it.
+        classified = _partition(self.out, "classified", batch_id)
+        rules.classify_order_changes(order_start, fresh).write.mode("overwrite").parquet(
+            classified)
+        tagged = self.spark.read.parquet(classified)
+        rules.audit_rows(rules.replay_classified(tagged)).write.mode("overwrite").parquet(
             _partition(self.out, "log", batch_id))
-        tagged = rules.classify_order_changes(order_start, fresh)
-        tagged.where(F.col("_kind").isin("unknown_order", "null_status")).select(
-            "seq", "order_id", F.col("_kind").alias("reason")
-        ).write.mode("overwrite").parquet(_partition(self.out, "rejects", batch_id))
+        rules.rejected_changes(tagged).write.mode("overwrite").parquet(
+            _partition(self.out, "rejects", batch_id))
         _union(late_parts).write.mode("overwrite").parquet(_partition(self.out, "late", batch_id))
-
-        processed = tagged.where(F.col("_kind").isin("applied", "null_status")).groupBy(
-            "order_id").agg(F.max("seq").alias("last_seq"))
-        rules.snapshot_after(order_start, tagged).join(processed, "order_id").select(
-            "order_id", "status", "total_amount", "last_seq"
-        ).write.mode("overwrite").parquet(_partition(self.out, "order_state", batch_id))
+        rules.changed_order_state(tagged).write.mode("overwrite").parquet(
+            _partition(self.out, "order_state", batch_id))
         self._compact(batch_id)
 
     def _payments(self, batch: DataFrame, batch_id: int):
