@@ -328,7 +328,14 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     applied status assignment and the total of the last applied total
     assignment, two per-order maxima.
     """
-    tagged = classify_order_changes(starting_orders(orders, changes), changes)
+    return orders_after(orders, changes)
+
+
+def orders_after(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """Order snapshot after replaying the order feed ``feed``: the changes are
+    classified against the orders they name only, then the last applied
+    values are merged into every starting row."""
+    tagged = classify_order_changes(starting_orders(orders, feed), feed)
     return snapshot_after(starting_orders(orders), tagged)
 
 
@@ -485,9 +492,8 @@ def payment_cascade_orders(payments: DataFrame, payment_changes: DataFrame,
                            orders: DataFrame, order_changes: DataFrame,
                            width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Order snapshot after the full payment-to-order cascade."""
-    feed = cascade_feed(payments, payment_changes, orders, order_changes, width)
-    tagged = classify_order_changes(starting_orders(orders, feed), feed)
-    return snapshot_after(starting_orders(orders), tagged)
+    return orders_after(orders, cascade_feed(payments, payment_changes, orders,
+                                             order_changes, width))
 
 
 def cascade_rejects(payments: DataFrame, payment_changes: DataFrame, orders: DataFrame,

@@ -106,38 +106,44 @@ def payment_details_after_changes(spark: SparkSession, base: str) -> DataFrame:
     return rules.payment_details_after_changes(db["payment_details"], db["payment_changes"])
 
 
+def merged_order_feed(spark: SparkSession, db: Tables, out: str | None = None) -> DataFrame:
+    """Write the merged feed of direct and payment-caused order updates to
+    ``out/order_feed`` (a fresh work folder by default) and read it back.
+
+    Written once because every later step reads it several times, and its
+    measured size lets the optimizer narrow the order table to the orders it
+    names before aggregating.
+    """
+    out = out or new_work_dir(spark, "order_feed")
+    path = os.path.join(out, "order_feed")
+    _write(rules.cascade_feed(db["payment_details"], db["payment_changes"],
+                              db["shop_orders"], db["order_changes"]), path)
+    return spark.read.parquet(path)
+
+
 def payment_cascade(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Run the payment -> order -> audit chain: write the new payment
-    snapshot, the merged feed of direct and payment-caused order updates
-    (``order_feed``) and, as :func:`order_audit_log` does, the classified
-    changes, the
-    appended log, the quarantined changes and the new order snapshot under
-    ``out``; return the new log rows."""
+    """Run the payment -> order -> audit chain. Writes under ``out`` the new
+    payment snapshot, the merged feed of direct and payment-caused order
+    updates (``order_feed``) and, as :func:`order_audit_log` does, the
+    classified changes, the appended log, the quarantined changes and the new
+    order snapshot; returns the new log rows."""
     db = Tables(spark, base)
     out = out or new_work_dir(spark, "payment_cascade")
     _write(rules.payment_details_after_changes(db["payment_details"], db["payment_changes"]),
            os.path.join(out, "payment_details"))
-    # The merged feed of direct and payment-caused order updates is written
-    # once: every output reads it, and its measured size lets the optimizer
-    # narrow the order table to the orders it names before aggregating.
-    _write(rules.cascade_feed(db["payment_details"], db["payment_changes"],
-                              db["shop_orders"], db["order_changes"]),
-           os.path.join(out, "order_feed"))
-    feed = spark.read.parquet(os.path.join(out, "order_feed"))
-    return _replay_outputs(spark, db, feed, out)
+    return _replay_outputs(spark, db, merged_order_feed(spark, db, out), out)
 
 
 def payment_cascade_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Order snapshot after the full payment-to-order cascade; the merged
+    feed is written once to a fresh work folder."""
     db = Tables(spark, base)
-    return rules.payment_cascade_orders(
-        db["payment_details"], db["payment_changes"], db["shop_orders"], db["order_changes"]
-    )
+    return rules.orders_after(db["shop_orders"], merged_order_feed(spark, db))
 
 
 def category_revenue_after_cascade(spark: SparkSession, base: str,
                                    status: str = "PAID") -> DataFrame:
+    """Revenue per category on the order snapshot after the cascade."""
     db = Tables(spark, base)
-    orders = rules.payment_cascade_orders(
-        db["payment_details"], db["payment_changes"], db["shop_orders"], db["order_changes"]
-    )
+    orders = rules.orders_after(db["shop_orders"], merged_order_feed(spark, db))
     return reports._category_revenue(orders, db, status)
