@@ -302,6 +302,68 @@ def line_order_spend(db: DB) -> DataFrame:
     )
 
 
+def payment_method_mix(db: DB) -> DataFrame:
+    """Per payment type: the number of stored payments and their summed
+    amount. Payments whose method is missing or unknown form one NULL group.
+    Sorted by type, NULL last.
+
+    Payments are first folded per method id (map-side, so a method used by a
+    third of all payments costs nothing extra), and only those per-method sums
+    meet the method table.
+    """
+    per_method = db["payment_details"].groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")
+    )
+    typed = left_join_nullable(
+        per_method, db["payment_methods"].select("payment_id", "pay_type"), "payment_id"
+    )
+    return (
+        typed.groupBy("pay_type")
+        .agg(F.sum("_n").alias("n_payments"), F.sum("_amount").alias("total_amount"))
+        .orderBy(F.asc_nulls_last("pay_type"))
+    )
+
+
+def discount_usage(db: DB) -> DataFrame:
+    """Per catalogue discount: how many distinct stored order lines link to
+    it, their units and their value at current catalogue prices (lines of
+    unknown products add units but no value). Unused discounts show zeros.
+    Sorted by discount id.
+
+    Repeated links and copied line rows count once. Linked lines are folded
+    per (discount, product) before they meet the catalogue, so neither a
+    discount holding most links nor a best-selling product lands in one join
+    task.
+    """
+    links = db["line_discounts"].select(
+        F.col("orderproduct_id").alias("order_product_id"), "discount_id"
+    ).distinct()
+    lines = db["order_lines"].select(
+        "order_product_id", "quantity", "product_id"
+    ).dropDuplicates(["order_product_id"])
+    per_product = links.join(lines, "order_product_id").groupBy(
+        "discount_id", "product_id"
+    ).agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"))
+    priced = left_join_nullable(
+        per_product, db["products"].select("product_id", "price"), "product_id"
+    )
+    used = priced.groupBy("discount_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_units").alias("_units"),
+        F.sum(F.col("_units") * F.col("price")).alias("_value"),
+    )
+    return (
+        db["discounts"].select("discount_id", "discount_type")
+        .join(used, "discount_id", "left")
+        .select(
+            "discount_id", "discount_type",
+            F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_lines"),
+            F.coalesce(F.col("_units"), F.lit(0)).cast("long").alias("units"),
+            F.coalesce(F.col("_value"), F.lit(0)).cast("long").alias("sales_value"),
+        )
+        .orderBy("discount_id")
+    )
+
+
 def _units_per_product(db: DB) -> DataFrame:
     return _lines_with_product(db).groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity")

@@ -71,3 +71,11 @@ def approx_top_products(spark: SparkSession, base: str, k: int = 10) -> DataFram
 
 def category_revenue(spark: SparkSession, base: str, status: str = "PAID") -> DataFrame:
     return reports.category_revenue(Tables(spark, base), status)
+
+
+def payment_method_mix(spark: SparkSession, base: str) -> DataFrame:
+    return reports.payment_method_mix(Tables(spark, base))
+
+
+def discount_usage(spark: SparkSession, base: str) -> DataFrame:
+    return reports.discount_usage(Tables(spark, base))

@@ -15,7 +15,7 @@ COMPARED = [
     "user_order_summary", "category_price_volume", "product_sales", "order_max_price",
     "order_max_price_all", "top_price_buyers", "users_above_avg_order",
     "discounted_products", "high_value_users", "line_order_spend", "top_products",
-    "category_revenue",
+    "category_revenue", "payment_method_mix", "discount_usage",
 ]
 # Sort key of each ordered report, as a function of one output row.
 ORDERED = {
@@ -23,6 +23,8 @@ ORDERED = {
     "order_max_price": lambda r: r[0],
     "top_products": lambda r: (-r[2], r[0]),
     "category_revenue": lambda r: r[0],
+    "payment_method_mix": lambda r: (r[0] is None, r[0] or ""),
+    "discount_usage": lambda r: r[0],
 }
 
 
