@@ -125,14 +125,28 @@ def apply_discount_changes(discounts: DataFrame, changes: DataFrame
         "seq", "discount_id", "error_code"
     )
     accepted = checked.where(F.col("error_code").isNull())
-    patch = accepted.groupBy("discount_id").agg(
+    return merge_discount_patch(discounts, discount_patch(accepted)), rejects
+
+
+def discount_patch(accepted: DataFrame) -> DataFrame:
+    """Per discount id of accepted full rows: ``_p``, its last row by ``seq``
+    (values and ``changed_at``), and ``_first_at``, the ``changed_at`` of its
+    first. Both are order-independent aggregates, so the same expression
+    serves a batch and a streaming aggregation."""
+    return accepted.groupBy("discount_id").agg(
         F.max_by(F.struct(*DISCOUNT_VALUES, "changed_at"), "seq").alias("_p"),
         F.min_by("changed_at", "seq").alias("_first_at"),
     )
+
+
+def merge_discount_patch(discounts: DataFrame, patch: DataFrame) -> DataFrame:
+    """The catalogue with :func:`discount_patch` rows merged in: patched ids
+    take the patch's values and ``modified_at`` = its ``changed_at``; new ids
+    are inserted with ``created_at`` = their first accepted ``changed_at``."""
     stored = discounts.select(*DISCOUNT_COLUMNS).withColumn("_stored", F.lit(True))
-    merged = stored.join(patch, "discount_id", "full")
+    merged = stored.join(patch.select("discount_id", "_p", "_first_at"), "discount_id", "full")
     has_patch = F.col("_p").isNotNull()
-    catalogue = merged.select(
+    return merged.select(
         "discount_id",
         *[F.when(has_patch, F.col("_p")[c]).otherwise(F.col(c)).alias(c)
           for c in DISCOUNT_VALUES],
@@ -141,7 +155,6 @@ def apply_discount_changes(discounts: DataFrame, changes: DataFrame
         F.when(has_patch, F.col("_p.changed_at")).otherwise(F.col("modified_at"))
         .alias("modified_at"),
     )
-    return catalogue, rejects
 
 
 def upsert_discounts(discounts: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:

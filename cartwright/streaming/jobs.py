@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.operators import rules
 from cartwright.operators.rules import ORDER_COLUMNS, starting_orders, validate_discounts
+from cartwright.plans import storage
 from cartwright.session import new_work_dir
 from cartwright.sources.tables import read_table, table_path
 from cartwright.streaming import microbatch
@@ -55,6 +57,65 @@ def stream_validate_discounts(spark: SparkSession, base: str, out: str | None =
     return spark.read.parquet(run_to_sink(checked, out, "validated_discounts"))
 
 
+def _write_patch_update(out: str):
+    """``foreachBatch`` function: store one micro-batch's updated discount
+    patches in the partition named by its batch id (a re-run batch replaces
+    its own partition, so output stays exactly-once)."""
+    def write(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(
+            os.path.join(out, "patch", f"batch_id={batch_id}"))
+    return write
+
+
+def discount_catalogue(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The stored catalogue with the newest emitted patch of every discount
+    merged in (each emission holds the discount's whole aggregate so far)."""
+    discounts = read_table(spark, base, "discounts")
+    folder = os.path.join(out, "patch")
+    if not storage.exists(spark, folder):
+        return rules.merge_discount_patch(discounts, discounts.limit(0).select(
+            "discount_id",
+            F.lit(None).alias("_p"), F.lit(None).cast("timestamp_ntz").alias("_first_at")))
+    latest = spark.read.parquet(folder).groupBy("discount_id").agg(
+        F.max_by(F.struct("_p", "_first_at"), "batch_id").alias("_l")
+    ).select("discount_id", "_l._p", "_l._first_at")
+    return rules.merge_discount_patch(discounts, latest)
+
+
+def stream_discount_catalogue(spark: SparkSession, base: str, out: str | None = None,
+                              feed: str | None = None, available_now: bool = True
+                              ) -> DataFrame:
+    """Keep the discount catalogue upserted with the accepted rows of the
+    discount feed as they arrive; return the current catalogue.
+
+    Rows breaking a discount rule are appended to ``rejects``. Accepted rows
+    feed a streaming aggregation per discount (last row by seq, first
+    acceptance time) held in the stream's state store, one row per discount
+    however long the feed; each micro-batch writes the discounts it updated.
+    Because the aggregates do not depend on arrival order, a late or replayed
+    row gives the same catalogue as the batch rule. Rejects may repeat a
+    replayed seq; read them deduplicated by seq.
+    """
+    out = out or new_work_dir(spark, "stream_discount_catalogue")
+    feed = feed or table_path(base, "discount_changes")
+    checked = feed_stream(spark, feed, "discount_changes").withColumn(
+        "error_code", rules.discount_error_code())
+    run_to_sink(checked.where(F.col("error_code").isNotNull())
+                .select("seq", "discount_id", "error_code"),
+                out, "rejects", available_now=available_now)
+    patch = rules.discount_patch(checked.where(F.col("error_code").isNull()))
+    writer = (
+        patch.writeStream.outputMode("update")
+        .foreachBatch(_write_patch_update(out))
+        .option("checkpointLocation", os.path.join(out, "_checkpoints", "patch"))
+    )
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        writer.trigger(processingTime="10 seconds").start()
+    return discount_catalogue(spark, base, out)
+
+
 def _events(spark: SparkSession, base: str, order_feed: str, payment_feed: str | None):
     orders = read_table(spark, base, "shop_orders")
     start = starting_orders(orders)

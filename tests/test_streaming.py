@@ -153,3 +153,37 @@ def test_many_micro_batches_with_compaction(spark, odd):
     snapshot = rows_of(microbatch.order_snapshot(spark, odd, out))
     assert norm(snapshot) == norm(
         duck(odd).execute(reference_sql("payment_cascade_orders")).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_discount_catalogue_equals_batch(spark, request, folder):
+    from cartwright.operators import rules
+    from cartwright.sources.bundle import Tables
+
+    base = request.getfixturevalue(folder)
+    out = new_work_dir(spark, "test-discount-stream")
+    got = rows_of(jobs.stream_discount_catalogue(spark, base, out))
+    db = Tables(spark, base)
+    catalogue, rejects = rules.apply_discount_changes(db["discounts"], db["discount_changes"])
+    assert norm(got) == norm(rows_of(catalogue))
+    streamed = spark.read.parquet(os.path.join(out, "rejects")).dropDuplicates(["seq"])
+    assert norm(rows_of(streamed)) == norm(rows_of(rejects))
+
+
+def test_stream_discount_catalogue_late_rows_and_restart(spark, odd):
+    """Higher seqs first, lower seqs later, then a restart: same catalogue."""
+    from cartwright.operators import rules
+    from cartwright.sources.bundle import Tables
+
+    work = new_work_dir(spark, "test-discount-late")
+    paths = _split_feed(spark, odd, "discount_changes", os.path.join(work, "dc"), 3)
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    _publish(list(reversed(paths)), 1, feed)
+    jobs.stream_discount_catalogue(spark, odd, out, feed)
+    _publish(list(reversed(paths)), 3, feed)
+    got = rows_of(jobs.stream_discount_catalogue(spark, odd, out, feed))
+    again = rows_of(jobs.stream_discount_catalogue(spark, odd, out, feed))
+    db = Tables(spark, odd)
+    want = rows_of(rules.apply_discount_changes(db["discounts"], db["discount_changes"])[0])
+    assert norm(got) == norm(want)
+    assert norm(again) == norm(want)
