@@ -24,9 +24,36 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for file splits and for shuffle partitions: large
+# enough that task overhead stays small, small enough to sort and aggregate
+# in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 << 20
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for reading ``input_bytes`` on ``total_cores``.
+
+    The initial shuffle partition count covers the input at ``target_bytes``
+    each, and is at least three waves of tasks over all cores. Adaptive
+    execution then coalesces small partitions toward the same target and
+    splits skewed ones, so a generous start costs little.
+    """
+    waves = 3 * total_cores
+    by_size = -(-input_bytes // target_bytes)
+    partitions = max(waves, by_size)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cartwright",
                   **conf: str) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
+    """A session with :data:`RECOMMENDED_CONF` plus ``conf`` (for example
+    the output of :func:`sizing_conf`)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
