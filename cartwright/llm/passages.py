@@ -12,8 +12,10 @@ is part of a longer repeat and is passed over; each other interval is a maximal
 repeat, and all its occurrences outside its first document are reported, not
 just neighbours in the array.
 
-Equal contexts are merged before they travel and again where they meet, so a
-passage that a third of the corpus repeats does not fill one task.
+Most contexts are unique, so short marks of their hashes travel first; only
+contexts whose mark occurs again follow with their bytes. Equal contexts are
+merged before they travel and again where they meet, so a passage that a third
+of the corpus repeats does not fill one task.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ GRAM = 16
 #: Text bytes worked on at once.
 SLICE_BYTES = 2 << 20
 #: Groups of contexts, and of documents, for each shuffle partition.
-GROUPS_PER_PARTITION = 4
+GROUPS_PER_PARTITION = 2
 #: Stands for a null document id, which counts as the largest.
 NO_ID = np.iinfo(np.int64).max
 
@@ -43,11 +45,11 @@ _SPAN = np.dtype([("doc", "i8"), ("start", "i4"), ("stop", "i4")])
 _CONTEXT = np.dtype([("doc", "i8"), ("start", "i4"), ("left", "u1"), ("size", "u1")])
 
 
-def _pack(*parts: np.ndarray) -> bytes:
+def _pack(*parts: np.ndarray, level: int = 1) -> bytes:
     """Arrays as compressed bytes, each by its size."""
     raw = [np.ascontiguousarray(p).view(np.uint8).reshape(-1) for p in parts]
     head = np.array([len(r) for r in raw], np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(head + b"".join(map(memoryview, raw)))
+    return zstandard.ZstdCompressor(level=level).compress(head + b"".join(map(memoryview, raw)))
 
 
 def _unpack(blob: bytes, count: int) -> list[np.ndarray]:
@@ -56,6 +58,21 @@ def _unpack(blob: bytes, count: int) -> list[np.ndarray]:
     return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def _pack_spans(spans: np.ndarray) -> bytes:
+    """Sorted spans by column, as steps, which compress well."""
+    return _pack(np.diff(spans["doc"], prepend=0), np.diff(spans["start"], prepend=np.int32(0)),
+                 spans["stop"] - spans["start"])
+
+
+def _unpack_spans(blob: bytes) -> np.ndarray:
+    doc, start, size = _unpack(blob, 3)
+    spans = np.zeros(len(start) // 4, _SPAN)
+    spans["doc"] = np.cumsum(doc.view(np.int64))
+    spans["start"] = np.cumsum(start.view(np.int32), dtype=np.int32)
+    spans["stop"] = spans["start"] + size.view(np.int32)
+    return spans
+
+
 def _gram_hashes(flat: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
     """Hash of the 16 bytes from each place; ``flat`` goes on 16 bytes further."""
     eight = np.ndarray((len(flat) - 7,), "<u8", flat, strides=(1,))
@@ -138,38 +155,104 @@ def _merge_equal(content: np.ndarray, gram: np.ndarray, doc: np.ndarray) -> tupl
     return order, runs, later
 
 
-def _cut(ids: np.ndarray, texts: list[bytes], length: int,
-         groups: int) -> Iterator[tuple[int, bytes]]:
-    """Packed contexts of a slice of documents, by group; the repeats found
-    within the slice go along as spans."""
-    width = 2 * length - GRAM
-    flat = np.frombuffer(b"".join([*texts, bytes(width + 2 * GRAM)]), np.uint8)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    first, size, anchor, gram, owner = _contexts(flat, starts, sizes, length)
-    order, _, later = _merge_equal(_content_hashes(flat, first, size), gram, ids[owner])
-    spans = np.zeros(int(later.sum()), _SPAN)
-    known = order[later]
-    spans["doc"] = ids[owner[known]]
-    spans["start"] = first[known] - starts[owner[known]]
-    spans["stop"] = spans["start"] + size[known]
-    kept = np.sort(order[~later])
-    group = ((gram[kept] & np.uint64(0xFFFFFFFF)) % np.uint64(groups)).astype(np.int32)
-    by_group = np.argsort(group, kind="stable")
-    kept, group = kept[by_group], group[by_group]
-    head = np.zeros(len(kept), _CONTEXT)
-    head["doc"], head["start"] = ids[owner[kept]], first[kept] - starts[owner[kept]]
-    head["left"], head["size"] = anchor[kept] - first[kept], size[kept]
-    bounds = _runs(group)
-    for a, b in zip(bounds, np.append(bounds[1:], len(kept))):
-        part = head[a:b]
-        yield int(group[a]), _pack(
-            part["doc"], part["start"], part["left"], part["size"],
-            _rows(flat, first[kept[a:b]], size[kept[a:b]], width), spans)
-        spans = spans[:0]
-    if len(spans):
+class _Slice:
+    """Contexts of some documents, each distinct one in its first document only,
+    and the spans of those left out."""
+
+    def __init__(self, ids: np.ndarray, texts: list[bytes], length: int, groups: int) -> None:
+        self.width = 2 * length - GRAM
+        self.flat = np.frombuffer(b"".join([*texts, bytes(self.width + 2 * GRAM)]), np.uint8)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        first, size, anchor, gram, owner = _contexts(self.flat, starts, sizes, length)
+        order, _, later = _merge_equal(
+            _content_hashes(self.flat, first, size), gram, ids[owner])
+        known, kept = order[later], np.sort(order[~later])
+        self.spans = np.zeros(len(known), _SPAN)
+        self.spans["doc"] = ids[owner[known]]
+        self.spans["start"] = first[known] - starts[owner[known]]
+        self.spans["stop"] = self.spans["start"] + size[known]
+        self.first = first[kept]
+        self.head = np.zeros(len(kept), _CONTEXT)
+        self.head["doc"] = ids[owner[kept]]
+        self.head["start"] = self.first - starts[owner[kept]]
+        self.head["left"], self.head["size"] = anchor[kept] - self.first, size[kept]
+        mixed = gram[kept] * _ODD[3]
+        self.mark = mixed.astype(np.uint32)
+        self.part = ((mixed >> np.uint64(36)) % np.uint64(groups)).astype(np.int32)
+
+    def rows(self, which: np.ndarray) -> np.ndarray:
+        return _rows(self.flat, self.first[which], self.head["size"][which], self.width)
+
+
+def _grouped(part: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """A stable order by ``part``, and ``(part, from, to)`` of its runs."""
+    order = np.argsort(part, kind="stable")
+    bounds = _runs(part[order])
+    return order, [(int(part[order[a]]), int(a), int(b))
+                   for a, b in zip(bounds, np.append(bounds[1:], len(order)))]
+
+
+def _marks(slices: Iterator[_Slice]) -> Iterator[tuple[int, bytes]]:
+    """Marks of all contexts of a group of documents, by the part they go to."""
+    marks, parts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
+    for piece in slices:
+        marks.append(piece.mark)
+        parts.append(piece.part)
+    order, runs = _grouped(np.concatenate(parts))
+    marks = np.concatenate(marks)[order]
+    for part, a, b in runs:
+        yield part, marks[a:b].tobytes()
+
+
+def _repeated_marks(blobs: list[bytes]) -> list[bytes | None]:
+    """For each blob of marks, a bit per mark: whether it occurs again in any
+    blob; None if none does."""
+    marks = np.frombuffer(b"".join(blobs), np.uint32)
+    order = np.argsort(marks)
+    same = marks[order[1:]] == marks[order[:-1]]
+    again = np.zeros(len(marks), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    ends = np.cumsum([0, *(len(b) // 4 for b in blobs)])
+    return [np.packbits(again[a:b]).tobytes() if again[a:b].any() else None
+            for a, b in zip(ends, ends[1:])]
+
+
+def _chosen(slices: Iterator[_Slice], repeated: dict[int, bytes],
+            groups: int) -> Iterator[tuple[int, bytes]]:
+    """Packed contexts whose mark is repeated, by the part they go to; spans
+    found within the slices go along."""
+    bits = {p: np.unpackbits(np.frombuffer(b, np.uint8)) for p, b in repeated.items()}
+    start = np.full(groups, -1, np.int64)  # of each part's bits, joined
+    at = 0
+    for part, own in bits.items():
+        start[part], at = at, at + len(own)
+    joined = np.concatenate([np.zeros(0, np.uint8), *bits.values()]).astype(bool)
+    seen = np.zeros(groups, np.int64)
+    heads, rows, parts, spans = [], [], [], [np.zeros(0, _SPAN)]
+    for piece in slices:
+        order, runs = _grouped(piece.part)
+        rank = np.zeros(len(order), np.int64)
+        for part, a, b in runs:
+            rank[order[a:b]] = np.arange(seen[part], seen[part] + b - a)
+            seen[part] += b - a
+        open_ = np.flatnonzero(start[piece.part] >= 0)
+        which = open_[joined[start[piece.part[open_]] + rank[open_]]]
+        heads.append(piece.head[which])
+        rows.append(piece.rows(which))
+        parts.append(piece.part[which])
+        spans.append(piece.spans)
+    rest = np.concatenate(spans)
+    if heads:
+        order, runs = _grouped(np.concatenate(parts))
+        head, text = np.concatenate(heads)[order], np.concatenate(rows)[order]
+        for part, a, b in runs:
+            own = head[a:b]
+            yield part, _pack(own["doc"], own["start"], own["left"], own["size"], text[a:b], rest)
+            rest = rest[:0]
+    if len(rest):
         none = np.zeros(0, np.uint8)
-        yield 0, _pack(none, none, none, none, none, spans)
+        yield 0, _pack(none, none, none, none, none, rest)
 
 
 def maximal_repeats(common: list[int], docs: list[int], before: list[int],
@@ -295,24 +378,31 @@ def _meet(blobs: list[bytes], length: int, suffixes: int = 200_000) -> np.ndarra
     return np.concatenate(out)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Ids and texts in slices of about :data:`SLICE_BYTES`."""
-    for batch in batches:
-        ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-        texts = [t or b"" for t in batch.column(1).to_pylist()]
-        load = np.cumsum([len(t) for t in texts]) // SLICE_BYTES
-        bounds = [*_runs(load).tolist(), len(texts)]
-        for a, b in zip(bounds, bounds[1:]):
-            yield ids[a:b], texts[a:b]
-
-
 def _by_group(ids: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of each group of documents."""
     group = ((ids.astype(np.uint64) * _ODD[0]) >> np.uint64(33)) % np.uint64(groups)
-    order = np.argsort(group, kind="stable")
-    bounds = _runs(group[order])
-    for a, b in zip(bounds, np.append(bounds[1:], len(order))):
-        yield int(group[order[a]]), order[a:b]
+    order, runs = _grouped(group)
+    return ((part, order[a:b]) for part, a, b in runs)
+
+
+def _documents(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
+    """Ids and texts of a group of packed documents, sorted."""
+    found = []
+    for blob in table.column("data").to_pylist():
+        ids, sizes, text = _unpack(blob, 3)
+        ends = np.cumsum(sizes.view(np.int64)).tolist()
+        data = text.tobytes()
+        found += zip(ids.view(np.int64).tolist(), (data[a:b] for a, b in zip([0, *ends], ends)))
+    found.sort()
+    return np.array([i for i, _ in found], np.int64), [t for _, t in found]
+
+
+def _slices(table: pa.Table, length: int, groups: int) -> Iterator[_Slice]:
+    """The documents of a group in slices of about :data:`SLICE_BYTES`."""
+    ids, texts = _documents(table)
+    bounds = [*_runs(np.cumsum([len(t) for t in texts]) // SLICE_BYTES).tolist(), len(texts)]
+    for a, b in zip(bounds, bounds[1:]):
+        yield _Slice(ids[a:b], texts[a:b], length, groups)
 
 
 def _united(spans: np.ndarray) -> np.ndarray:
@@ -340,53 +430,64 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).cast("string").cast("binary").alias("text"))
 
-    def batch(found: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.bool_()),
-             pa.array([f[2] for f in found], pa.binary())], names=["part", "texts", "data"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _slices(batches):
-            yield batch([(g, False, blob) for g, blob in _cut(ids, texts, length, groups)])
+    packed = "part int, origin int, data binary"
+    names = pa.schema([("part", pa.int32()), ("origin", pa.int32()), ("data", pa.binary())])
 
-    def meet(table: pa.Table) -> pa.Table:
-        spans = np.unique(_meet(table.column("data").to_pylist(), length))
-        return pa.Table.from_batches([batch([(g, False, _pack(spans[at]))
-                                             for g, at in _by_group(spans["doc"], groups)])])
+    def table_of(found: list[tuple[int, int, bytes]]) -> pa.Table:
+        columns = list(zip(*found)) or [(), (), ()]
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, names)], names)
 
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _slices(batches):
-            yield batch([(g, True, _pack(
+        for batch in batches:
+            ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
+            texts = [t or b"" for t in batch.column(1).to_pylist()]
+            yield from table_of([(g, 0, _pack(
                 ids[at], np.array([len(texts[i]) for i in at], np.int64),
-                np.frombuffer(b"".join(texts[i] for i in at), np.uint8)))
-                for g, at in _by_group(ids, groups)])
+                np.frombuffer(b"".join(texts[i] for i in at), np.uint8), level=3))
+                for g, at in _by_group(ids, groups)]).to_batches()
+
+    def mark(docs_: pa.Table) -> pa.Table:
+        own = docs_.column("part")[0].as_py()
+        return table_of([(p, own, m) for p, m in _marks(_slices(docs_, length, groups))])
+
+    def match(marks: pa.Table) -> pa.Table:
+        own = marks.column("part")[0].as_py()
+        bits = _repeated_marks(marks.column("data").to_pylist())
+        return table_of([(g, own, b) for g, b in zip(marks.column("origin").to_pylist(), bits)
+                         if b is not None])
+
+    def choose(docs_: pa.Table, marks: pa.Table) -> pa.Table:
+        repeated = dict(zip(marks.column("origin").to_pylist(), marks.column("data").to_pylist()))
+        return table_of([(p, 0, blob) for p, blob in _chosen(
+            _slices(docs_, length, groups), repeated, groups)])
+
+    def meet(contexts: pa.Table) -> pa.Table:
+        spans = np.unique(_meet(contexts.column("data").to_pylist(), length))
+        return table_of([(g, 0, _pack_spans(spans[at]))
+                         for g, at in _by_group(spans["doc"], groups)])
 
     result = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()),
                         ("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
                         ("kept", pa.binary())])
 
-    def remove(table: pa.Table) -> pa.Table:
-        blobs = list(zip(table.column("texts").to_pylist(), table.column("data").to_pylist()))
-        spans = np.concatenate([np.zeros(0, _SPAN), *(
-            _unpack(b, 1)[0].view(_SPAN) for texts, b in blobs if not texts)])
+    def remove(docs_: pa.Table, found: pa.Table) -> pa.Table:
+        spans = np.concatenate([np.zeros(0, _SPAN), *map(
+            _unpack_spans, found.column("data").to_pylist())])
         spans = spans[np.argsort(spans["doc"], kind="stable")]
+        ids, texts = _documents(docs_)
         out = []
-        for blob in (b for texts, b in blobs if texts):
-            ids, sizes, text = _unpack(blob, 3)
-            ids, sizes, at = ids.view(np.int64), sizes.view(np.int64), 0
-            low = np.searchsorted(spans["doc"], ids, "left")
-            high = np.searchsorted(spans["doc"], ids, "right")
-            for doc, size, a, b in zip(ids.tolist(), sizes.tolist(), low, high):
-                own = text[at:at + size]
-                at += size
-                cuts = _united(spans[a:b]).tolist() if b > a else []
-                edges = [0, *(x for cut in cuts for x in cut), size]
-                kept = b"".join(own[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2]))
-                out.append({"id": None if doc == NO_ID else doc, "n_bytes": size, "kept": kept,
-                            "spans": [{"start": x, "stop": y} for x, y in cuts]})
+        for doc, text, a, b in zip(ids.tolist(), texts, np.searchsorted(spans["doc"], ids, "left"),
+                                   np.searchsorted(spans["doc"], ids, "right")):
+            cuts = _united(spans[a:b]).tolist() if b > a else []
+            edges = [0, *(x for cut in cuts for x in cut), len(text)]
+            out.append({"id": None if doc == NO_ID else doc, "n_bytes": len(text),
+                        "spans": [{"start": x, "stop": y} for x, y in cuts],
+                        "kept": b"".join(text[x:y] for x, y in zip(edges[::2], edges[1::2]))})
         return pa.Table.from_pylist(out, result)
 
-    packed = "part int, texts boolean, data binary"
-    spans = rows.mapInArrow(cut, packed).groupBy("part").applyInArrow(meet, packed)
-    return spans.unionByName(rows.mapInArrow(carry, packed)).groupBy("part").applyInArrow(
+    texts = rows.mapInArrow(carry, packed).groupBy("part")
+    repeated = texts.applyInArrow(mark, packed).groupBy("part").applyInArrow(match, packed)
+    contexts = texts.cogroup(repeated.groupBy("part")).applyInArrow(choose, packed)
+    spans = contexts.groupBy("part").applyInArrow(meet, packed)
+    return texts.cogroup(spans.groupBy("part")).applyInArrow(
         remove, "id long, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary")
