@@ -29,6 +29,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def sample_rows(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``: those with the smallest hash ``key``.
+
+    A first count tells below which hash about that many lie, so that no task
+    sends on more than its share.
+    """
+    found, turn = df.count(), "_turn"
+    keyed = df.withColumn(turn, key)
+    if found > 2 * rows:
+        keyed = keyed.where(F.col(turn) < int(-(2**63) + 1.5 * rows / found * 2**64))
+    return keyed.orderBy(turn).limit(rows).drop(turn)
+
+
 def number_rows(df: DataFrame, name: str, within: Sequence[str], bin_: Column,
                 order: Sequence[Column]) -> DataFrame:
     """Add ``name`` = 0, 1, ... without gaps inside each group ``within``.

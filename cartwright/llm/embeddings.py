@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.common import cut_lineage
+from cartwright.llm.common import cut_lineage, sample_rows
 from cartwright.llm.components import connected_components
 
 THRESHOLD = 0.98
@@ -94,8 +94,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFr
     rows = vectors.select("vec_id", "embedding", "label", sound.alias("sound"))
     equal = cut_lineage(rows.where("sound").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    sample = equal.select("embedding", F.size("embedding").alias("d")).orderBy(
-        F.xxhash64("embedding")).limit(SAMPLE_ROWS).toPandas()
+    sample = sample_rows(equal.select("embedding", F.size("embedding").alias("d")),
+                         F.xxhash64("embedding"), SAMPLE_ROWS).toPandas()
     axes = {int(d): directions(np.stack(list(part)).astype(np.float64))
             for d, part in sample.groupby("d")["embedding"]}
     # Unit vectors with this cosine are no further apart than this.

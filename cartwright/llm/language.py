@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.llm.common import sample_rows
+
 HIDDEN = 6
 SEGMENT = 48
 #: Labelled documents and bytes of each that training reads at most.
@@ -201,10 +203,9 @@ def languages_table(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     """
     span = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("doc_id"), span) + 1).cast("int")
-    sample = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-              .select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang",
-                      F.xxhash64(F.lit(5), "doc_id").alias("turn"))
-              .orderBy("turn").limit(sample_docs).toPandas())
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+    sample = sample_rows(labelled, F.xxhash64(F.lit(5), "doc_id"), sample_docs).select(
+        F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang").toPandas()
     w, languages = train([t.encode() for t in sample["text"]], list(sample["lang"]))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.llm.common import sample_rows
+
 DIMENSIONS = 64
 #: Labelled documents and characters of each that training reads at most.
 SAMPLE_DOCS = 5000
@@ -164,9 +166,9 @@ def quality_scorer(docs: DataFrame, labels: DataFrame,
     Without labels of both kinds, every score is the share of good labels, or 1
     if there are none.
     """
-    chosen = (labels.where(F.col("quality").isNotNull() & ~held_out())
-              .select("doc_id", F.col("quality").cast("int").alias("quality"))
-              .orderBy(F.xxhash64(F.lit(8), "doc_id")).limit(sample_docs))
+    known = labels.where(F.col("quality").isNotNull() & ~held_out()).select(
+        "doc_id", F.col("quality").cast("int").alias("quality"))
+    chosen = sample_rows(known, F.xxhash64(F.lit(8), "doc_id"), sample_docs)
     span = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("doc_id"), span) + 1).cast("int")
     # The chosen labels are at most sample_docs small rows.
