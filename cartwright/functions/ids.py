@@ -27,16 +27,22 @@ def numeric_bucket(key: Column, width: int = DEFAULT_BUCKET_WIDTH,
     return (-b if descending else b).cast("long")
 
 
-def text_bucket(key: Column, n_chars: int = 3, descending: bool = False) -> Column:
-    """Bucket of a text key from its first ``n_chars`` characters, packed into a
-    number that preserves code-point order (a proper prefix sorts first)."""
-    value = F.lit(0).cast("decimal(38,0)")
-    for i in range(n_chars):
-        ch = F.substring(key, i + 1, 1)
-        code = F.when(F.length(ch) == 0, F.lit(0)).otherwise(F.ascii(ch) + 1)
-        value = value * F.lit(1 << 17) + F.least(code, F.lit((1 << 17) - 1))
-    value = value.cast("decimal(38,0)")
-    return -value if descending else value
+def text_bucket(df: DataFrame, column: str, buckets: int = 256,
+                descending: bool = False) -> Column:
+    """Bucket of a text key: how many of about ``buckets`` bounds it reaches.
+
+    The bounds are spread evenly over keys drawn from ``df``, one for each of a
+    fixed number of hash values, so buckets stay balanced whatever the keys
+    have in common."""
+    drawn = (df.where(F.col(column).isNotNull())
+             .groupBy(F.pmod(F.xxhash64(column), F.lit(16 * buckets)).alias("_hash"))
+             .agg(F.min_by(column, F.xxhash64(F.lit(1), column)).alias("_key")).collect())
+    keys = sorted(r["_key"] for r in drawn)
+    bounds = keys[:: -(-len(keys) // buckets) or 1]
+    if not bounds:
+        return F.lit(0)
+    reached = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col(column)))
+    return -reached if descending else reached
 
 
 def consecutive_ids(

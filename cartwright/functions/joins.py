@@ -1,4 +1,4 @@
-"""Join helpers that keep skew and broadcast sizes under control."""
+"""Join helpers that keep skew under control."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count this library broadcasts on its own initiative.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most
-    ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (a limited count), so it
-    stays cheap when the table is large. Above the bound the table is
-    returned unmarked and the optimizer shuffles it (adaptive execution may
-    still broadcast it from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_join_nullable(
     left: DataFrame, right: DataFrame, on: Sequence[str] | str,
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.functions.joins import left_join_nullable, maybe_broadcast
+from cartwright.functions.joins import left_join_nullable
 from cartwright.functions.numeric import round_ratio
 
 DB = Mapping[str, DataFrame]
@@ -204,7 +204,7 @@ def discounted_products(db: DB, percent_above: int = 20) -> DataFrame:
     qualifying = db["discounts"].where(F.col("percent_value") > percent_above).select(
         "discount_id", "percent_value"
     )
-    links = db["line_discounts"].join(maybe_broadcast(qualifying), "discount_id").select(
+    links = db["line_discounts"].join(qualifying, "discount_id").select(
         F.col("orderproduct_id").alias("order_product_id"), "percent_value"
     )
     lines = _lines_with_product(db).select("order_product_id", "product_id")

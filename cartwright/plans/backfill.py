@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators import backfill, changes, feeds, generate, integrity, reports
+from cartwright.plans import storage
 from cartwright.session import new_work_dir
 from cartwright.sources.bundle import Tables
 
@@ -62,15 +63,18 @@ def derive_payment_details(spark: SparkSession, base: str, seed: int = 42,
     payments, rejects = backfill.derive_payment_details(db, seed, as_of)
     out = out or new_work_dir(spark, "derive_payment_details")
     _write(rejects, os.path.join(out, "rejects"))
-    staged = os.path.join(out, "staged_payment_details")
+    staged = os.path.join(out, "_staged_payment_details")
     _write(payments, staged)
     written = spark.read.parquet(staged)
     audited = {**{name: db[name] for name in db}, "payment_details": written}
     # one row per violated constraint and row; expected empty
     problems = integrity.table_violations(audited, "payment_details").limit(20).collect()
     if problems:
+        storage.remove_own(spark, staged)
         raise AuditFailed(f"derived payments break constraints: {problems}")
-    return written
+    final = os.path.join(out, "payment_details")
+    storage.rename(spark, staged, final)
+    return spark.read.parquet(final)
 
 
 def link_order_payments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ def write_checked(spark: SparkSession, db, out: str) -> DataFrame:
     found = integrity.audit_constraints(db).collect()
     if found:
         return spark.createDataFrame(found, AUDIT_SCHEMA)
-    staging = out.rstrip("/") + ".staging"
+    staging = f"{out.rstrip('/')}.staging-{uuid.uuid4().hex}"
     try:
         for name in SHOP_TABLES:
             path = os.path.join(staging, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,18 +45,21 @@ def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
 def publish_sales_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write every sales report to its own folder ``out/{report}``.
 
-    All reports share one read of each input table. A report is written to
+    A folder that already holds a report is refused before any work. A report is written to
     a staging folder and moved into place only once it is complete, so a
     failing report leaves no partial folder (and fails the job). Ordered
     reports are written from their sorted plan, so their part files follow
     the sort order.
     """
     out = out or new_work_dir(spark, "sales_reports")
+    taken = [name for name in SALES_REPORTS if storage.exists(spark, os.path.join(out, name))]
+    if taken:
+        raise FileExistsError(f"{out} already holds {', '.join(taken)}")
     db = Tables(spark, base)
-    published = []
+    published, run = [], uuid.uuid4().hex
     for name, build in SALES_REPORTS.items():
         final = os.path.join(out, name)
-        staging = os.path.join(out, "_staging", name)
+        staging = os.path.join(out, f"_staging-{run}", name)
         try:
             build(db).write.mode("errorifexists").parquet(staging)
             n_rows = spark.read.parquet(staging).count()
@@ -63,5 +67,5 @@ def publish_sales_reports(spark: SparkSession, base: str, out: str | None = None
         finally:
             storage.remove_own(spark, staging)
         published.append((name, n_rows))
-    storage.remove_own(spark, os.path.join(out, "_staging"))
+    storage.remove_own(spark, os.path.join(out, f"_staging-{run}"))
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)

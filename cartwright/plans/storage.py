@@ -16,6 +16,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``batch_id=N`` folders in ``folder`` whose write finished."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name, _, batch = status.getPath().getName().partition("=")
+        if name == "batch_id" and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(batch))
+    return sorted(found)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder this job wrote to its final name."""
     fs, src = _fs_path(spark, source)

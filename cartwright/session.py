@@ -81,12 +81,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, previously absent folder name under the shared folder."""
     return os.path.join(checkpoint_root(spark), "cartwright", f"{label}-{uuid.uuid4().hex}")
-
-
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` into the shared checkpoint folder (reliable, so it
-    survives the loss of the executors that computed it)."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators import rules
-from cartwright.operators.rules import ORDER_COLUMNS, starting_orders, validate_discounts
+from cartwright.operators.rules import validate_discounts
 from cartwright.plans import storage
 from cartwright.session import new_work_dir
 from cartwright.sources.tables import read_table, table_path
 from cartwright.streaming import microbatch
-from cartwright.streaming.replay import order_events, payment_events, replay
 from cartwright.streaming.sources import feed_stream
 
 LOG_OUTPUT = ("seq", "order_id", "status", "msg", "reported")
@@ -72,11 +71,11 @@ def discount_catalogue(spark: SparkSession, base: str, out: str) -> DataFrame:
     merged in (each emission holds the discount's whole aggregate so far)."""
     discounts = read_table(spark, base, "discounts")
     folder = os.path.join(out, "patch")
-    if not storage.exists(spark, folder):
-        return rules.merge_discount_patch(discounts, discounts.limit(0).select(
-            "discount_id",
-            F.lit(None).alias("_p"), F.lit(None).cast("timestamp_ntz").alias("_first_at")))
-    latest = spark.read.parquet(folder).groupBy("discount_id").agg(
+    batches = storage.finished_batches(spark, folder)
+    if not batches:
+        return discounts
+    latest = spark.read.option("basePath", folder).parquet(
+        *(os.path.join(folder, f"batch_id={b}") for b in batches)).groupBy("discount_id").agg(
         F.max_by(F.struct("_p", "_first_at"), "batch_id").alias("_l")
     ).select("discount_id", "_l._p", "_l._first_at")
     return rules.merge_discount_patch(discounts, latest)
@@ -116,51 +115,6 @@ def stream_discount_catalogue(spark: SparkSession, base: str, out: str | None =
     return discount_catalogue(spark, base, out)
 
 
-def _events(spark: SparkSession, base: str, order_feed: str, payment_feed: str | None):
-    orders = read_table(spark, base, "shop_orders")
-    start = starting_orders(orders)
-    events = order_events(feed_stream(spark, order_feed, "order_changes"), start)
-    if payment_feed is not None:
-        payments = read_table(spark, base, "payment_details")
-        events = events.unionByName(payment_events(
-            feed_stream(spark, payment_feed, "payment_changes"), payments, orders, start
-        ))
-    return events
-
-
-def order_replay_sink(spark: SparkSession, base: str, out: str, with_payments: bool,
-                      order_feed: str | None = None, payment_feed: str | None = None) -> str:
-    """Run the per-order replay stream into ``out/events`` (partitioned by
-    kind: log, late, reject, state) and return that folder."""
-    order_feed = order_feed or table_path(base, "order_changes")
-    if with_payments:
-        payment_feed = payment_feed or table_path(base, "payment_changes")
-    events = _events(spark, base, order_feed, payment_feed if with_payments else None)
-    return run_to_sink(replay(events), out, "events", partition_by="kind")
-
-
-def sink_rows(spark: SparkSession, sink: str, kind: str) -> DataFrame:
-    return spark.read.parquet(sink).where(F.col("kind") == kind)
-
-
-def keyed_order_audit_log(spark: SparkSession, base: str, out: str | None = None,
-                          order_feed: str | None = None) -> DataFrame:
-    """Audit messages of order updates, with per-order state in the stream's
-    state store; late and rejected changes go to their own partitions."""
-    out = out or new_work_dir(spark, "keyed_order_audit_log")
-    sink = order_replay_sink(spark, base, out, False, order_feed)
-    return sink_rows(spark, sink, "log").select(*LOG_OUTPUT)
-
-
-def keyed_payment_cascade(spark: SparkSession, base: str, out: str | None = None,
-                          order_feed: str | None = None,
-                          payment_feed: str | None = None) -> DataFrame:
-    """As :func:`keyed_order_audit_log`, with payment-caused status changes."""
-    out = out or new_work_dir(spark, "keyed_payment_cascade")
-    sink = order_replay_sink(spark, base, out, True, order_feed, payment_feed)
-    return sink_rows(spark, sink, "log").select(*LOG_OUTPUT)
-
-
 def stream_order_audit_log(spark: SparkSession, base: str, out: str | None = None,
                            order_feed: str | None = None) -> DataFrame:
     """Audit messages of order updates as they arrive, each micro-batch
@@ -180,24 +134,6 @@ def stream_payment_cascade(spark: SparkSession, base: str, out: str | None = Non
     return microbatch.read_output(spark, out, "log").select(*LOG_OUTPUT)
 
 
-def keyed_order_snapshot(spark: SparkSession, base: str, sink: str) -> DataFrame:
-    """The upserted order table: each order's starting row with the status
-    and total of its latest ``state`` row in the sink (merge on read, so
-    every micro-batch only appends the orders it changed)."""
-    start = starting_orders(read_table(spark, base, "shop_orders"))
-    latest = sink_rows(spark, sink, "state").groupBy("order_id").agg(
-        F.max_by(F.struct("status", "total_amount"), "seq").alias("_new")
-    )
-    changed = F.col("_new").isNotNull()
-    return start.join(latest, "order_id", "left").select(
-        "order_id",
-        F.when(changed, F.col("_new.status")).otherwise(F.col("status")).alias("status"),
-        F.when(changed, F.col("_new.total_amount")).otherwise(F.col("total_amount"))
-        .alias("total_amount"),
-        *ORDER_COLUMNS[3:],
-    )
-
-
 def stream_order_snapshot(spark: SparkSession, base: str, out: str | None = None,
                           order_feed: str | None = None,
                           payment_feed: str | None = None) -> DataFrame:

@@ -19,8 +19,8 @@ this gives exactly-once output across stops and restarts. Every
 it never has to scan the whole history.
 
 A change whose seq is not above its key's last applied seq is not applied:
-equal seqs are replayed copies and are dropped, lower ones arrived late and
-go to ``late``.
+copies of a seq that was taken in before are dropped, other lower ones arrived
+late and go to ``late``.
 """
 
 from __future__ import annotations
@@ -58,6 +58,28 @@ def _partition(out: str, name: str, batch_id: int) -> str:
     return os.path.join(out, name, f"batch_id={batch_id}")
 
 
+def latest_state(spark: SparkSession, out: str, name: str, key: str, below: int | None = None,
+                 base_below: int | None = None) -> DataFrame | None:
+    """Latest state row per key from batches before ``below`` (all batches by
+    default): the newest compacted base plus the batches after it. Only folders
+    whose write finished are read, so a stopped write does no harm. A base
+    must lie before ``base_below``, by default ``below``."""
+    base_below = below if base_below is None else base_below
+    bases = [b for b in storage.finished_batches(spark, os.path.join(out, f"{name}_base"))
+             if base_below is None or b < base_below][-1:]
+    low = bases[0] if bases else -1
+    paths = [_partition(out, f"{name}_base", b) for b in bases]
+    paths += [_partition(out, name, b)
+              for b in storage.finished_batches(spark, os.path.join(out, name))
+              if b > low and (below is None or b < below)]
+    if not paths:
+        return None
+    merged = spark.read.parquet(*paths)
+    cols = [c for c in merged.columns if c != key]
+    return merged.groupBy(key).agg(F.max_by(F.struct(*cols), "last_seq").alias("_s")).select(
+        key, *[F.col(f"_s.{c}").alias(c) for c in cols])
+
+
 class MicroBatchReplay:
     """The ``foreachBatch`` function of the order (and payment) replay."""
 
@@ -72,33 +94,6 @@ class MicroBatchReplay:
         self.links = rules.order_links(orders)
         self.payments = read_table(spark, base, "payment_details") if with_payments else None
 
-    # -- state -------------------------------------------------------------------
-
-    def _state(self, name: str, key: str, batch_id: int) -> DataFrame | None:
-        """Latest state row per key written by batches before ``batch_id``:
-        the newest compacted base below it plus the deltas after that base."""
-        folder = os.path.join(self.out, name)
-        if not storage.exists(self.spark, folder):
-            return None
-        every = self.compact_every
-        below = range(((batch_id - 1) // every) * every, 0, -every) if batch_id > 1 else ()
-        bases = [b for b in below
-                 if storage.exists(self.spark, _partition(self.out, f"{name}_base", b))][:1]
-        parts = []
-        low = -1
-        if bases:
-            low = bases[0]
-            parts.append(self.spark.read.parquet(_partition(self.out, f"{name}_base", low)))
-        deltas = self.spark.read.parquet(folder).where(
-            (F.col("batch_id") > low) & (F.col("batch_id") < batch_id)
-        ).drop("batch_id")
-        parts.append(deltas)
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        cols = [c for c in merged.columns if c != key]
-        return merged.groupBy(key).agg(
-            F.max_by(F.struct(*cols), "last_seq").alias("_s")
-        ).select(key, *[F.col(f"_s.{c}").alias(c) for c in cols])
-
     # -- one micro-batch ---------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +126,7 @@ class MicroBatchReplay:
         feed.write.mode("overwrite").parquet(staged_feed)
         feed = self.spark.read.parquet(staged_feed)
 
-        prior = self._state("order_state", "order_id", batch_id)
+        prior = latest_state(self.spark, self.out, "order_state", "order_id", batch_id)
         start = rules.starting_orders(self.orders, feed)
         if prior is not None:
             start = start.join(prior.withColumnRenamed("status", "_ps")
@@ -165,7 +160,12 @@ class MicroBatchReplay:
             _partition(self.out, "log", batch_id))
         rules.rejected_changes(tagged).write.mode("overwrite").parquet(
             _partition(self.out, "rejects", batch_id))
-        _union(late_parts).write.mode("overwrite").parquet(_partition(self.out, "late", batch_id))
+        late = _union(late_parts)
+        handled = [_partition(self.out, "input", b) for b in storage.finished_batches(
+            self.spark, os.path.join(self.out, "input")) if b < batch_id]
+        if handled:  # copies of changes that an earlier batch took in
+            late = late.join(self.spark.read.parquet(*handled).select("seq"), "seq", "left_anti")
+        late.write.mode("overwrite").parquet(_partition(self.out, "late", batch_id))
         rules.changed_order_state(tagged).write.mode("overwrite").parquet(
             _partition(self.out, "order_state", batch_id))
         self._compact(batch_id)
@@ -176,7 +176,8 @@ class MicroBatchReplay:
             .select("seq", "changed_at", "payment_det_id", "status").dropDuplicates(["seq"])
         )
         current = self.payments.select("payment_det_id", F.col("status").alias("_stored"))
-        prior = self._state("payment_state", "payment_det_id", batch_id)
+        prior = latest_state(
+            self.spark, self.out, "payment_state", "payment_det_id", batch_id)
         if prior is not None:
             current = current.join(prior, "payment_det_id", "left").select(
                 "payment_det_id",
@@ -206,7 +207,7 @@ class MicroBatchReplay:
         for name, key in (("order_state", "order_id"), ("payment_state", "payment_det_id")):
             if name == "payment_state" and not self.with_payments:
                 continue
-            state = self._state(name, key, batch_id + 1)
+            state = latest_state(self.spark, self.out, name, key, batch_id + 1, batch_id)
             if state is not None:
                 state.write.mode("overwrite").parquet(
                     _partition(self.out, f"{name}_base", batch_id))
@@ -254,12 +255,10 @@ def order_snapshot(spark: SparkSession, base: str, out: str) -> DataFrame:
     """The upserted order table: the starting rows with each changed order's
     latest state merged in by order id."""
     start = rules.starting_orders(read_table(spark, base, "shop_orders"))
-    folder = os.path.join(out, "order_state")
-    if not storage.exists(spark, folder):
+    state = latest_state(spark, out, "order_state", "order_id")
+    if state is None:
         return start
-    latest = spark.read.parquet(folder).groupBy("order_id").agg(
-        F.max_by(F.struct("status", "total_amount"), "last_seq").alias("_new")
-    )
+    latest = state.select("order_id", F.struct("status", "total_amount").alias("_new"))
     changed = F.col("_new").isNotNull()
     return start.join(latest, "order_id", "left").select(
         "order_id",

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.plans import storage
 from cartwright.schema import SCHEMAS
 
 
@@ -14,12 +15,13 @@ def feed_stream(spark: SparkSession, path: str, name: str,
     """A streaming read of feed ``name`` at ``path``.
 
     ``path`` is either a folder that receives the feed's files or a single
-    Parquet file; a single file is read by watching its folder for that name.
+    Parquet file; a single file is read by watching its folder for that name. The path may lie on any file system
+    that Spark reads.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or not path.endswith(".parquet"):
+    if storage.is_folder(spark, path) or not path.endswith(".parquet"):
         return reader.parquet(path)
     folder, file_name = os.path.split(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)

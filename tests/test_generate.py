@@ -28,10 +28,10 @@ def test_consecutive_ids_match_row_number(spark, width):
 
 
 def test_text_ids_descending(spark):
-    words = ["b", "ba", "a", "abc", "ab", "Z", "zz", "é", "b0"]
+    words = ["b", "ba", "a", "abc", "ab", "Z", "zz", "é", "b0", "\U0001F600", "\uffee"]
     df = spark.createDataFrame([(w,) for w in words], "w string").repartition(3)
     got = rows_of(consecutive_ids(
-        df, [F.col("w").desc()], text_bucket(F.col("w"), 1, descending=True), "id"
+        df, [F.col("w").desc()], text_bucket(df, "w", 4, descending=True), "id"
     ).orderBy("id"))
     assert [r[0] for r in got] == sorted(words, reverse=True)
 

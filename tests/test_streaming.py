@@ -21,7 +21,7 @@ def test_stream_validate_discounts(spark, sf001):
     assert norm(got) == norm(want)
 
 
-@pytest.mark.parametrize("job", ["stream_order_audit_log", "keyed_order_audit_log"])
+@pytest.mark.parametrize("job", ["stream_order_audit_log"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_audit_log_equals_batch(spark, request, folder, job):
     base = request.getfixturevalue(folder)
@@ -30,18 +30,6 @@ def test_stream_audit_log_equals_batch(spark, request, folder, job):
     assert norm(got) == norm(want)
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_keyed_cascade_and_snapshot_equal_batch(spark, request, folder):
-    base = request.getfixturevalue(folder)
-    out = new_work_dir(spark, "test-cascade")
-    got = rows_of(jobs.keyed_payment_cascade(spark, base, out))
-    want = [r[1:] for r in duck(base).execute(reference_sql("payment_cascade")).fetchall()]
-    assert norm(got) == norm(want)
-    snapshot = rows_of(jobs.keyed_order_snapshot(spark, base, os.path.join(out, "events")))
-    want_orders = duck(base).execute(reference_sql("payment_cascade_orders")).fetchall()
-    assert norm(snapshot) == norm(want_orders)
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_cascade_and_snapshot_equal_batch(spark, request, folder):
     base = request.getfixturevalue(folder)
@@ -78,7 +66,7 @@ def _publish(paths, upto, folder):
                 os.link(os.path.join(path, f), os.path.join(folder, f"{i}-{f}"))
 
 
-@pytest.mark.parametrize("job", ["stream_payment_cascade", "keyed_payment_cascade"])
+@pytest.mark.parametrize("job", ["stream_payment_cascade"])
 def test_stream_restart_gives_same_output(spark, odd, job):
     work = new_work_dir(spark, "test-restart")
     order_paths = _split_feed(spark, odd, "order_changes", os.path.join(work, "oc"), 3)
@@ -99,7 +87,7 @@ def test_stream_restart_gives_same_output(spark, odd, job):
     assert norm(again) == norm(want)
 
 
-@pytest.mark.parametrize("job", ["stream_order_audit_log", "keyed_order_audit_log"])
+@pytest.mark.parametrize("job", ["stream_order_audit_log"])
 def test_out_of_order_change_is_diverted_as_late(spark, sf001, job):
     work = new_work_dir(spark, "test-late")
     feed = os.path.join(work, "feed")
@@ -111,21 +99,14 @@ def test_out_of_order_change_is_diverted_as_late(spark, sf001, job):
     out = os.path.join(work, "out")
     run = getattr(jobs, job)
     run(spark, sf001, out, feed)
-    if job == "keyed_order_audit_log":
-        touched = {r[0] for r in spark.read.parquet(os.path.join(out, "events"))
-                   .where("kind = 'state'").select("order_id").collect()}
-    else:
-        touched = {r[0] for r in spark.read.parquet(os.path.join(out, "order_state"))
-                   .select("order_id").collect()}
+    touched = {r[0] for r in spark.read.parquet(os.path.join(out, "order_state"))
+               .select("order_id").collect()}
     # the low seqs now arrive after higher seqs of the same orders
     for f in os.listdir(os.path.join(work, "low")):
         if f.endswith(".parquet"):
             os.link(os.path.join(work, "low", f), os.path.join(feed, "late-" + f))
     logs = run(spark, sf001, out, feed)
-    if job == "keyed_order_audit_log":
-        late = spark.read.parquet(os.path.join(out, "events")).where("kind = 'late'")
-    else:
-        late = spark.read.parquet(os.path.join(out, "late"))
+    late = spark.read.parquet(os.path.join(out, "late"))
     late = late.select("seq", "order_id").collect()
     assert late
     assert all(r.seq <= cut and r.order_id in touched for r in late)
@@ -187,3 +168,34 @@ def test_stream_discount_catalogue_late_rows_and_restart(spark, odd):
     want = rows_of(rules.apply_discount_changes(db["discounts"], db["discount_changes"])[0])
     assert norm(got) == norm(want)
     assert norm(again) == norm(want)
+
+
+@pytest.mark.parametrize("form", ["{}", "file:{}"])
+def test_feeds_held_as_folders_are_read_by_any_path(spark, odd, form):
+    work = new_work_dir(spark, "test-folder-feed")
+    feed = os.path.join(work, "order_changes.parquet")
+    read_table(spark, odd, "order_changes").repartition(3).write.parquet(feed)
+    got = rows_of(jobs.stream_order_audit_log(spark, odd, order_feed=form.format(feed)))
+    want = [r[1:] for r in duck(odd).execute(reference_sql("order_audit_log")).fetchall()]
+    assert want and norm(got) == norm(want)
+
+
+@pytest.mark.parametrize("stopped", ["order_state", "payment_state", "order_state_base"])
+def test_restart_after_a_write_was_cut_off(spark, odd, stopped):
+    """A folder without its success mark is what a stopped write leaves."""
+    out = new_work_dir(spark, "test-cut-off")
+    os.makedirs(os.path.join(out, stopped, "batch_id=0", "_temporary"))
+    got = rows_of(jobs.stream_payment_cascade(spark, odd, out))
+    want = [r[1:] for r in duck(odd).execute(reference_sql("payment_cascade")).fetchall()]
+    assert norm(got) == norm(want)
+
+
+def test_copies_of_older_changes_are_not_late(spark, odd):
+    work = new_work_dir(spark, "test-copies")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    changes = read_table(spark, odd, "order_changes").coalesce(1)
+    changes.write.parquet(feed)
+    first = norm(rows_of(jobs.stream_order_audit_log(spark, odd, out, feed)))
+    changes.write.mode("append").parquet(feed)
+    assert norm(rows_of(jobs.stream_order_audit_log(spark, odd, out, feed))) == first
+    assert spark.read.parquet(os.path.join(out, "late")).count() == 0
