@@ -204,8 +204,9 @@ def languages_table(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     span = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("doc_id"), span) + 1).cast("int")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    sample = sample_rows(labelled, F.xxhash64(F.lit(5), "doc_id"), sample_docs).select(
-        F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang").toPandas()
+    passages = labelled.select(  # cut first, so that no whole text reaches the driver
+        "doc_id", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
+    sample = sample_rows(passages, F.xxhash64(F.lit(5), "doc_id"), sample_docs).toPandas()
     w, languages = train([t.encode() for t in sample["text"]], list(sample["lang"]))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
