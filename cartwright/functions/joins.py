@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def left_join_nullable(
-    left: DataFrame, right: DataFrame, on: Sequence[str] | str,
-) -> DataFrame:
+
+def left_join_nullable(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING ``on`` where the left key may be NULL.
 
-    NULL keys never match, yet a hash shuffle sends them all to one
-    partition. Rows with a NULL key skip the join and are appended with NULL
-    right-hand columns instead.
+    NULL keys never match, yet a hash shuffle sends them all to one partition.
+    Here a row without a key travels by a hash of its values instead, and the
+    join condition keeps it from matching. ``left`` is read once.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    has_null = F.lit(False)
-    for k in keys:
-        has_null = has_null | F.col(k).isNull()
-    joined = left.where(~has_null).join(right, keys, "left")
-    extra = [c for c in right.columns if c not in keys]
-    nulls = left.where(has_null).select(
-        *left.columns,
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra],
-    )
-    return joined.unionByName(nulls)
+    spread = F.coalesce(F.col(on), F.xxhash64(*left.columns).cast(left.schema[on].dataType))
+    keyed = left.withColumn("_spread", spread)
+    other = right.withColumnRenamed(on, "_right_key")
+    matches = (F.col("_spread") == F.col("_right_key")) & F.col(on).isNotNull()
+    return keyed.join(other, matches, "left").drop("_spread", "_right_key")

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 
-def _chunk(order_col: str, width: int) -> Column:
+def chunk_of(order_col: str, width: int) -> Column:
+    """Chunk of ``width`` consecutive sequence numbers that a row lies in."""
     return F.floor(F.col(order_col).cast("decimal(38,0)") / F.lit(width)).cast("long")
 
 
@@ -47,7 +48,7 @@ def last_assigned(
     """
     keys = list(keys)
     part = keys + ["_chunk"]
-    base = df.withColumn("_chunk", _chunk(order_col, width))
+    base = df.withColumn("_chunk", chunk_of(order_col, width))
     for name, value in values.items():
         base = base.withColumn(f"_v_{name}", value)
 
@@ -99,7 +100,7 @@ def min_after(
     value among the key's rows with a greater ``order_col`` (NULL if none)."""
     keys = list(keys)
     part = keys + ["_chunk"]
-    base = df.withColumn("_chunk", _chunk(order_col, width))
+    base = df.withColumn("_chunk", chunk_of(order_col, width))
     for name, value in values.items():
         base = base.withColumn(f"_v_{name}", value)
     after = (

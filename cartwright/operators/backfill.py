@@ -61,18 +61,21 @@ def first_payment_method(db: DB) -> DataFrame:
     )
 
 
-def derive_payment_details(db: DB, seed: int = 42, as_of: str = "2025-01-01 00:00:00"
-                           ) -> tuple[DataFrame, DataFrame]:
+def derive_payment_details(db: DB, seed: int = 42, as_of: str = "2025-01-01 00:00:00",
+                           methods: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """One payment per order for its total rounded to whole units, paid with
     the owner's first stored method. Ids run 1, 2, ... in descending order id;
     status and creation day are seeded draws per order.
 
     Returns (payment_details, rejects); an order without a total or without an
     owner's method is a reject with ``reason`` 'no_total' or
-    'no_payment_method'.
+    'no_payment_method'. ``methods`` may give the result of
+    :func:`first_payment_method` as a stored table: Spark then splits the orders
+    of a very busy account over several tasks.
     """
+    methods = first_payment_method(db) if methods is None else methods
     latest = starting_orders(db["shop_orders"]).select("order_id", "user_id", "total_amount")
-    candidates = left_join_nullable(latest, first_payment_method(db), "user_id")
+    candidates = left_join_nullable(latest, methods, "user_id")
     reason = (
         F.when(F.col("total_amount").isNull(), F.lit("no_total"))
         .when(F.col("payment_id").isNull(), F.lit("no_payment_method"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.scan import DEFAULT_CHUNK_WIDTH, min_after
+from cartwright.functions.scan import DEFAULT_CHUNK_WIDTH, chunk_of, min_after
 
 # Each feed, the key it changes, and the table and column holding known keys.
 FEED_KEYS = (
@@ -27,11 +27,16 @@ def profile_feed(feed: str, changes: DataFrame, key: str, parent: DataFrame,
         F.min(key).alias("_key"),
         F.min("received_at").alias("_received"),
     )
-    known = parent.select(F.col(parent_key).alias("_key")).distinct().withColumn(
-        "_known", F.lit(True)
+    # The running minimum comes first and the key lookup works per chunk, so the
+    # changes of a busy key never meet in one task.
+    later = min_after(per_seq, ["_key"], "seq", {"_recv": F.col("_received")}, width).withColumn(
+        "_part", chunk_of("seq", width))
+    known = (
+        later.select("_key", "_part").distinct()
+        .join(parent.select(F.col(parent_key).alias("_key")), "_key", "left_semi")
+        .withColumn("_known", F.lit(True))
     )
-    flagged = per_seq.join(known, "_key", "left")
-    later = min_after(flagged, ["_key"], "seq", {"_recv": F.col("_received")}, width)
+    later = later.join(known, ["_key", "_part"], "left")
     return later.select(
         F.lit(feed).alias("feed"), "seq", "n_copies",
         F.coalesce(F.col("_known"), F.lit(False)).alias("key_known"),

@@ -6,8 +6,8 @@ three rules that keep them fast on very large tables:
 * order lines are aggregated per product (or per order) *before* they meet
   the catalogue, so the hot product is folded map-side instead of arriving in
   one join task;
-* a join key that may be NULL is split off before the shuffle, since NULL keys
-  never match but would all hash to one partition;
+* rows whose join key is NULL are spread over all partitions, since NULL keys
+  never match but would all hash to one;
 * means are computed exactly from integer sums and counts, never as doubles.
 """
 
@@ -254,15 +254,18 @@ def avg_paid_price(db: DB) -> DataFrame:
     quantity. Only the short list of distinct quantities per product reaches
     the exact-fraction step.
     """
-    catalogue = db["products"].select("product_id", F.col("product_id").alias("_pid"))
-    lines = left_join_nullable(
-        db["order_lines"].select("order_id", "product_id", "quantity"), catalogue,
-        "product_id",
-    )
-    with_pay = lines.join(_payments_per_order(db), "order_id", "left")
-    per_quantity = with_pay.groupBy("_pid", "quantity").agg(
-        F.sum("_paid").alias("amount"), F.sum("_n_payments").alias("n")
+    amounts = [F.sum("amount").alias("amount"), F.sum("n").alias("n")]
+    folded = (
+        db["order_lines"].select("order_id", "product_id", "quantity")
+        .join(_payments_per_order(db), "order_id", "left")
+        .select("product_id", "quantity", F.col("_paid").alias("amount"),
+                F.col("_n_payments").alias("n"))
+        .groupBy("product_id", "quantity").agg(*amounts)
     )
+    catalogue = db["products"].select("product_id", F.col("product_id").alias("_pid"))
+    # Lines of unknown and of missing products meet in one group.
+    per_quantity = left_join_nullable(folded, catalogue, "product_id").groupBy(
+        "_pid", "quantity").agg(*amounts)
     per_product = per_quantity.groupBy("_pid").agg(
         F.collect_list(F.struct("quantity", "amount", "n")).alias("_terms")
     )

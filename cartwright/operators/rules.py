@@ -213,38 +213,45 @@ def starting_orders(orders: DataFrame, named_by: DataFrame | None = None) -> Dat
     return best.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS[1:]])
 
 
-def classify_order_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
+# Sequence number of an order's starting row, below every change.
+BEFORE_ALL = -(2 ** 63)
+
+
+def classify_order_changes(start: DataFrame, changes: DataFrame,
+                           width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Tag each distinct (seq, order_id) change: ``_kind`` is 'noop' (assigns
     nothing, whatever its order), 'unknown_order', 'null_status' (would leave
     the status NULL) or 'applied'. Adds the order's starting status and total.
+
+    Starting rows travel along the sequence as if they were each order's first
+    change, so a busy order needs no join that would gather all its changes.
     Only the rows of ``start`` that the changes name are used, so ``start`` may
     be narrowed to them (``starting_orders(orders, changes)``)."""
     c = changes.select(*CHANGE_COLUMNS).dropDuplicates(["seq", "order_id"])
-    known = start.select(
-        "order_id", F.col("status").alias("_start_status"),
-        F.col("total_amount").alias("_start_total"), F.lit(True).alias("_known"),
+    first = start.select(
+        F.lit(BEFORE_ALL).alias("seq"), "order_id",
+        F.struct("status", "total_amount").alias("_start"),
     )
-    tagged = c.join(known, "order_id", "left")
-    valid_status = F.col("sets_status") & F.col("status").isNotNull()
     # The status can only be NULL before an order's first valid status
-    # assignment (assigning NULL is refused), so one min per order decides
-    # every change that leaves the status unassigned.
-    first = tagged.where(valid_status).groupBy("order_id").agg(
-        F.min("seq").alias("_first_status_seq")
-    )
-    tagged = tagged.join(first, "order_id", "left")
-    has_status = (
-        F.col("_start_status").isNotNull()
-        | _true(F.col("seq") >= F.col("_first_status_seq"))
+    # assignment (assigning NULL is refused).
+    filled = last_assigned(
+        c.unionByName(first, allowMissingColumns=True), ["order_id"], "seq",
+        {"_row": F.col("_start"), "_set": F.when(F.col("sets_status"), F.col("status"))}, width,
+    ).where(F.col("_start").isNull())
+    tagged = filled.select(
+        *c.columns, F.col("_row_through.status").alias("_start_status"),
+        F.col("_row_through.total_amount").alias("_start_total"),
+        F.col("_row_through").isNotNull().alias("_known"), "_set_through",
     )
+    has_status = F.col("_start_status").isNotNull() | F.col("_set_through").isNotNull()
     kind = (
         F.when(~F.col("sets_status") & ~F.col("sets_total"), F.lit("noop"))
-        .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_order"))
+        .when(~F.col("_known"), F.lit("unknown_order"))
         .when(F.col("sets_status") & F.col("status").isNull(), F.lit("null_status"))
         .when(~has_status, F.lit("null_status"))
         .otherwise(F.lit("applied"))
     )
-    return tagged.withColumn("_kind", kind).drop("_known", "_first_status_seq")
+    return tagged.withColumn("_kind", kind).drop("_known", "_set_through")
 
 
 def order_change_rejects(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -416,15 +423,6 @@ def order_status_for_payment(status: Column) -> Column:
     return out
 
 
-def _known_payment_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:
-    return changes.dropDuplicates(["seq"]).select(
-        "seq", "changed_at", "payment_det_id", "status"
-    ).join(
-        payments.select("payment_det_id", F.col("status").alias("_stored_status")),
-        "payment_det_id",
-    )
-
-
 def order_links(orders: DataFrame) -> DataFrame:
     """(payment_det_id, order_id) pairs of the orders' payment links. A
     repeated order row repeats its pair; consumers deduplicate after joining,
@@ -435,14 +433,17 @@ def order_links(orders: DataFrame) -> DataFrame:
     )
 
 
-def caused_order_updates(known: DataFrame, links: DataFrame,
+def caused_order_updates(changes: DataFrame, stored: DataFrame, links: DataFrame,
                          width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Order status updates from payment changes ``known`` (seq, changed_at,
-    payment_det_id, status, _stored_status = the status before the first of
-    them): each propagates unless the payment's previous status is PAID."""
-    filled = last_assigned(known, ["payment_det_id"], "seq", {"_ps": F.col("status")}, width)
+    """Order status updates from payment ``changes`` (seq, changed_at,
+    payment_det_id, status), given each payment's status before the first of
+    them in ``stored`` (payment_det_id, _stored_status): a change of a stored
+    payment propagates unless the payment's previous status is PAID."""
+    # Previous statuses are filled in before the payments are joined: after the
+    # join, all changes of a busy payment would lie in one task.
+    filled = last_assigned(changes, ["payment_det_id"], "seq", {"_ps": F.col("status")}, width)
     previous = F.coalesce(F.col("_ps_before"), F.col("_stored_status"))
-    firing = filled.where(~previous.eqNullSafe(F.lit("PAID")))
+    firing = filled.join(stored, "payment_det_id").where(~previous.eqNullSafe(F.lit("PAID")))
     # Join first, then drop the copies that repeated links make: every output
     # column is fixed by (seq, order_id). Only matched links are shuffled for
     # the deduplication, and a small set of firing changes is broadcast.
@@ -459,8 +460,10 @@ def propagate_payment_status(payments: DataFrame, changes: DataFrame, orders: Da
     its previous change) is exactly PAID; it reaches every order whose link
     names the payment. Columns: seq, changed_at, order_id, status.
     """
-    known = _known_payment_changes(payments, changes)
-    return caused_order_updates(known, order_links(orders), width)
+    distinct = changes.dropDuplicates(["seq"]).select(
+        "seq", "changed_at", "payment_det_id", "status")
+    stored = payments.select("payment_det_id", F.col("status").alias("_stored_status"))
+    return caused_order_updates(distinct, stored, order_links(orders), width)
 
 
 def payment_details_after_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:

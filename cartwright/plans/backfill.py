@@ -60,8 +60,11 @@ def derive_payment_details(spark: SparkSession, base: str, seed: int = 42,
     table against the other tables, and write it only when the audit is
     clean; return it read back."""
     db = Tables(spark, base)
-    payments, rejects = backfill.derive_payment_details(db, seed, as_of)
     out = out or new_work_dir(spark, "derive_payment_details")
+    methods = new_work_dir(spark, "first_payment_method")
+    _write(backfill.first_payment_method(db), methods)
+    payments, rejects = backfill.derive_payment_details(
+        db, seed, as_of, spark.read.parquet(methods))
     _write(rejects, os.path.join(out, "rejects"))
     staged = os.path.join(out, "_staged_payment_details")
     _write(payments, staged)

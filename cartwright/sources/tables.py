@@ -54,6 +54,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def check_part_files(spark: SparkSession, base: str, name: str) -> None:
+    """Fail unless all part files of a table agree on their column types. Their
+    footers are read by a Spark job."""
+    check_schema(name, spark.read.option("mergeSchema", True).parquet(table_path(base, name)))
+
+
 def load_tables(
     spark: SparkSession, base: str, names: Iterable[str] | None = None,
     register: bool = True,
@@ -90,5 +96,8 @@ def table_row_counts(db: dict[str, DataFrame]) -> DataFrame:
 
 def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
     """Read the twelve shop tables and feeds with their declared schemas,
-    register them as views and report their row counts."""
+    register them as views and report their row counts. A part file with
+    another type in a column fails the job."""
+    for name in SHOP_TABLES + FEEDS:
+        check_part_files(spark, base, name)
     return table_row_counts(load_tables(spark, base))

@@ -194,8 +194,9 @@ class MicroBatchReplay:
         late = known.where(~is_new & (F.col("seq") < F.col("last_seq"))).select(
             F.lit("payment").alias("feed"), "seq", F.lit(None).cast("long").alias("order_id"),
             "payment_det_id", "status", "changed_at")
-        fresh = known.where(is_new).drop("last_seq")
-        caused = rules.caused_order_updates(fresh, self.links)
+        fresh = known.where(is_new).select("seq", "changed_at", "payment_det_id", "status")
+        caused = rules.caused_order_updates(
+            fresh, current.select("payment_det_id", "_stored_status"), self.links)
         delta = fresh.groupBy("payment_det_id").agg(
             F.max_by(F.struct("status"), "seq").alias("_s"), F.max("seq").alias("last_seq")
         ).select("payment_det_id", F.col("_s.status").alias("status"), "last_seq")
