@@ -9,7 +9,7 @@ NULL) and ``n_rows`` counts stored rows sharing that key and violation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,6 +165,14 @@ def table_violations(db: DB, table: str) -> DataFrame:
     return _union(frames)
 
 
+def key_violations(db: DB, tables: Iterable[str]) -> DataFrame:
+    """Broken keys, unique links and outgoing links of ``tables``."""
+    frames = [_primary_key(db, t) for t in tables]
+    frames += [_unique(db, t, c) for t, c in UNIQUE_LINKS if t in tables]
+    frames += [_foreign_key(db, *link) for link in FOREIGN_KEYS if link[0] in tables]
+    return _union(frames)
+
+
 def all_violations(db: DB) -> DataFrame:
     """Every violation row of the five checks."""
     per_row = []

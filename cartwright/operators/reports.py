@@ -487,3 +487,40 @@ def approx_top_products(db: DB, k: int = 10, error: float = 0.001) -> DataFrame:
         .orderBy(F.desc("est_quantity"), F.asc("product_id"))
         .limit(k)
     )
+
+
+# Products of one order that a single comparison of two blocks takes.
+BASKET_BLOCK = 1000
+
+
+def products_bought_together(db: DB, block: int = BASKET_BLOCK) -> DataFrame:
+    """Pairs of known products with at least one common order: how many orders
+    hold both, and how many times more that is than chance (``lift``).
+
+    Orders meet themselves on the order id. The products of a very large order
+    are cut into blocks, and every two blocks meet in a key of their own.
+    """
+    baskets = _lines_with_product(db).select("order_id", "product_id").distinct().join(
+        db["products"].select("product_id"), "product_id", "left_semi")
+    blocks = baskets.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks")).where("_blocks > 1")
+    cut = baskets.join(blocks, "order_id", "left").na.fill(1, ["_blocks"]).withColumn(
+        "_own", F.pmod(F.xxhash64("product_id"), "_blocks").cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = cut.select("order_id", F.col("product_id").alias("product_a"),
+                      F.col("_own").alias("_i"), others.alias("_j"))
+    right = cut.select("order_id", F.col("product_id").alias("product_b"),
+                       others.alias("_i"), F.col("_own").alias("_j"))
+    pairs = left.join(right, ["order_id", "_i", "_j"]).where("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_a")),
+                   "product_a")
+        .join(sold.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_b")),
+              "product_b")
+        .select("product_a", "product_b", "n_orders",
+                (F.col("n_orders").cast("double") * orders / (F.col("_a").cast("double") * F.col("_b")))
+                .alias("lift"))
+    )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cartwright.operators import integrity
+from cartwright.operators import integrity, repair
 from cartwright.plans import storage
 from cartwright.schema import SHOP_TABLES
 from cartwright.session import new_work_dir
@@ -79,3 +80,52 @@ def write_checked_snapshot(spark: SparkSession, base: str, out: str | None = Non
     """Audit the shop tables under ``base`` and snapshot them into ``out`` (a
     fresh work folder by default) only when they are clean."""
     return write_checked(spark, Tables(spark, base), out or new_work_dir(spark, "snapshot"))
+
+
+# Every table after the tables that its links name. The link from orders to
+# payments is judged once the payments are repaired.
+REPAIR_ORDER = (
+    "shop_users", "products", "payment_methods", "discounts", "shop_orders", "payment_details",
+    "order_lines", "line_discounts", "order_log",
+)
+
+
+def repair_shop_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Repair the nine shop tables and write them to ``out/tables`` once the
+    audit finds nothing in them.
+
+    Dropped rows and cleared values are kept under ``out/quarantine``. Returns
+    one row per repaired key and action; untouched rows are absent.
+    """
+    db, out = Tables(spark, base), out or new_work_dir(spark, "repair_shop_tables")
+    steps = new_work_dir(spark, "assessed")
+
+    def stored(df: DataFrame, *place: str) -> DataFrame:
+        path = os.path.join(*place)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    assessed, fixed, reports = {}, {}, []
+    try:
+        for table in REPAIR_ORDER:
+            rows = stored(repair.assess(db[table], table, fixed), steps, table)
+            if table == "payment_details":
+                rows = stored(repair.one_payment_per_order(rows), steps, "first_payments")
+                orders = repair.one_order_per_payment(
+                    assessed["shop_orders"], repair.repaired(rows, table))
+                assessed["shop_orders"] = stored(orders, steps, "linked_orders")
+                fixed["shop_orders"] = repair.repaired(assessed["shop_orders"], "shop_orders")
+            assessed[table], fixed[table] = rows, repair.repaired(rows, table)
+        for table in REPAIR_ORDER:
+            reports.append(repair.repair_report(
+                table,
+                stored(repair.dropped_rows(db[table], assessed[table], table),
+                       out, "quarantine", "dropped", table),
+                stored(repair.cleared_values(assessed[table], table),
+                       out, "quarantine", "cleared", table)))
+        found = write_checked(spark, fixed, os.path.join(out, "tables")).collect()
+        if found:
+            raise RuntimeError(f"repaired tables still break constraints: {found}")
+    finally:
+        storage.remove_own(spark, steps)
+    return reduce(DataFrame.unionByName, reports)

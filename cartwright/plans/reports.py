@@ -79,3 +79,7 @@ def payment_method_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def discount_usage(spark: SparkSession, base: str) -> DataFrame:
     return reports.discount_usage(Tables(spark, base))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return reports.products_bought_together(Tables(spark, base))

@@ -11,6 +11,7 @@ deployment uses a processing-time trigger instead.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,29 +57,33 @@ def stream_validate_discounts(spark: SparkSession, base: str, out: str | None =
     return spark.read.parquet(run_to_sink(checked, out, "validated_discounts"))
 
 
-def _write_patch_update(out: str):
-    """``foreachBatch`` function: store one micro-batch's updated discount
-    patches in the partition named by its batch id (a re-run batch replaces
-    its own partition, so output stays exactly-once)."""
+def _write_updates(folder: str):
+    """``foreachBatch`` function: store the rows that one micro-batch updated in
+    the partition named by its batch id (a re-run batch replaces its own
+    partition, so output stays exactly-once)."""
     def write(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(
-            os.path.join(out, "patch", f"batch_id={batch_id}"))
+        updates.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
     return write
 
 
+def newest_updates(spark: SparkSession, folder: str, *keys: str) -> DataFrame | None:
+    """The newest stored row of every key; None before the first batch."""
+    batches = storage.finished_batches(spark, folder)
+    if not batches:
+        return None
+    rows = spark.read.option("basePath", folder).parquet(
+        *(os.path.join(folder, f"batch_id={b}") for b in batches))
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest")).select(
+        *keys, "_newest.*")
+
+
 def discount_catalogue(spark: SparkSession, base: str, out: str) -> DataFrame:
     """The stored catalogue with the newest emitted patch of every discount
     merged in (each emission holds the discount's whole aggregate so far)."""
     discounts = read_table(spark, base, "discounts")
-    folder = os.path.join(out, "patch")
-    batches = storage.finished_batches(spark, folder)
-    if not batches:
-        return discounts
-    latest = spark.read.option("basePath", folder).parquet(
-        *(os.path.join(folder, f"batch_id={b}") for b in batches)).groupBy("discount_id").agg(
-        F.max_by(F.struct("_p", "_first_at"), "batch_id").alias("_l")
-    ).select("discount_id", "_l._p", "_l._first_at")
-    return rules.merge_discount_patch(discounts, latest)
+    latest = newest_updates(spark, os.path.join(out, "patch"), "discount_id")
+    return discounts if latest is None else rules.merge_discount_patch(discounts, latest)
 
 
 def stream_discount_catalogue(spark: SparkSession, base: str, out: str | None = None,
@@ -105,7 +110,7 @@ def stream_discount_catalogue(spark: SparkSession, base: str, out: str | None =
     patch = rules.discount_patch(checked.where(F.col("error_code").isNull()))
     writer = (
         patch.writeStream.outputMode("update")
-        .foreachBatch(_write_patch_update(out))
+        .foreachBatch(_write_updates(os.path.join(out, "patch")))
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "patch"))
     )
     if available_now:
@@ -115,6 +120,41 @@ def stream_discount_catalogue(spark: SparkSession, base: str, out: str | None =
     return discount_catalogue(spark, base, out)
 
 
+def stream_daily_payments(spark: SparkSession, base: str, out: str | None = None,
+                          feed: str | None = None, max_delay: timedelta = timedelta(days=2),
+                          available_now: bool = True) -> DataFrame:
+    """Keep the number and amount of payment status changes per day and status
+    current as they arrive; return the counts so far.
+
+    Changes received more than ``max_delay`` after they were made go to
+    ``late`` instead. Copies of a change count once, however late they come, so
+    the state store keeps the ``seq`` of every change.
+    """
+    out = out or new_work_dir(spark, "stream_daily_payments")
+    changes = feed_stream(spark, feed or table_path(base, "payment_changes"), "payment_changes")
+    late = F.col("received_at") > F.col("changed_at") + F.lit(max_delay)
+    run_to_sink(changes.where(late).dropDuplicates(["seq"]), out, "late",
+                available_now=available_now)
+    amounts = read_table(spark, base, "payment_details").select("payment_det_id", "amount")
+    daily = (
+        changes.where(~late).dropDuplicates(["seq"]).join(amounts, "payment_det_id", "left")
+        .groupBy(F.to_date("changed_at").alias("day"), "status")
+        .agg(F.count(F.lit(1)).alias("n_changes"),
+             F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    )
+    folder = os.path.join(out, "daily")
+    writer = (
+        daily.writeStream.outputMode("update").foreachBatch(_write_updates(folder))
+        .option("checkpointLocation", os.path.join(out, "_checkpoints", "daily"))
+    )
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        writer.trigger(processingTime="10 seconds").start()
+    counts = newest_updates(spark, folder, "day", "status")
+    return spark.createDataFrame([], daily.schema) if counts is None else counts
+
+
 def stream_order_audit_log(spark: SparkSession, base: str, out: str | None = None,
                            order_feed: str | None = None) -> DataFrame:
     """Audit messages of order updates as they arrive, each micro-batch
