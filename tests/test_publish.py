@@ -9,7 +9,7 @@ import pytest
 from cartwright.operators import integrity
 from cartwright.plans import backfill, publish
 from cartwright.session import new_work_dir
-from cartwright.sources.tables import read_table
+from cartwright.sources.tables import check_part_files, read_table
 
 
 def test_reports_are_published_once(spark, odd):
@@ -38,3 +38,14 @@ def test_failed_audit_publishes_no_payments(spark, sf0001, monkeypatch):
     with pytest.raises(backfill.AuditFailed):
         backfill.derive_payment_details(spark, sf0001, out=again)
     assert os.listdir(again) == ["rejects"]
+
+
+def test_part_file_of_another_type_fails_the_load(spark, sf0001):
+    base = new_work_dir(spark, "test-parts")
+    products = read_table(spark, sf0001, "products")
+    products.write.parquet(f"{base}/products.parquet")
+    check_part_files(spark, base, "products")
+    products.withColumn("price", products.price.cast("string")).write.mode("append").parquet(
+        f"{base}/products.parquet")
+    with pytest.raises(Exception, match="(?i)price|merg"):
+        check_part_files(spark, base, "products")
