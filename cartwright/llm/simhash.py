@@ -26,6 +26,8 @@ from cartwright.llm.components import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
+#: Stands for a null document id, which counts as the largest.
+NO_ID = (1 << 63) - 1
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -46,17 +48,18 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, bits)``: one row per document; a null text counts as empty."""
+    """``(id, text_hash, bits)``: one row per document; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(t or b"", shingle_words)
-                    for t in batch.column(1).cast(pa.binary()).to_pylist()]
+                    for t in batch.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(bits, pa.int64())], names=["id", "bits"])
+                [*batch.columns[:2], pa.array(bits, pa.int64())], names=["id", "text_hash", "bits"])
 
+    text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "id long, bits long")
+                       F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(run, "id long, text_hash long, bits long")
 
 
 def _segments(count: int) -> list[tuple[int, int]]:
@@ -64,21 +67,22 @@ def _segments(count: int) -> list[tuple[int, int]]:
     return list(zip(edges, edges[1:]))
 
 
-def _chain(parts: int, max_bits: int) -> str:
-    """SQL: some start keeps every run of segments within its share."""
-    starts = []
+def _chain(differ: list[str], max_bits: int) -> str:
+    """SQL: some start keeps every run of segments within its share, where
+    ``differ`` counts the differing bits of each segment."""
+    parts, starts = len(differ), []
     for start in range(parts):
         runs = []
         for length in range(1, parts):
-            held = " + ".join(f"d{(start + k) % parts}" for k in range(length))
+            held = " + ".join(differ[(start + k) % parts] for k in range(length))
             runs.append(f"{parts} * ({held}) <= {length * max_bits}")
         starts.append("(" + " AND ".join(runs) + ")")
     return "(" + " OR ".join(starts) + ")"
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``(a, b)`` of ids from ``prints(bits, first_id)``, whose ``bits``
-    are distinct, at ``max_bits`` or fewer differing bits; each pair once."""
+    """Pairs ``(a, b)`` of the distinct fingerprints ``prints(bits)`` at
+    ``max_bits`` or fewer differing bits; each pair once."""
     segments = _segments(max_bits + 2)
     width = max(stop - start for start, stop in segments)
     part = [f"(shiftrightunsigned(bits, {start}) & {(1 << (stop - start)) - 1})"
@@ -86,23 +90,35 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     blocks = [f"named_struct('pair', {1 << i | 1 << j}, 'value', "
               f"shiftleft({part[i]}, {width}) | {part[j]})"
               for i, j in combinations(range(len(segments)), 2)]
-    keyed = prints.selectExpr("bits", "first_id", f"inline(array({', '.join(blocks)}))")
-    left = keyed.selectExpr("pair", "value", "bits AS x", "first_id AS a")
-    right = keyed.selectExpr("pair", "value", "bits AS y", "first_id AS b")
-    differ = {f"d{i}": f"bit_count(shiftrightunsigned(x ^ y, {start}) & {(1 << (stop - start)) - 1})"
-              for i, (start, stop) in enumerate(segments)}
-    equal = " | ".join(f"if({d} = 0, {1 << i}, 0)" for i, d in enumerate(differ.values()))
+    keyed = prints.selectExpr("bits", f"inline(array({', '.join(blocks)}))")
+    left = keyed.selectExpr("pair", "value", "bits AS a")
+    right = keyed.selectExpr("pair", "value", "bits AS b")
+    differ = [f"bit_count(shiftrightunsigned(a ^ b, {start}) & {(1 << (stop - start)) - 1})"
+              for start, stop in segments]
+    equal = " | ".join(f"if({d} = 0, {1 << i}, 0)" for i, d in enumerate(differ))
     first_two = (f"((({equal}) & -({equal})) | "
                  f"((({equal}) & (({equal}) - 1)) & -(({equal}) & (({equal}) - 1))))")
-    chain = _chain(len(segments), max_bits)
-    for name, sql in differ.items():
-        chain = chain.replace(name, sql)
     met = (left.join(right, ["pair", "value"])
-           .where("x < y").where(chain)
-           .where(f"bit_count(x ^ y) <= {max_bits}").where(f"pair = {first_two}"))
+           .where("a < b").where(_chain(differ, max_bits))
+           .where(f"bit_count(a ^ b) <= {max_bits}").where(f"pair = {first_two}"))
     return met.select("a", "b")
 
 
+def _leads(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(bits, lead, lead_hash)``: for each fingerprint of ``prints`` the id and
+    the text hash of the document that stands for its group, the one with the
+    smallest id. Null ids count as the largest."""
+    first = [F.min("lead").alias("lead"), F.min_by("lead_hash", "lead").alias("lead_hash")]
+    distinct = cut_lineage(
+        prints.select("bits", F.coalesce("id", F.lit(NO_ID)).alias("lead"),
+                      F.col("text_hash").alias("lead_hash")).groupBy("bits").agg(*first))
+    groups = connected_components(linked_fingerprints(distinct.select("bits"), max_bits))
+    rooted = distinct.join(groups.select(F.col("id").alias("bits"), "component_id"), "bits", "left")
+    rooted = cut_lineage(rooted.withColumn("root", F.coalesce("component_id", "bits")))
+    return rooted.select("bits", "root").join(
+        rooted.groupBy("root").agg(*first), "root").drop("root")
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every document.
@@ -110,23 +126,25 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``component_id`` is the smallest id reachable over links. Documents with
     equal fingerprints enter the search as one row, so copies never pair up.
     Null and blank texts have fingerprint zero and are linked like any other.
-    An empty table gives an empty result; extra columns are ignored; a null id
-    keeps its row and joins its group without naming it.
+    An empty table gives an empty result; extra columns are ignored; repeated
+    rows give repeated rows. A null id joins its group without naming it, so a
+    group of null ids alone has a null ``component_id``.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = cut_lineage(prints.groupBy("bits").agg(F.min("id").alias("first_id")))
-    groups = connected_components(linked_fingerprints(distinct, max_bits))
-    labelled = cut_lineage(
-        distinct.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-        .select("bits", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(labelled, "bits").select(
-        "id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(cut_lineage(_leads(prints, max_bits)), "bits").select(
+        "id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
+        F.nullif("lead", F.lit(NO_ID)).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose id is the smallest of their group, with all their
-    columns. A repeated id keeps its repeated rows."""
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = groups.where("id = component_id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    """One document of each group, the one with the smallest id, with all its
+    columns. Of repeated rows one stays; null ids count as the largest."""
+    prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
+    key = ["_lead", "_lead_hash"]
+    kept = cut_lineage(_leads(prints, max_bits).select(
+        F.col("lead").alias("_lead"), F.col("lead_hash").alias("_lead_hash")).distinct())
+    rows = docs.withColumns({"_lead": F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)),
+                             "_lead_hash": F.xxhash64(F.col(text_col).cast("string"))})
+    # Rows already lie together by this key after the join, so this moves none.
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns)

@@ -11,7 +11,7 @@ import xxhash
 from cartwright.llm.components import connected_components
 from cartwright.llm.embeddings import embedding_groups
 from cartwright.llm.passages import remove_repeats
-from cartwright.llm.simhash import drop_near_copies, simhash_groups
+from cartwright.llm.simhash import drop_near_copies, linked_fingerprints, simhash_groups
 
 
 def _removed(docs: dict[int, bytes], length: int) -> dict[int, bytearray]:
@@ -106,6 +106,32 @@ def test_simhash_groups_match_brute_force(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_among_odd_rows(spark):
+    draw = random.Random(8)
+    one, two, three = (" ".join(draw.choices("abcdefghij", k=60)) for _ in range(3))
+    rows = [(4, one), (4, one), (7, one), (4, two), (9, two), (None, two),
+            (None, three), (None, three), (11, None), (12, "")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, lead string")
+    kept = drop_near_copies(docs).collect()
+    assert sorted((r["doc_id"] or 99, r["text"] or "") for r in kept) == sorted(
+        [(4, one), (4, two), (99, three), (11, "")])
+    assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("max_bits", [0, 3, 10])
+def test_linked_fingerprints_match_brute_force(spark, max_bits):
+    draw = random.Random(max_bits)
+    prints = {draw.getrandbits(64) for _ in range(20)}
+    for value in list(prints):
+        for flips in range(1, 14):
+            prints.add(value ^ sum(1 << b for b in draw.sample(range(64), flips)))
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    found = linked_fingerprints(spark.createDataFrame([(p,) for p in signed], "bits long"), max_bits)
+    got = sorted((r["a"], r["b"]) for r in found.collect())
+    assert got == sorted((a, b) for a in signed for b in signed if a < b and (
+        (a ^ b) & (1 << 64) - 1).bit_count() <= max_bits)
+
+
 def test_components_of_a_long_path_and_odd_links(spark):
     rows = [(i, i + 1) for i in range(1, 60)] + [(100, 99), (99, 100), (7, 7), (None, 3), (200, 200)]
     found = connected_components(spark.createDataFrame(rows, "a long, b long")).collect()
