@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 RADIUS = 23
 #: Items held in memory at once; a larger benchmark takes several passes.
 BLOCK_ITEMS = 20_000
+#: Words of a text whose bits are held at once.
+PIECE_WORDS = 1 << 14
 
 _BLANKED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32
                  for b in range(256))
@@ -124,26 +126,39 @@ class Items:
                         windows[length].add(min(max(int(place) - at, 0), len(words) - length))
         if not windows:
             return []
-        sums = np.zeros((len(words) + 1, 64), np.int32)
-        np.cumsum(_bits(words), axis=0, out=sums[1:])
+        begins = {length: np.array(sorted(starts)) for length, starts in windows.items()}
         best: dict[int, tuple[float, int, int]] = {}
-        for length, starts in windows.items():
-            begin = np.array(sorted(starts))
-            prints = _prints(sums[begin + length] - sums[begin], length)
-            for start, own in zip(begin.tolist(), prints):
-                near = {n for place, v in enumerate(own.tolist())
-                        for n in self.near[length].get((place, v), ())}
-                held = None
-                for number in near:
-                    if int(np.bitwise_count(self.prints[number] ^ own).sum()) > RADIUS:
-                        continue
-                    held = held or shingles_of(words[start:start + length])
-                    alike = similarity(held, self.shingles[number])
-                    if alike >= SIMILARITY and (alike, -start) > best.get(number, (0, 0))[:2]:
-                        best[number] = (alike, -start, length)
+        for at in range(0, len(words), PIECE_WORDS):
+            here = {length: begin[slice(*np.searchsorted(begin, (at, at + PIECE_WORDS)))]
+                    for length, begin in begins.items()}
+            here = {length: begin for length, begin in here.items() if len(begin)}
+            if not here:
+                continue
+            piece = _bits(words[at:at + PIECE_WORDS + max(here)])
+            sums = np.zeros((len(piece) + 1, 64), np.int32)
+            np.cumsum(piece, axis=0, out=sums[1:])
+            for length, begin in here.items():
+                prints = _prints(sums[begin - at + length] - sums[begin - at], length)
+                for start, own in zip(begin.tolist(), prints):
+                    self._compare(words[start:start + length], start, own, best)
         return sorted((self.ids[n], -start, length, alike)
                       for n, (alike, start, length) in best.items())
 
+    def _compare(self, window: list[bytes], start: int, own: np.ndarray,
+                 best: dict[int, tuple[float, int, int]]) -> None:
+        """Keeps in ``best`` the items that ``window`` matches better than the
+        windows before it, as ``(similarity, -first word, words)``."""
+        near = {n for place, v in enumerate(own.tolist())
+                for n in self.near[len(window)].get((place, v), ())}
+        held = None
+        for number in near:
+            if int(np.bitwise_count(self.prints[number] ^ own).sum()) > RADIUS:
+                continue
+            held = held or shingles_of(window)
+            alike = similarity(held, self.shingles[number])
+            if alike >= SIMILARITY and (alike, -start) > best.get(number, (0, 0))[:2]:
+                best[number] = (alike, -start, len(window))
+
 
 def matches_in(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> Callable[[str], Column]:
     """A function that lists the items of ``benchmark`` found in a text column.

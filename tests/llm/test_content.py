@@ -7,7 +7,13 @@ import random
 import zlib
 from datetime import datetime
 
-from cartwright.llm.decontamination import benchmark_matches, drop_contaminated, matches_in
+from cartwright.llm.decontamination import (
+    PIECE_WORDS,
+    Items,
+    benchmark_matches,
+    drop_contaminated,
+    matches_in,
+)
 from cartwright.llm.language import languages_table
 from cartwright.llm.licenses import MARKS, SENTENCES, license_table, normal
 from cartwright.llm.quality import drop_low_quality, quality_scores
@@ -140,3 +146,12 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert {(r["doc_id"], m["item_id"]) for r in in_blocks.collect() for m in r["m"]} == want
     assert benchmark_matches(texts.limit(0), bench).count() == 0
     assert benchmark_matches(texts, bench.limit(0)).count() == 0
+
+
+def test_items_are_found_anywhere_in_long_texts():
+    words = [f"w{i}" for i in range(40)]
+    items = Items([(1, " ".join(words)), (2, " ".join(words[5:15]))])
+    filler = ["other"] * (2 * PIECE_WORDS)
+    for at in (0, PIECE_WORDS - 20, PIECE_WORDS, 2 * PIECE_WORDS):
+        found = items.matches(" ".join(filler[:at] + words + filler[at:]))
+        assert found == [(1, at, 40, 1.0), (2, at + 5, 10, 1.0)]
