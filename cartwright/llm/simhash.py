@@ -28,6 +28,8 @@ MAX_BITS = 4
 SEED = 42
 #: Stands for a null document id, which counts as the largest.
 NO_ID = (1 << 63) - 1
+#: Tasks over which the fingerprints of one group are spread.
+SPREAD = 16
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -104,19 +106,23 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return met.select("a", "b")
 
 
-def _leads(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``(bits, lead, lead_hash)``: for each fingerprint of ``prints`` the id and
-    the text hash of the document that stands for its group, the one with the
-    smallest id. Null ids count as the largest."""
-    first = [F.min("lead").alias("lead"), F.min_by("lead_hash", "lead").alias("lead_hash")]
+def _first(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, lead, lead_hash)`` of the document with the smallest id for each ``key``."""
+    return rows.groupBy(key).agg(F.min("lead").alias("lead"),
+                                 F.min_by("lead_hash", "lead").alias("lead_hash"))
+
+
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(bits, lead, lead_hash, root)``: each fingerprint of ``prints`` once, with
+    the id and the text hash of its first document and the fingerprint that names
+    its group. Null ids count as the largest."""
     distinct = cut_lineage(
-        prints.select("bits", F.coalesce("id", F.lit(NO_ID)).alias("lead"),
-                      F.col("text_hash").alias("lead_hash")).groupBy("bits").agg(*first))
+        _first(prints.select("bits", F.coalesce("id", F.lit(NO_ID)).alias("lead"),
+                             F.col("text_hash").alias("lead_hash")), "bits"))
     groups = connected_components(linked_fingerprints(distinct.select("bits"), max_bits))
-    rooted = distinct.join(groups.select(F.col("id").alias("bits"), "component_id"), "bits", "left")
-    rooted = cut_lineage(rooted.withColumn("root", F.coalesce("component_id", "bits")))
-    return rooted.select("bits", "root").join(
-        rooted.groupBy("root").agg(*first), "root").drop("root")
+    roots = groups.select(F.col("id").alias("bits"), F.col("component_id").alias("root"))
+    return cut_lineage(distinct.join(roots, "bits", "left").withColumn(
+        "root", F.coalesce("root", "bits")))
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -131,7 +137,14 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     group of null ids alone has a null ``component_id``.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    return prints.join(cut_lineage(_leads(prints, max_bits)), "bits").select(
+    rooted = _rooted(prints, max_bits).withColumn("part", F.pmod("bits", F.lit(SPREAD)))
+    # A group of many fingerprints meets its smallest id in several tasks.
+    least = (rooted.groupBy("root").agg(F.min("lead").alias("least"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").selectExpr("root", "least", f"explode(sequence(0L, {SPREAD - 1}L)) AS part"))
+    labelled = cut_lineage(
+        rooted.join(least, ["root", "part"], "left")
+        .select("bits", F.coalesce("least", "lead").alias("lead")))
+    return prints.join(labelled, "bits").select(
         "id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         F.nullif("lead", F.lit(NO_ID)).alias("component_id"))
 
@@ -142,8 +155,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     columns. Of repeated rows one stays; null ids count as the largest."""
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     key = ["_lead", "_lead_hash"]
-    kept = cut_lineage(_leads(prints, max_bits).select(
-        F.col("lead").alias("_lead"), F.col("lead_hash").alias("_lead_hash")).distinct())
+    kept = cut_lineage(_first(_rooted(prints, max_bits), "root").select(
+        F.col("lead").alias("_lead"), F.col("lead_hash").alias("_lead_hash")))
     rows = docs.withColumns({"_lead": F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)),
                              "_lead_hash": F.xxhash64(F.col(text_col).cast("string"))})
     # Rows already lie together by this key after the join, so this moves none.
