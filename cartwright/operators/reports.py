@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,17 +79,19 @@ def user_order_summary(db: DB) -> DataFrame:
     return per_user.join(db["shop_users"].select("user_id"), "user_id", "left_semi")
 
 
-def approx_user_order_summary(db: DB, rsd: float = 0.01) -> DataFrame:
-    """As :func:`user_order_summary`, but the order count is a HyperLogLog
-    estimate (relative standard deviation ``rsd``), so one aggregation pass
-    replaces the exact distinct count's extra shuffle."""
+def approx_user_order_summary(db: DB, log_size: int = 12) -> DataFrame:
+    """As :func:`user_order_summary`, but the order count is estimated from a
+    HyperLogLog sketch of ``2 ** log_size`` registers (about 1.6 % standard
+    error at 12), so one aggregation pass replaces the exact distinct count's
+    extra shuffle. Sketches of accounts with few orders stay small."""
     matched = (
         db["shop_orders"].where(F.col("user_id").isNotNull())
         .select("order_id", "user_id")
         .join(_payments_per_order(db), "order_id")
     )
     per_user = matched.groupBy("user_id").agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("num_orders_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_size)).cast("double")
+        .alias("num_orders_approx"),
         F.sum("_paid").alias("total_amount"),
     )
     return per_user.join(db["shop_users"].select("user_id"), "user_id", "left_semi")
@@ -477,15 +479,20 @@ def approx_top_products(db: DB, k: int = 10, error: float = 0.001) -> DataFrame:
     merged = summary.groupBy("product_id").agg(
         F.sum("units").alias("units"), F.sum("decrement").alias("decrement")
     )
-    slack = merged.where(F.col("product_id").isNull()).agg(
-        F.coalesce(F.sum("decrement"), F.lit(0))
-    ).scalar()
+    # The row without a product, which holds the total decrement, comes first.
+    known = db["products"].select("product_id").unionByName(
+        db["products"].sparkSession.range(1).select(F.lit(None).cast("long").alias("product_id")))
+    top = (
+        merged.join(known.withColumnRenamed("product_id", "_known"),
+                    F.col("product_id").eqNullSafe(F.col("_known")), "left_semi")
+        .orderBy(F.col("product_id").isNull().desc(), F.desc("units"), F.asc("product_id"))
+        .limit(k + 1)
+    )
+    slack = F.max("decrement").over(Window.partitionBy(F.lit(0)))  # over k + 1 rows
     return (
-        merged.where(F.col("product_id").isNotNull())
-        .join(db["products"].select("product_id"), "product_id", "left_semi")
-        .select("product_id", (F.col("units") + slack).cast("long").alias("est_quantity"))
+        top.select("product_id", (F.col("units") + slack).cast("long").alias("est_quantity"))
+        .where(F.col("product_id").isNotNull())
         .orderBy(F.desc("est_quantity"), F.asc("product_id"))
-        .limit(k)
     )
 
 
