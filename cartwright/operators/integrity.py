@@ -90,13 +90,15 @@ def check_domains(db: DB) -> DataFrame:
 
 
 def _primary_key(db: DB, table: str) -> DataFrame:
-    counted = (
-        db[table].select(row_key(table).alias("row_key"))
-        .groupBy("row_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    return counted.where(F.col("row_key").isNull() | (F.col("n_rows") > 1)).select(
-        F.lit(table).alias("table_name"), F.lit("pk").alias("constraint_name"),
-        "row_key", "n_rows",
+    keys = PRIMARY_KEYS[table]
+    missing = F.greatest(*(F.col(c).isNull() for c in keys)) if len(keys) > 1 else F.col(keys[0]).isNull()
+    # Keys are counted as they are stored; only the broken ones become text.
+    broken = db[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(
+        missing | (F.col("_rows") > 1))
+    return (
+        broken.groupBy(row_key(table).alias("row_key")).agg(F.sum("_rows").alias("n_rows"))
+        .select(F.lit(table).alias("table_name"), F.lit("pk").alias("constraint_name"),
+                "row_key", "n_rows")
     )
 
 
@@ -183,9 +185,20 @@ def all_violations(db: DB) -> DataFrame:
                              check_foreign_keys(db)])
 
 
+def _per_constraint(violations: DataFrame) -> DataFrame:
+    return violations.groupBy("table_name", "constraint_name").agg(
+        F.sum("n_rows").alias("n_violations")
+    )
+
+
 def audit_constraints(db: DB) -> DataFrame:
     """One row per violated (table, constraint) with the number of violating
     stored rows; empty for clean data. Row checks of a table share one scan."""
-    return all_violations(db).groupBy("table_name", "constraint_name").agg(
-        F.sum("n_rows").alias("n_violations")
-    )
+    return _per_constraint(all_violations(db))
+
+
+def audit_table(db: DB, table: str) -> DataFrame:
+    """As :func:`audit_constraints`, for what a new state of ``table`` can
+    break: its own rows and the links of other tables to them."""
+    links = [_foreign_key(db, *link) for link in FOREIGN_KEYS if link[2] == table != link[0]]
+    return _per_constraint(_union([table_violations(db, table), *links]))

@@ -30,13 +30,13 @@ class AuditFailed(RuntimeError):
 def recompute_order_totals(spark: SparkSession, base: str, out: str | None = None
                            ) -> DataFrame:
     """Backfill order totals: write the new order snapshot, audit it against
-    the other tables and write the audit beside it; return the snapshot."""
+    the tables it is linked with and write the audit beside it; return the snapshot."""
     db = Tables(spark, base)
     out = out or new_work_dir(spark, "recompute_order_totals")
     _write(backfill.recompute_order_totals(db), os.path.join(out, "shop_orders"))
     snapshot = spark.read.parquet(os.path.join(out, "shop_orders"))
     audited = {**{name: db[name] for name in db}, "shop_orders": snapshot}
-    _write(integrity.audit_constraints(audited), os.path.join(out, "audit"))
+    _write(integrity.audit_table(audited, "shop_orders"), os.path.join(out, "audit"))
     return snapshot
 
 
