@@ -6,64 +6,63 @@ start its block ``j`` at time ``floor(j / w)`` and must have finished it by
 goes next. With weights that add up to one every deadline is met, so a source
 is never a full block ahead of or behind its weight.
 
-Weights are rounded to whole blocks of a fixed cycle, after which the schedule
-repeats. Only that cycle is scheduled on the driver; each document finds its
-time from its rank in its source.
+Times follow from the exact weights, so no rounding adds up over a long order.
+One task schedules all blocks, as each choice rests on those before it; it
+holds one block of each source at a time. Each document finds its time from
+its rank in its source.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
+from math import lcm
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.common import number_rows
 
 BLOCK_DOCS = 16
-CYCLE = 1000
 #: Bins that spread the numbering of one source over tasks.
 RANK_BINS = 512
+#: Scheduled blocks that leave the task at once.
+BATCH_BLOCKS = 1 << 16
 
 
-def quotas(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Blocks of each source in one cycle, at least one, by largest remainder."""
-    total = sum(weights.values())
-    if not weights:
-        return {}
-    if min(weights.values()) <= 0:
+def whole_weights(weights: Mapping[str, float]) -> dict[str, int]:
+    """The weights as whole numbers in exactly the same proportions."""
+    if weights and not min(weights.values()) > 0:
         raise ValueError("every source needs a weight above zero")
-    cycle = max(cycle, len(weights))
-    spare = cycle - len(weights)
-    exact = {s: w / total * cycle - 1 for s, w in weights.items()}
-    over = sum(max(x, 0.0) for x in exact.values()) or 1.0
-    share = {s: max(x, 0.0) / over * spare for s, x in exact.items()}
-    out = {s: 1 + int(x) for s, x in share.items()}
-    by_remainder = sorted(share, key=lambda s: (int(share[s]) - share[s], s))
-    for s in by_remainder[: cycle - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def schedule(blocks: Mapping[str, int]) -> list[tuple[str, int]]:
-    """``(source, block of the cycle)`` for each time of a cycle in which
-    source ``s`` has ``blocks[s]`` blocks."""
-    cycle, order = sum(blocks.values()), []
-    waiting = [(0, -(-cycle // n), s, 0) for s, n in blocks.items()]
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * unit) for s, w in exact.items()}
+
+
+def schedule(weights: Mapping[str, int],
+             blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int]]:
+    """``(source, block, time)`` in the order of time, where source ``s`` has
+    ``blocks[s]`` blocks. Times that no block needs are passed over."""
+    total = sum(weights.values())
+    waiting = [(0, -(-total // weights[s]), s, 0) for s, n in blocks.items() if n]
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
-    for now in range(cycle):
+    now = 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
         while waiting and waiting[0][0] <= now:
             _, deadline, source, block = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, source, block))
         _, source, block = heapq.heappop(ready)
-        order.append((source, block))
-        n, following = blocks[source], block + 1
-        if following < n:
-            heapq.heappush(waiting, (following * cycle // n, -(-(following + 1) * cycle // n),
-                                     source, following))
-    return order
+        yield source, block, now
+        now, following, weight = now + 1, block + 1, weights[source]
+        if following < blocks[source]:
+            heapq.heappush(waiting, (following * total // weight,
+                                     -(-(following + 1) * total // weight), source, following))
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source",
@@ -75,37 +74,37 @@ def tempered_weights(docs: DataFrame, source_col: str = "source",
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float], source_col: str = "source",
-        id_col: str = "doc_id", block_docs: int = BLOCK_DOCS, cycle: int = CYCLE) -> DataFrame:
+        id_col: str = "doc_id", block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``docs`` with ``mix_time`` (the time of its block, the same for all
     documents of a block) and ``mix_rank`` (its place in the block).
 
-    Every document is kept. When a source runs out its times stay empty, and
-    the others go on in their proportions. Documents enter their source's
+    Every document is kept. When a source runs out, the others go on in their
+    proportions and some times stay empty. Documents enter their source's
     blocks in the order of a hash of their id. A null source is the source
     named ``''``. A source missing from ``weights`` raises an error when the
     result is computed; an empty table gives an empty result.
     """
-    blocks = quotas(weights, cycle)
-    spark, length = docs.sparkSession, sum(blocks.values())
-    times = [(s, k, t, blocks[s]) for t, (s, k) in enumerate(schedule(blocks))]
-    plan = spark.createDataFrame(
-        times, "_source string, _cycle_block long, _time long, _quota long")
-    per_cycle = spark.createDataFrame(list(blocks.items()), "_source string, _per_cycle long")
+    whole = whole_weights(weights)
+
+    def plan(counts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = {s: n for part in counts for s, n in zip(part["_source"], part["_blocks"].tolist())}
+        for source in blocks:
+            if source not in whole:
+                raise ValueError(f"no weight for source {source}")
+        order = schedule(whole, blocks)
+        while rows := list(islice(order, BATCH_BLOCKS)):
+            yield pd.DataFrame(rows, columns=["_source", "_block", "mix_time"])
+
+    named = docs.withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
+    times = (named.groupBy("_source").agg(F.ceil(F.count(F.lit(1)) / block_docs).alias("_blocks"))
+             .repartition(1).mapInPandas(plan, "_source string, _block long, mix_time long"))
     ranked = number_rows(
-        docs.withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit(""))),
-        "_rank", ["_source"], F.pmod(F.xxhash64(id_col), F.lit(RANK_BINS)),
+        named, "_rank", ["_source"], F.pmod(F.xxhash64(id_col), F.lit(RANK_BINS)),
         [F.xxhash64(F.lit(1), F.col(id_col)), F.col(id_col)])
-    # Both tables hold one cycle at most, so they are small at any corpus size.
-    placed = (ranked.join(F.broadcast(per_cycle), "_source", "left")
-              .withColumn("_per_cycle", F.coalesce("_per_cycle", F.raise_error(
-                  F.concat(F.lit("no weight for source "), "_source")).cast("long")))
-              .withColumn("_block", F.floor(F.col("_rank") / block_docs))
-              .withColumn("_cycle_block", F.pmod("_block", "_per_cycle"))
-              .join(F.broadcast(plan.drop("_quota")), ["_source", "_cycle_block"]))
-    return placed.withColumns({
-        "mix_time": F.floor(F.col("_block") / F.col("_per_cycle")) * length + F.col("_time"),
-        "mix_rank": F.pmod("_rank", F.lit(block_docs)).cast("int"),
-    }).select(*docs.columns, "mix_time", "mix_rank")
+    return (ranked.withColumn("_block", F.floor(F.col("_rank") / block_docs))
+            .join(times, ["_source", "_block"])
+            .withColumn("mix_rank", F.pmod("_rank", F.lit(block_docs)).cast("int"))
+            .select(*docs.columns, "mix_time", "mix_rank"))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float], partitions: int,

@@ -8,28 +8,49 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.llm.mixing import in_mixed_order, mix, quotas, schedule
+from cartwright.llm.mixing import in_mixed_order, mix, schedule, whole_weights
 from cartwright.llm.sharding import assign_shards, cut_points, shard_table, smallest_capacity
 
 
 def test_schedule_stays_within_one_block_of_every_weight():
-    blocks = quotas({"a": 0.5, "b": 0.3, "c": 0.1999, "d": 0.0001}, 101)
-    assert sum(blocks.values()) == 101 and min(blocks.values()) == 1
-    done = Counter()
-    for now, (source, block) in enumerate(schedule(blocks), 1):
-        assert block == done[source]
+    weights = {"a": 5000, "b": 3000, "c": 1999, "d": 1}
+    total, done = sum(weights.values()), Counter()
+    blocks = {s: 3 * w for s, w in weights.items()}
+    for now, (source, block, time) in enumerate(schedule(whole_weights(weights), blocks), 1):
+        assert (block, time) == (done[source], now - 1)
         done[source] += 1
-        assert all(abs(done[s] - now * n / 101) < 1 for s, n in blocks.items())
+        assert all(abs(done[s] - now * w / total) < 1 for s, w in weights.items())
     assert done == blocks
     with pytest.raises(ValueError):
-        quotas({"a": 0.0})
+        whole_weights({"a": 0.0})
+
+
+def test_schedule_passes_over_times_of_ended_sources():
+    order = list(schedule({"rare": 1, "ended": 10**9}, {"rare": 3, "ended": 2}))
+    assert Counter(s for s, *_ in order) == {"rare": 3, "ended": 2}
+    assert all(block * (10**9 + 1) <= time < (block + 1) * (10**9 + 1)
+               for source, block, time in order if source == "rare")
+
+
+def test_long_mixtures_keep_to_unlike_weights(spark):
+    weights = {"hot": 700.0, "rare": 0.4} | {f"s{i}": 3.3 + 1.37 * i for i in range(18)}
+    total = sum(weights.values())
+    rows = [(s, i) for s, w in weights.items() for i in range(int(w / total * 8000) + 1)]
+    docs = spark.createDataFrame(
+        [(n, s) for n, (s, _) in enumerate(rows)], "doc_id long, source string")
+    order = sorted((r["mix_time"], r["source"]) for r in mix(docs, weights, block_docs=1).collect())
+    assert len(order) == len(rows)
+    done = Counter()
+    for now, source in order[:8000]:
+        done[source] += 1
+        assert all(abs(done[s] - (now + 1) * w / total) < 1 for s, w in weights.items())
 
 
 def test_mix_keeps_all_documents_in_weighted_order(spark):
     rows = [(i, "big" if i % 3 else "small" if i % 2 else None, 5) for i in range(600)]
     docs = spark.createDataFrame(rows + rows[:2], "doc_id long, source string, mix_rank int")
     weights = {"big": 2.0, "small": 1.0, "": 1.0}
-    mixed = mix(docs.drop("mix_rank"), weights, block_docs=5, cycle=8).collect()
+    mixed = mix(docs.drop("mix_rank"), weights, block_docs=5).collect()
     assert len(mixed) == 602
     blocks = sorted({(r["mix_time"], r["source"] or "") for r in mixed})
     assert len({t for t, _ in blocks}) == len(blocks)
