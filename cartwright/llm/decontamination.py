@@ -1,10 +1,11 @@
 """Benchmark items found inside documents, also when slightly reworded.
 
-A document is read in windows as long as an item. Each window has a SimHash of
-its words. Fingerprints are cut into eight bytes, indexed with every value up
-to two bits away: any item within :data:`RADIUS` bits of a window is found,
-since 24 differing bits are needed to spoil all eight bytes. Found items are
-checked by the exact similarity of their counted word shingles.
+A document is read in windows as long as an item; a shorter document is one
+window. Each window has a SimHash of its words. Fingerprints are cut into eight
+bytes, indexed with every value up to two bits away: any item within
+:data:`RADIUS` bits of a window is found, since 24 differing bits are needed to
+spoil all eight bytes. Found items are checked by the exact similarity of their
+counted word shingles.
 
 Windows that share no shingle with any item cannot reach the similarity, so
 fingerprints are only taken where a shingle of an item occurs.
@@ -122,8 +123,7 @@ class Items:
             high = np.searchsorted(table["code"], codes[places], "right")
             for place, a, b in zip(places[high > low], low[high > low], high[high > low]):
                 for _, length, at in table[a:b].tolist():
-                    if length <= len(words):
-                        windows[length].add(min(max(int(place) - at, 0), len(words) - length))
+                    windows[length].add(min(max(int(place) - at, 0), max(len(words) - length, 0)))
         if not windows:
             return []
         begins = {length: np.array(sorted(starts)) for length, starts in windows.items()}
@@ -138,18 +138,19 @@ class Items:
             sums = np.zeros((len(piece) + 1, 64), np.int32)
             np.cumsum(piece, axis=0, out=sums[1:])
             for length, begin in here.items():
-                prints = _prints(sums[begin - at + length] - sums[begin - at], length)
+                width = min(length, len(words))
+                prints = _prints(sums[begin - at + width] - sums[begin - at], width)
                 for start, own in zip(begin.tolist(), prints):
-                    self._compare(words[start:start + length], start, own, best)
-        return sorted((self.ids[n], -start, length, alike)
-                      for n, (alike, start, length) in best.items())
+                    self._compare(words[start:start + width], length, start, own, best)
+        return sorted((self.ids[n], -start, width, alike)
+                      for n, (alike, start, width) in best.items())
 
-    def _compare(self, window: list[bytes], start: int, own: np.ndarray,
+    def _compare(self, window: list[bytes], length: int, start: int, own: np.ndarray,
                  best: dict[int, tuple[float, int, int]]) -> None:
-        """Keeps in ``best`` the items that ``window`` matches better than the
-        windows before it, as ``(similarity, -first word, words)``."""
+        """Keeps in ``best`` the items of ``length`` words that ``window`` matches
+        better than the windows before it, as ``(similarity, -first word, words)``."""
         near = {n for place, v in enumerate(own.tolist())
-                for n in self.near[len(window)].get((place, v), ())}
+                for n in self.near[length].get((place, v), ())}
         held = None
         for number in near:
             if int(np.bitwise_count(self.prints[number] ^ own).sum()) > RADIUS:

@@ -155,3 +155,11 @@ def test_items_are_found_anywhere_in_long_texts():
     for at in (0, PIECE_WORDS - 20, PIECE_WORDS, 2 * PIECE_WORDS):
         found = items.matches(" ".join(filler[:at] + words + filler[at:]))
         assert found == [(1, at, 40, 1.0), (2, at + 5, 10, 1.0)]
+
+
+def test_items_with_missing_words_are_found_in_shorter_texts():
+    words = [f"w{i}" for i in range(30)]
+    items = Items([(1, " ".join(words)), (2, "of four words only")])
+    assert items.matches(" ".join(words[:26])) == [(1, 0, 26, 22 / 26)]
+    assert items.matches(" ".join(words[4:])) == [(1, 0, 26, 22 / 26)]
+    assert items.matches(" ".join(words[:24])) == items.matches("of four words") == []
