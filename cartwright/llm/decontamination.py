@@ -7,8 +7,8 @@ bytes, indexed with every value up to two bits away: any item within
 spoil all eight bytes. Found items are checked by the exact similarity of their
 counted word shingles.
 
-Windows that share no shingle with any item cannot reach the similarity, so
-fingerprints are only taken where a shingle of an item occurs.
+Every window is looked at in which enough shingles of items of its length occur
+to reach the similarity, in whatever order; no other window can reach it.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ class Items:
         texts = [words_of(t) for _, t in items]
         self.shingles = [shingles_of(w) for w in texts]
         self.words = _Known({w: n for n, w in enumerate(sorted({w for t in texts for w in t}), 1)})
-        by_size: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        by_size: dict[int, set[tuple[int, int]]] = defaultdict(set)
         self.prints = np.zeros((len(items), 8), np.uint8)
         self.near: dict[int, dict[tuple[int, int], list[int]]] = {}
         for number, words in enumerate(texts):
@@ -90,11 +90,10 @@ class Items:
                 for v in _NEAR[value]:
                     table[place, int(v)].append(number)
             codes = self._codes(np.array([self.words[w] for w in words]), size)
-            by_size[size] += [(int(c), length, at) for at, c in enumerate(codes)]
-        self.starts = {}
-        for size, rows in by_size.items():
-            found = np.array(sorted(set(rows)), dtype=[("code", "u8"), ("length", "i8"), ("at", "i8")])
-            self.starts[size] = found
+            by_size[size].update((c, length) for c in codes.tolist())
+        #: For each shingle size the codes of all items, with the items' lengths.
+        self.codes = {size: np.array(sorted(rows), dtype=[("code", "u8"), ("length", "i8")])
+                      for size, rows in by_size.items()}
 
     @staticmethod
     def _codes(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -110,23 +109,36 @@ class Items:
             out ^= out >> np.uint64(29)
         return np.where(known, out, 0)
 
+    def _windows(self, numbers: np.ndarray) -> dict[int, np.ndarray]:
+        """First words of the windows that may hold an item, by item length."""
+        out = {}
+        for size, table in self.codes.items():
+            codes = self._codes(numbers, size)
+            places = np.flatnonzero(codes)
+            low = np.searchsorted(table["code"], codes[places], "left")
+            found = np.searchsorted(table["code"], codes[places], "right") - low
+            # One row for each place and length of an item with the shingle there.
+            rows = np.arange(found.sum()) + np.repeat(low - np.cumsum(found) + found, found)
+            lengths, places = table["length"][rows], np.repeat(places, found)
+            for length, count in zip(*np.unique(lengths, return_counts=True)):
+                least = SIMILARITY * (1 - 1e-9) * (length - size + 1)
+                if count < least:
+                    continue
+                here = np.zeros(len(codes) + 1, np.int64)
+                here[places[lengths == length] + 1] = 1
+                sums = np.cumsum(here)
+                run = min(length, len(numbers)) - size + 1
+                begin = np.flatnonzero(sums[run:] - sums[:-run] >= least)
+                if len(begin):
+                    out[int(length)] = begin
+        return out
+
     def matches(self, text: str) -> list[tuple[int, int, int, float]]:
         """``(item, first word, words, similarity)`` of the best window for each
         item found in ``text``."""
         words = words_of(text)
         numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        windows: dict[int, set[int]] = defaultdict(set)
-        for size, table in self.starts.items():
-            codes = self._codes(numbers, size)
-            places = np.flatnonzero(codes)
-            low = np.searchsorted(table["code"], codes[places], "left")
-            high = np.searchsorted(table["code"], codes[places], "right")
-            for place, a, b in zip(places[high > low], low[high > low], high[high > low]):
-                for _, length, at in table[a:b].tolist():
-                    windows[length].add(min(max(int(place) - at, 0), max(len(words) - length, 0)))
-        if not windows:
-            return []
-        begins = {length: np.array(sorted(starts)) for length, starts in windows.items()}
+        begins = self._windows(numbers)
         best: dict[int, tuple[float, int, int]] = {}
         for at in range(0, len(words), PIECE_WORDS):
             here = {length: begin[slice(*np.searchsorted(begin, (at, at + PIECE_WORDS)))]

@@ -163,3 +163,10 @@ def test_items_with_missing_words_are_found_in_shorter_texts():
     assert items.matches(" ".join(words[:26])) == [(1, 0, 26, 22 / 26)]
     assert items.matches(" ".join(words[4:])) == [(1, 0, 26, 22 / 26)]
     assert items.matches(" ".join(words[:24])) == items.matches("of four words") == []
+
+
+def test_items_with_swapped_sentences_are_found_inside_texts():
+    words = [f"w{i}" for i in range(50)]
+    filler = ["other"] * 70
+    text = " ".join(filler + words[25:] + words[:25] + filler)
+    assert Items([(1, " ".join(words))]).matches(text) == [(1, 70, 50, 42 / 50)]
