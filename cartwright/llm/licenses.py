@@ -60,6 +60,9 @@ MARKS = ("licens", "copyright", "permi", "redistribut", "warrant", "free softwar
 
 _WORDS = "[^a-z0-9]+"
 _ENDS = r"(?<=[.;:!?])\s+"
+#: Where sentences end in each reading of a text: also at every line break, also
+#: at lines without words, and at end marks alone.
+READINGS = {"lines": _ENDS + r"|\n+", "paragraphs": _ENDS + r"|\n[^a-z0-9\n]*\n", "joined": _ENDS}
 
 
 def normal(sentence: str) -> str:
@@ -76,32 +79,34 @@ def _identifiers(lowered: Column, ends: str) -> Column:
         lambda name: name.isNotNull())
 
 
-def _holds(identifiers: Column, run: tuple[str, ...]) -> Column:
-    joined = F.concat(F.lit("|"), F.array_join(identifiers, "|"), F.lit("|"))
-    return F.contains(joined, F.lit("|" + "|".join(run) + "|"))
+def _licenses(readings: list[Column]) -> Column:
+    """Names of the licences with a rule in one of ``readings``. A rule that is
+    the start of a longer rule of another licence gives way to it."""
+    stated = F.concat(*(F.concat(F.lit("|"), F.array_join(r, "|"), F.lit("|")) for r in readings))
 
+    def holds(run: tuple[str, ...]) -> Column:
+        return F.contains(stated, F.lit("|" + "|".join(run) + "|"))
 
-def _licenses(identifiers: Column) -> Column:
-    """Names of the licences with a rule in ``identifiers``. A rule that is the
-    start of a longer rule of another licence gives way to it."""
     found = []
     for name, run in RULES:
         longer = [r for n, r in RULES if n != name and len(r) > len(run) and r[:len(run)] == run]
-        here = _holds(identifiers, run)
+        here = holds(run)
         for other in longer:
-            here = here & ~_holds(identifiers, other)
+            here = here & ~holds(other)
         found.append(F.when(here, F.lit(name)))
-    return F.array_compact(F.array(*found))
+    return F.array_distinct(F.array_compact(F.array(*found)))
 
 
 def license_table(docs: DataFrame) -> DataFrame:
     """``doc_id, licenses, sentences`` for every document: the names of the
     licences it states, sorted, and the identifiers of its licence sentences.
 
-    Sentences end at end marks and, in a first reading, at line breaks; a
-    second reading joins lines, for licence texts that are wrapped. Null and
-    empty texts and texts without licence sentences give empty arrays; repeated
-    rows give repeated rows; an empty table gives an empty result.
+    Sentences end at end marks and, in a first reading, at line breaks. A second
+    reading joins the lines of a paragraph, for wrapped licence texts below a
+    title; a third joins all lines, for texts with a blank line after each.
+    ``sentences`` comes from the reading that knows most. Null and empty texts
+    and texts without licence sentences give empty arrays; repeated rows give
+    repeated rows; an empty table gives an empty result.
     """
     lowered = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     marked = F.lit(False)
@@ -109,12 +114,11 @@ def license_table(docs: DataFrame) -> DataFrame:
         marked = marked | F.contains(lowered, F.lit(mark))
     none = F.array().cast("array<string>")
     read = docs.select("doc_id", F.when(marked, lowered).alias("_lowered")).select(
-        "doc_id",
-        F.coalesce(_identifiers(F.col("_lowered"), _ENDS + r"|\n+"), none).alias("lines"),
-        F.coalesce(_identifiers(F.col("_lowered"), _ENDS), none).alias("joined"))
+        "doc_id", *(F.coalesce(_identifiers(F.col("_lowered"), ends), none).alias(name)
+                    for name, ends in READINGS.items()))
+    most = F.greatest(*(F.size(name) for name in READINGS))
     return read.select(
         "doc_id",
-        F.array_sort(F.array_union(_licenses(F.col("lines")),
-                                   _licenses(F.col("joined")))).alias("licenses"),
-        F.when(F.size("joined") > F.size("lines"), F.col("joined"))
-        .otherwise(F.col("lines")).alias("sentences"))
+        F.array_sort(_licenses([F.col(name) for name in READINGS])).alias("licenses"),
+        F.coalesce(*(F.when(F.size(name) == most, F.col(name)) for name in READINGS))
+        .alias("sentences"))

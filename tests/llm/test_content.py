@@ -4,6 +4,7 @@ All texts are made up for the tests."""
 from __future__ import annotations
 
 import random
+import textwrap
 import zlib
 from datetime import datetime
 
@@ -94,6 +95,30 @@ def test_licences_by_sentence_rules(spark):
     assert license_table(docs.limit(0)).count() == 0
 
 
+def test_licences_of_whole_wrapped_files(spark):
+    def file(title, *parts, prefix="", gap="\n"):
+        lines = [title, "", "Copyright (c) 2020 Some Holder"]
+        for part in parts:
+            lines += ["", *textwrap.wrap(part, 76)]
+        return gap.join((prefix + line).rstrip() for line in lines) + "\n"
+
+    text = SENTENCES
+    mit = [text["mit-grant"] + ":", text["mit-include"] + ".", text["mit-as-is"] + ". IN NO EVENT."]
+    bsd = [text["bsd-grant"] + ":", "1. " + text["bsd-source"] + ".", "2. " + text["bsd-binary"] + "."]
+    cases = [
+        (file("MIT License", *mit), ["MIT"]), (file("MIT License", *mit, prefix=" * "), ["MIT"]),
+        (file("MIT License", *mit, gap="\r\n"), ["MIT"]),
+        (file("ISC License", text["isc-grant"] + "."), ["ISC"]),
+        (file("BSD 2-Clause License", *bsd), ["BSD-2-Clause"]),
+        (file("BSD 3-Clause License", *bsd, "3. " + text["bsd-endorse"] + "."), ["BSD-3-Clause"]),
+        ("\n".join(bsd) + "\n3. " + textwrap.fill(text["bsd-endorse"], 76) + ".", ["BSD-3-Clause"]),
+        ("\n\n".join(textwrap.wrap(" ".join(mit), 76)), ["MIT"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r["doc_id"]: r["licenses"] for r in license_table(docs).collect()} == {
+        i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda month: datetime(2024, month, 1)
     entries = spark.createDataFrame([
