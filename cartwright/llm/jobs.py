@@ -16,6 +16,8 @@ from cartwright.llm.passages import remove_repeats
 from cartwright.llm.quality import quality_scores
 from cartwright.llm.sharding import shard_table
 from cartwright.llm.simhash import simhash_groups
+from cartwright.llm.warc import archived_pages
+from cartwright.session import new_work_dir
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +70,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives of all pages hold, read back after writing them to
+    a new folder of the shared work folder."""
+    return archived_pages(read_table(spark, folder, "pages"), new_work_dir(spark, "archives"))
