@@ -193,7 +193,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload")
     ).withColumns({"same": F.sha2("payload", 256), "place": F.monotonically_increasing_id()}
-                  ).write.parquet(staged)
+                  ).write.option("compression", "zstd").parquet(staged)
     rows = spark.read.parquet(staged)
     shared = (rows.where(F.octet_length("payload") >= revisit_bytes).groupBy("same")
               .agg(F.max(F.struct("id", "place")).alias("kept"), F.count(F.lit(1)).alias("copies"))
