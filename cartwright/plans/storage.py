@@ -21,6 +21,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def finished_batches(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the ``batch_id=N`` folders in ``folder`` whose write finished."""
     fs, p = _fs_path(spark, folder)

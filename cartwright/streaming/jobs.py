@@ -21,32 +21,12 @@ from cartwright.operators.rules import validate_discounts
 from cartwright.plans import storage
 from cartwright.session import new_work_dir
 from cartwright.sources.tables import read_table, table_path
-from cartwright.streaming import microbatch
-from cartwright.streaming.sources import feed_stream
+from cartwright.streaming import keyed
+from cartwright.streaming.sources import feed_stream, run_to_sink
 
 LOG_OUTPUT = ("seq", "order_id", "status", "msg", "reported")
 
 
-def run_to_sink(df: DataFrame, out: str, name: str, partition_by: str | None = None,
-                available_now: bool = True) -> str:
-    """Append the stream ``df`` to the file sink ``out/name`` (checkpoint in
-    ``out/_checkpoints/name``) and, with ``available_now``, wait until all
-    arrived input is processed. Returns the sink folder."""
-    sink = os.path.join(out, name)
-    writer = (
-        df.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", name))
-        .option("path", sink)
-    )
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.trigger(processingTime="10 seconds").start()
-    return sink
-
-
 def stream_validate_discounts(spark: SparkSession, base: str, out: str | None = None,
                               feed: str | None = None) -> DataFrame:
     """Check submitted discount rows as they arrive (no state); return the
@@ -157,11 +137,11 @@ def stream_daily_payments(spark: SparkSession, base: str, out: str | None = None
 
 def stream_order_audit_log(spark: SparkSession, base: str, out: str | None = None,
                            order_feed: str | None = None) -> DataFrame:
-    """Audit messages of order updates as they arrive, each micro-batch
-    replayed set-based; late and rejected changes have their own outputs."""
+    """Audit messages of order updates as they arrive; late and rejected changes
+    lie beside them in ``out/orders``."""
     out = out or new_work_dir(spark, "stream_order_audit_log")
-    microbatch.replay_stream(spark, base, out, False, order_feed)
-    return microbatch.read_output(spark, out, "log").select(*LOG_OUTPUT)
+    keyed.run_orders(spark, base, out, order_feed)
+    return keyed.current_log(spark, out, False).select(*LOG_OUTPUT)
 
 
 def stream_payment_cascade(spark: SparkSession, base: str, out: str | None = None,
@@ -170,23 +150,24 @@ def stream_payment_cascade(spark: SparkSession, base: str, out: str | None = Non
     """Audit messages of order updates and of payment-caused status changes
     as both feeds arrive."""
     out = out or new_work_dir(spark, "stream_payment_cascade")
-    microbatch.replay_stream(spark, base, out, True, order_feed, payment_feed)
-    return microbatch.read_output(spark, out, "log").select(*LOG_OUTPUT)
+    keyed.run_payments(spark, base, out, payment_feed)
+    keyed.run_orders(spark, base, out, order_feed, with_payments=True)
+    return keyed.current_log(spark, out, True).select(*LOG_OUTPUT)
 
 
 def stream_order_snapshot(spark: SparkSession, base: str, out: str | None = None,
                           order_feed: str | None = None,
                           payment_feed: str | None = None) -> DataFrame:
-    """Keep the order table current from both feeds: every micro-batch
-    upserts the orders it changed into the order state table, merged by
-    order id with the starting rows; return the current table."""
+    """Keep every order current from both feeds, in the stream's state; return
+    the current table, read from there."""
     out = out or new_work_dir(spark, "stream_order_snapshot")
-    microbatch.replay_stream(spark, base, out, True, order_feed, payment_feed)
-    return microbatch.order_snapshot(spark, base, out)
+    keyed.run_payments(spark, base, out, payment_feed)
+    keyed.run_orders(spark, base, out, order_feed, with_payments=True)
+    return keyed.current_orders(spark, out, True)
 
 
-def write_order_snapshot(spark: SparkSession, base: str, out: str, target: str) -> DataFrame:
-    """Fold the upserted order state of the stream in ``out`` into a new,
-    previously absent table ``target``."""
-    microbatch.order_snapshot(spark, base, out).write.mode("errorifexists").parquet(target)
+def write_order_snapshot(spark: SparkSession, out: str, target: str) -> DataFrame:
+    """Write the current orders of the streams in ``out`` to a new, previously
+    absent table ``target``."""
+    keyed.current_orders(spark, out, True).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

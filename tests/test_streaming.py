@@ -11,7 +11,7 @@ from cartwright.operators.reference_sql import reference_sql
 from cartwright.schema import SCHEMAS
 from cartwright.session import new_work_dir
 from cartwright.sources.tables import read_table
-from cartwright.streaming import jobs
+from cartwright.streaming import jobs, keyed
 from tests.conftest import duck, norm, rows_of
 
 
@@ -99,40 +99,42 @@ def test_out_of_order_change_is_diverted_as_late(spark, sf001, job):
     out = os.path.join(work, "out")
     run = getattr(jobs, job)
     run(spark, sf001, out, feed)
-    touched = {r[0] for r in spark.read.parquet(os.path.join(out, "order_state"))
-               .select("order_id").collect()}
+    touched = {r[0] for r in keyed.current_state(spark, out, "orders")
+               .where("last_seq IS NOT NULL").select("order_id").collect()}
     # the low seqs now arrive after higher seqs of the same orders
     for f in os.listdir(os.path.join(work, "low")):
         if f.endswith(".parquet"):
             os.link(os.path.join(work, "low", f), os.path.join(feed, "late-" + f))
     logs = run(spark, sf001, out, feed)
-    late = spark.read.parquet(os.path.join(out, "late"))
-    late = late.select("seq", "order_id").collect()
+    late = keyed.outcomes(spark, out).where("kind = 'late'").select("seq", "order_id").collect()
     assert late
     assert all(r.seq <= cut and r.order_id in touched for r in late)
     second_logs = logs.where(F.col("seq") <= cut).collect()
     assert all(r.order_id not in touched for r in second_logs)
 
 
-def test_many_micro_batches_with_compaction(spark, odd):
-    """Six micro-batches, state compacted every second one, equal the batch."""
-    from cartwright.streaming import microbatch
-
-    work = new_work_dir(spark, "test-compact")
-    order_paths = _split_feed(spark, odd, "order_changes", os.path.join(work, "oc"), 6)
-    pay_paths = _split_feed(spark, odd, "payment_changes", os.path.join(work, "pc"), 6)
-    order_feed, pay_feed = os.path.join(work, "feed_oc"), os.path.join(work, "feed_pc")
-    _publish(order_paths, 6, order_feed)
-    _publish(pay_paths, 6, pay_feed)
+def test_feeds_that_arrive_apart_give_the_batch_result(spark, odd):
+    """Every run sees other parts of the two feeds, and each part holds changes
+    whose neighbours in number come with the next or the last one."""
+    work = new_work_dir(spark, "test-apart")
+    feeds = {name: os.path.join(work, name) for name in ("order_changes", "payment_changes")}
+    part = F.floor((F.col("seq") + F.pmod(F.xxhash64("seq"), F.lit(500))) / 1000)
+    parts = {name: read_table(spark, odd, name).withColumn("_part", part).cache() for name in feeds}
+    last = max(df.agg(F.max("_part")).first()[0] for df in parts.values())
     out = os.path.join(work, "out")
-    microbatch.replay_stream(spark, odd, out, True, order_feed, pay_feed,
-                             compact_every=2, max_files_per_trigger=1)
-    assert os.path.isdir(os.path.join(out, "order_state_base"))
-    got = rows_of(microbatch.read_output(spark, out, "log").select(*jobs.LOG_OUTPUT))
+    for step in range(last + 3):
+        for lag, (name, feed) in zip((2, 0), feeds.items()):  # orders come two parts behind
+            parts[name].where(F.col("_part") == step - lag).drop("_part").coalesce(1).write.mode(
+                "append").parquet(feed)
+        if step % 2 or step == last + 2:
+            keyed.run_payments(spark, odd, out, feeds["payment_changes"])
+            keyed.run_orders(spark, odd, out, feeds["order_changes"], with_payments=True)
+    kinds = {r["kind"]: r["count"] for r in keyed.outcomes(spark, out).groupBy("kind").count().collect()}
+    assert kinds["applied"] > 2000 and "late" not in kinds
+    got = rows_of(keyed.current_log(spark, out, True).select(*jobs.LOG_OUTPUT))
     want = [r[1:] for r in duck(odd).execute(reference_sql("payment_cascade")).fetchall()]
     assert norm(got) == norm(want)
-    snapshot = rows_of(microbatch.order_snapshot(spark, odd, out))
-    assert norm(snapshot) == norm(
+    assert norm(rows_of(keyed.current_orders(spark, out, True))) == norm(
         duck(odd).execute(reference_sql("payment_cascade_orders")).fetchall())
 
 
@@ -180,14 +182,14 @@ def test_feeds_held_as_folders_are_read_by_any_path(spark, odd, form):
     assert want and norm(got) == norm(want)
 
 
-@pytest.mark.parametrize("stopped", ["order_state", "payment_state", "order_state_base"])
-def test_restart_after_a_write_was_cut_off(spark, odd, stopped):
-    """A folder without its success mark is what a stopped write leaves."""
+def test_files_of_a_write_that_was_cut_off_are_not_read(spark, odd):
+    """A stopped task leaves files that no finished micro-batch names."""
     out = new_work_dir(spark, "test-cut-off")
-    os.makedirs(os.path.join(out, stopped, "batch_id=0", "_temporary"))
-    got = rows_of(jobs.stream_payment_cascade(spark, odd, out))
-    want = [r[1:] for r in duck(odd).execute(reference_sql("payment_cascade")).fetchall()]
-    assert norm(got) == norm(want)
+    got = norm(rows_of(jobs.stream_payment_cascade(spark, odd, out)))
+    folder = os.path.join(out, "orders", "kind=applied")
+    left = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    os.link(os.path.join(folder, left), os.path.join(folder, "left-" + left))
+    assert norm(rows_of(jobs.stream_payment_cascade(spark, odd, out))) == got
 
 
 def test_copies_of_older_changes_are_not_late(spark, odd):
@@ -198,4 +200,4 @@ def test_copies_of_older_changes_are_not_late(spark, odd):
     first = norm(rows_of(jobs.stream_order_audit_log(spark, odd, out, feed)))
     changes.write.mode("append").parquet(feed)
     assert norm(rows_of(jobs.stream_order_audit_log(spark, odd, out, feed))) == first
-    assert spark.read.parquet(os.path.join(out, "late")).count() == 0
+    assert keyed.outcomes(spark, out).where("kind = 'late'").count() == 0
