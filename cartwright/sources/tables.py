@@ -8,8 +8,11 @@ wrong upstream export cannot slip into the reports.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +57,43 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def check_part_files(spark: SparkSession, base: str, name: str) -> None:
-    """Fail unless all part files of a table agree on their column types. Their
-    footers are read by a Spark job."""
-    check_schema(name, spark.read.option("mergeSchema", True).parquet(table_path(base, name)))
+def _missing_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Declared columns that the footer of each file ``path`` lacks; null where
+    only Spark can open the file."""
+    for batch in batches:
+        missing = []
+        for path, table in zip(*(column.to_pylist() for column in batch.columns)):
+            try:
+                system, name = fs.FileSystem.from_uri(path)
+            except (OSError, pa.ArrowInvalid):
+                missing.append(None)
+                continue
+            with system.open_input_file(name) as file:
+                stored = parquet.read_schema(file).names
+            missing.append([c for c in SCHEMAS[table].fieldNames() if c not in stored])
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(missing, pa.list_(pa.string()))], ["path", "table", "missing"])
+
+
+def check_part_files(spark: SparkSession, base: str, names: Iterable[str]) -> None:
+    """Raise :class:`SchemaMismatch` unless every part file of every table holds
+    all declared columns with their declared types.
+
+    Merged footers show a column of another type, but not one that some files
+    lack. So a second job lists all files, without their content, and reads the
+    footer of each in a task.
+    """
+    for name in names:
+        check_schema(name, spark.read.option("mergeSchema", True).parquet(table_path(base, name)))
+    files = reduce(DataFrame.unionByName, (
+        spark.read.format("binaryFile").load(table_path(base, name)).select(
+            "path", F.lit(name).alias("table")) for name in names))
+    footers = files.mapInArrow(
+        _missing_columns, "path string, table string, missing array<string>")
+    for row in footers.where("missing IS NULL OR size(missing) > 0").toLocalIterator():
+        if row["missing"]:
+            raise SchemaMismatch(f"{row['path']}: missing column {', '.join(row['missing'])}")
+        check_schema(row["table"], spark.read.parquet(row["path"]))
 
 
 def load_tables(
@@ -96,8 +132,7 @@ def table_row_counts(db: dict[str, DataFrame]) -> DataFrame:
 
 def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
     """Read the twelve shop tables and feeds with their declared schemas,
-    register them as views and report their row counts. A part file with
-    another type in a column fails the job."""
-    for name in SHOP_TABLES + FEEDS:
-        check_part_files(spark, base, name)
+    register them as views and report their row counts. A part file that lacks
+    a declared column, or has another type in one, fails the job."""
+    check_part_files(spark, base, SHOP_TABLES + FEEDS)
     return table_row_counts(load_tables(spark, base))

@@ -9,7 +9,7 @@ import pytest
 from cartwright.operators import integrity
 from cartwright.plans import backfill, publish
 from cartwright.session import new_work_dir
-from cartwright.sources.tables import check_part_files, read_table
+from cartwright.sources.tables import SchemaMismatch, check_part_files, read_table
 
 
 def test_reports_are_published_once(spark, odd):
@@ -44,8 +44,20 @@ def test_part_file_of_another_type_fails_the_load(spark, sf0001):
     base = new_work_dir(spark, "test-parts")
     products = read_table(spark, sf0001, "products")
     products.write.parquet(f"{base}/products.parquet")
-    check_part_files(spark, base, "products")
+    check_part_files(spark, base, ["products"])
     products.withColumn("price", products.price.cast("string")).write.mode("append").parquet(
         f"{base}/products.parquet")
     with pytest.raises(Exception, match="(?i)price|merg"):
-        check_part_files(spark, base, "products")
+        check_part_files(spark, base, ["products"])
+
+
+@pytest.mark.parametrize("name", ["a.parquet", "part-00000.parquet", "zz.parquet"])
+def test_part_file_without_a_declared_column_fails_the_load(spark, sf0001, name):
+    folder = f"{new_work_dir(spark, 'test-parts')}/products.parquet"
+    products = read_table(spark, sf0001, "products")
+    products.repartition(3).write.parquet(folder)
+    products.drop("price").coalesce(1).write.parquet(f"{folder}-short")
+    short = next(f for f in os.listdir(f"{folder}-short") if f.endswith(".parquet"))
+    os.link(f"{folder}-short/{short}", f"{folder}/{name}")
+    with pytest.raises(SchemaMismatch, match=f"{name}: missing column price"):
+        check_part_files(spark, os.path.dirname(folder), ["products"])
