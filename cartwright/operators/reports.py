@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -249,7 +249,8 @@ def _exact_mean_of_ratios(terms: pd.Series) -> pd.Series:
 def avg_paid_price(db: DB) -> DataFrame:
     """Per catalogue product (NULL for unknown or missing products), the mean
     over (line, payment) pairs of payment amount / line quantity, exact and
-    rounded to 2 places; NULL when no line of the group has a payment.
+    rounded to 2 places; NULL when no line of the group has a payment. A line
+    of quantity 0 has no ratio and counts like a line without a payment.
 
     Lines are folded per (product, quantity): a group's ratios with the same
     quantity share one denominator, so their sum is (sum of amounts) /
@@ -260,7 +261,8 @@ def avg_paid_price(db: DB) -> DataFrame:
     folded = (
         db["order_lines"].select("order_id", "product_id", "quantity")
         .join(_payments_per_order(db), "order_id", "left")
-        .select("product_id", "quantity", F.col("_paid").alias("amount"),
+        .select("product_id", "quantity",
+                F.when(F.col("quantity") != 0, F.col("_paid")).alias("amount"),
                 F.col("_n_payments").alias("n"))
         .groupBy("product_id", "quantity").agg(*amounts)
     )
@@ -420,78 +422,53 @@ def _category_revenue(orders: DataFrame, db: DB, status: str) -> DataFrame:
 
 # --- approximate top products -------------------------------------------------
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("units", T.LongType()),
-    T.StructField("decrement", T.LongType()),
-])
-
-
 def _frequent_items(counters: int):
     """Per-partition Misra-Gries summary of units per product.
 
     Keeps at most ``counters`` products; each reduction subtracts the
-    (counters+1)-th largest count from the kept ones and drops the rest. The
-    sum of subtractions (emitted as a row with NULL product) bounds every
-    product's undercount and is at most units/(counters+1).
+    (counters+1)-th largest count from the kept ones and drops the rest, which
+    undercounts a product by at most units/(counters+1) in all.
     """
-    limit = 4 * counters
-
-    def reduce(acc: pd.Series, decrement: int) -> tuple[pd.Series, int]:
+    def reduce(acc: pd.Series) -> pd.Series:
         if len(acc) <= counters:
-            return acc, decrement
+            return acc
         ordered = acc.sort_values(ascending=False, kind="stable")
-        cut = int(ordered.iloc[counters])
-        kept = ordered.iloc[:counters] - cut
-        return kept[kept > 0], decrement + cut
+        kept = ordered.iloc[:counters] - int(ordered.iloc[counters])
+        return kept[kept > 0]
 
     def run(batches):
         acc = pd.Series(dtype="int64")
-        decrement = 0
         for batch in batches:
             part = batch.groupby("product_id")["quantity"].sum()
             acc = acc.add(part, fill_value=0).astype("int64")
-            if len(acc) > limit:
-                acc, decrement = reduce(acc, decrement)
-        acc, decrement = reduce(acc, decrement)
-        yield pd.DataFrame({
-            "product_id": pd.array(list(acc.index) + [None], dtype="Int64"),
-            "units": pd.array(list(acc.values) + [0], dtype="Int64"),
-            "decrement": pd.array([0] * len(acc) + [decrement], dtype="Int64"),
-        })
+            if len(acc) > 4 * counters:
+                acc = reduce(acc)
+        acc = reduce(acc)
+        yield pd.DataFrame({"product_id": acc.index, "units": acc.values})
 
     return run
 
 
 def approx_top_products(db: DB, k: int = 10, error: float = 0.001) -> DataFrame:
-    """Best-selling products by units with bounded error.
+    """Best-selling products by units, with exact counts but a bounded error in
+    which products are chosen.
 
     Each input partition ships only a fixed-size frequent-items summary
     instead of one partial sum per product, so the shuffle does not grow with
-    the catalogue. ``est_quantity`` = summed summary count + total decrement,
-    which lies between the exact units q and q + ``error`` * units.
-    Counters are sized for ``error`` over all lines with a product id, twice
-    over, so lines of unknown products cannot exhaust the bound.
+    the catalogue. A second pass over the lines counts the ``k`` chosen products
+    alone. A product is missed only if it sold at most ``error`` / 2 of all units
+    more than the last one chosen.
     """
-    counters = int(2 / error)
     lines = _lines_with_product(db).select("product_id", "quantity")
-    summary = lines.mapInPandas(_frequent_items(counters), _SUMMARY_SCHEMA)
-    merged = summary.groupBy("product_id").agg(
-        F.sum("units").alias("units"), F.sum("decrement").alias("decrement")
-    )
-    # The row without a product, which holds the total decrement, comes first.
-    known = db["products"].select("product_id").unionByName(
-        db["products"].sparkSession.range(1).select(F.lit(None).cast("long").alias("product_id")))
-    top = (
-        merged.join(known.withColumnRenamed("product_id", "_known"),
-                    F.col("product_id").eqNullSafe(F.col("_known")), "left_semi")
-        .orderBy(F.col("product_id").isNull().desc(), F.desc("units"), F.asc("product_id"))
-        .limit(k + 1)
-    )
-    slack = F.max("decrement").over(Window.partitionBy(F.lit(0)))  # over k + 1 rows
+    summary = lines.mapInPandas(_frequent_items(int(2 / error)), "product_id long, units long")
+    chosen = (
+        summary.groupBy("product_id").agg(F.sum("units").alias("units"))
+        .join(db["products"].select("product_id"), "product_id", "left_semi")
+        .orderBy(F.desc("units"), F.asc("product_id")).limit(k)
+    )
     return (
-        top.select("product_id", (F.col("units") + slack).cast("long").alias("est_quantity"))
-        .where(F.col("product_id").isNotNull())
+        lines.join(F.broadcast(chosen.select("product_id")), "product_id")  # k rows
+        .groupBy("product_id").agg(F.sum("quantity").alias("est_quantity"))
         .orderBy(F.desc("est_quantity"), F.asc("product_id"))
     )
 

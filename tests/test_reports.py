@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from cartwright.operators import reports
 from cartwright.operators.reference_sql import reference_sql
 from cartwright.plans import reports as jobs
 from tests.conftest import duck, norm, rows_of
@@ -94,3 +95,17 @@ def test_approx_user_order_summary_close(spark, sf001):
     for user, (n, total) in exact.items():
         assert abs(approx[user][0] - n) <= 0.1 * n
         assert approx[user][1] == total
+
+
+def test_unknown_products_do_not_loosen_the_counts_of_top_products(spark):
+    lines = [(i, 5_000_000 + i % 40_000, 2) for i in range(80_000)] + [(i, 1 + i % 4, 10) for i in range(400)]
+    db = {"order_lines": spark.createDataFrame(lines, "order_product_id long, product_id long, quantity long"),
+          "products": spark.createDataFrame([(i,) for i in range(1, 9)], "product_id long")}
+    assert rows_of(reports.approx_top_products(db, k=3)) == [(1, 1000), (2, 1000), (3, 1000)]
+
+
+def test_lines_of_quantity_zero_have_no_paid_price(spark):
+    db = {"order_lines": spark.createDataFrame([(1, 7, 0), (1, 7, 4), (1, 8, 0)], "order_id long, product_id long, quantity long"),
+          "payment_details": spark.createDataFrame([(1, 10)], "order_id long, amount long"),
+          "products": spark.createDataFrame([(7,), (8,)], "product_id long")}
+    assert sorted(map(tuple, reports.avg_paid_price(db).collect())) == [(7, Decimal("2.50")), (8, None)]
