@@ -20,6 +20,9 @@ from cartwright.llm.licenses import MARKS, SENTENCES, license_table, normal
 from cartwright.llm.quality import drop_low_quality, quality_scores
 from cartwright.llm.url_lists import host_of, judge_captures
 
+ENDORSE = ("Neither the name of the copyright holder nor the names of its contributors may be used "
+           "to endorse or promote products derived from this software without specific prior "
+           "written permission")
 SYLLABLES = {"north": ["sk", "jor", "ål", "vik", "en"], "south": ["la", "mo", "ri", "za", "ño"]}
 
 
@@ -82,7 +85,7 @@ def test_licences_by_sentence_rules(spark):
         (1, "Some words without an end\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         (2, "Text. RELEASED under the  MIT License.", ["MIT"]),
         (3, wrapped, ["MIT"]), (4, bsd, ["BSD-2-Clause"]),
-        (5, bsd + "3. " + SENTENCES["bsd-endorse"] + ".", ["BSD-3-Clause"]),
+        (5, bsd + "3. " + ENDORSE + ".", ["BSD-3-Clause"]),
         (6, SENTENCES["mit-as-is"] + ". " + SENTENCES["mit-include"] + ".", []),
         (7, "We like the MIT License.", []), (8, None, []), (9, "", []),
         (10, "word " * 40_000 + "\nReleased under the MIT License.\n"
@@ -110,8 +113,8 @@ def test_licences_of_whole_wrapped_files(spark):
         (file("MIT License", *mit, gap="\r\n"), ["MIT"]),
         (file("ISC License", text["isc-grant"] + "."), ["ISC"]),
         (file("BSD 2-Clause License", *bsd), ["BSD-2-Clause"]),
-        (file("BSD 3-Clause License", *bsd, "3. " + text["bsd-endorse"] + "."), ["BSD-3-Clause"]),
-        ("\n".join(bsd) + "\n3. " + textwrap.fill(text["bsd-endorse"], 76) + ".", ["BSD-3-Clause"]),
+        (file("BSD 3-Clause License", *bsd, "3. " + ENDORSE + "."), ["BSD-3-Clause"]),
+        ("\n".join(bsd) + "\n3. " + textwrap.fill(ENDORSE, 76) + ".", ["BSD-3-Clause"]),
         ("\n\n".join(textwrap.wrap(" ".join(mit), 76)), ["MIT"]),
     ]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
@@ -119,6 +122,44 @@ def test_licences_of_whole_wrapped_files(spark):
         i: names for i, (_, names) in enumerate(cases)}
 
 
+def test_the_licence_that_the_clauses_add_up_to(spark):
+    """Holders are made up; the clauses are those of the public licences."""
+    text = SENTENCES
+    start = f"{text['bsd-grant']}:\n\n1. {text['bsd-source']}.\n2. {text['bsd-binary']}.\n"
+    end = ('\nTHIS SOFTWARE IS PROVIDED BY SOME HOLDER "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES '
+           "ARE DISCLAIMED.\n")
+    company = "3. " + ENDORSE.replace("the copyright holder", "Some Widgets Inc.") + ".\n"
+    advertising = ("3. All advertising materials mentioning features or use of this software must display "
+                   "the following acknowledgement: This product includes software developed by Some Lab.\n")
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}"
+    fsf = "as published by\nthe Free Software Foundation"
+    later = "(at your option) any later version.\n"
+    cases = [
+        (start + end, ["BSD-2-Clause"]), (start, ["BSD-2-Clause"]),
+        (start + company + end, ["BSD-3-Clause"]),
+        (start + "3. The name of Some Person may not be used to endorse or promote products derived from "
+                 "this software without specific prior written permission.\n" + end, ["BSD-3-Clause"]),
+        (start + advertising + company.replace("3", "4") + end, ["BSD-4-Clause"]),
+        (start + "3. Nobody may use this software on Sundays.\n" + end, []),
+        (start + end + "\n\n" + start + company + end, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (gnu.format("library", "Lesser General Public License") + f" {fsf}; either\nversion 2.1 of the "
+         f"License, or {later}", ["LGPL-2.1-or-later"]),
+        (gnu.format("program", "General Public License") + f" {fsf}, either version 3 of the License, or\n"
+         + later, ["GPL-3.0-or-later"]),
+        (gnu.format("program", "General Public License") + f" {fsf}; version 2 of the License.\n",
+         ["GPL-2.0-only"]),
+        (gnu.format("program", "General Public License") + f" version 2 {fsf}.\n", ["GPL-2.0-only"]),
+        (text["mpl-notice"] + ". If a copy of the MPL was not distributed with this\nfile, You can obtain "
+         "one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("// SPDX-License-Identifier: MIT\nint main;", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Apache-2.0 */\n"
+         "Released under the MIT License.", ["Apache-2.0", "GPL-2.0-only", "MIT"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r["doc_id"]: r["licenses"] for r in license_table(docs).collect()} == {
+        i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda month: datetime(2024, month, 1)
     entries = spark.createDataFrame([
