@@ -8,7 +8,6 @@ on the driver, on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -209,11 +208,10 @@ def languages_table(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     sample = sample_rows(passages, F.xxhash64(F.lit(5), "doc_id"), sample_docs).toPandas()
     w, languages = train([t.encode() for t in sample["text"]], list(sample["lang"]))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            names, scores = predict(w, languages, [t or None for t in rows["text"]])
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "held_out": rows["held_out"],
-                                "lang_pred": names, "score": scores})
+    @F.pandas_udf("lang_pred string, score double")
+    def named(texts: pd.Series) -> pd.DataFrame:
+        names, scores = predict(w, languages, [t or None for t in texts])
+        return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.select("doc_id", held_out().alias("held_out"), "text").mapInPandas(
-        run, "doc_id long, held_out boolean, lang_pred string, score double")
+    return docs.select("doc_id", held_out().alias("held_out"), named("text").alias("named")).select(
+        "doc_id", "held_out", "named.*")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.common import number_rows
+from cartwright.llm.common import cut_lineage, number_rows
 
 BLOCK_DOCS = 16
 #: Bins that spread the numbering of one source over tasks.
@@ -81,10 +81,10 @@ def mix(docs: DataFrame, weights: Mapping[str, float], source_col: str = "source
     Every document is kept. When a source runs out, the others go on in their
     proportions and some times stay empty. Documents enter their source's
     blocks in the order of a hash of their id. A null source is the source
-    named ``''``. A source missing from ``weights`` raises an error when the
-    result is computed; an empty table gives an empty result.
+    named ``''``. A source missing from ``weights`` raises an error; an empty table gives an empty result. Columns of
+    ``docs`` named ``mix_time`` or ``mix_rank`` are replaced.
     """
-    whole = whole_weights(weights)
+    docs, whole = docs.drop("mix_time", "mix_rank"), whole_weights(weights)
 
     def plan(counts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks = {s: n for part in counts for s, n in zip(part["_source"], part["_blocks"].tolist())}
@@ -96,8 +96,9 @@ def mix(docs: DataFrame, weights: Mapping[str, float], source_col: str = "source
             yield pd.DataFrame(rows, columns=["_source", "_block", "mix_time"])
 
     named = docs.withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
-    times = (named.groupBy("_source").agg(F.ceil(F.count(F.lit(1)) / block_docs).alias("_blocks"))
-             .repartition(1).mapInPandas(plan, "_source string, _block long, mix_time long"))
+    times = cut_lineage(  # scheduled once, however often the mixture is read
+        named.groupBy("_source").agg(F.ceil(F.count(F.lit(1)) / block_docs).alias("_blocks"))
+        .repartition(1).mapInPandas(plan, "_source string, _block long, mix_time long"))
     ranked = number_rows(
         named, "_rank", ["_source"], F.pmod(F.xxhash64(id_col), F.lit(RANK_BINS)),
         [F.xxhash64(F.lit(1), F.col(id_col)), F.col(id_col)])
@@ -110,12 +111,18 @@ def mix(docs: DataFrame, weights: Mapping[str, float], source_col: str = "source
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float], partitions: int,
                    source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` in mixed order: written out, file after file and
-    row after row follow the schedule."""
-    mixed = mix(docs, weights, source_col, id_col)
+    row after row follow the schedule.
+
+    Rows keep all their columns, whatever the names; nulls, repeated rows and
+    empty tables are treated as in :func:`mix`.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"),
+                       F.col(id_col).alias("id"))
+    mixed = mix(rows, weights, "source", "id")
     last = mixed.agg(F.max("mix_time")).first()[0] or 0
     part = F.floor(F.col("mix_time") * partitions / (last + 1)).cast("int")
     return (mixed.withColumn("_part", part).repartitionById(partitions, "_part")
-            .sortWithinPartitions("mix_time", "mix_rank").select(*docs.columns))
+            .sortWithinPartitions("mix_time", "mix_rank").select("row.*"))
 
 
 def mixed_table(docs: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def test_languages_of_held_out_texts(spark):
     assert languages_table(docs.limit(0)).count() == 0
 
 
+def test_large_ids_stay_as_they_are_beside_a_null_one(spark):
+    ids = [(1 << 60) + 1, None, 7]
+    docs = spark.createDataFrame([(i, "la mo ri", "south") for i in ids],
+                                 "doc_id long, text string, lang string").coalesce(1)
+    assert [r["doc_id"] for r in languages_table(docs).collect()] == ids
+
+
 def test_quality_of_held_out_texts(spark):
     draw = random.Random(2)
     rows, labels = [], []

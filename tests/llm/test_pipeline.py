@@ -50,3 +50,20 @@ def test_stages_take_documents_that_lie_in_no_file(spark, tmp_path):
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
     for stage in (corpus_pipeline.mix_sources, corpus_pipeline.cut_shards):
         assert stage(spark, docs, str(tmp_path)).count() == 51
+
+
+def test_shards_follow_the_mixture_however_its_files_are_split(spark, tmp_path):
+    draw = random.Random(3)
+    rows = [(i, "".join(draw.choices("abc de", k=40)), f"s{i % 3}", i, -i) for i in range(2000)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, mix_time int, mix_rank int")
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, mixed.collect())) == rows
+    mixed.write.parquet(f"{tmp_path}/whole")
+    mixed.write.option("maxRecordsPerFile", 9).parquet(f"{tmp_path}/split")
+    whole, split = (
+        {r["doc_id"]: (r["shard"], r["slot"]) for r in corpus_pipeline.cut_shards(
+            spark, spark.read.parquet(f"{tmp_path}/{name}"), str(tmp_path)).collect()}
+        for name in ("whole", "split"))
+    order = sorted(whole, key=whole.get)
+    assert order == sorted(split, key=split.get) and len(order) == 2000
