@@ -44,17 +44,20 @@ def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixed order cut into shards, with ``size``, ``shard`` and ``slot``.
 
     The order is that of the files the mixture was written to and of the rows
-    in them; documents that lie in no file keep the order of their partitions.
-    Texts are distinct by now, so any row may begin a shard.
+    in them; a task that wrote several files numbered them. Documents that lie
+    in no file keep the order of their partitions. Texts are distinct by now, so
+    any row may begin a shard.
     """
     rows = docs.count()
     if docs.inputFiles():
-        part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
-        row = F.col("_metadata.row_index")
+        name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        part, file = (
+            F.coalesce(F.try_to_number(F.regexp_extract(name, number, 1), F.lit("9" * 9)), F.lit(0))
+            for number in (r"part-(\d+)", r"-c(\d+)\."))
     else:
         place = F.monotonically_increasing_id()
-        part, row = F.shiftright(place, 33).cast("string"), place.bitwiseAND((1 << 33) - 1)
-    atom = (F.coalesce(F.try_to_number(part, F.lit("9" * 9)), F.lit(0)).cast("long") * (1 << 32)
+        part, file, row = F.shiftright(place, 33), F.lit(0), place.bitwiseAND((1 << 33) - 1)
+    atom = (F.shiftleft(part.cast("long"), 42) + F.shiftleft(file.cast("long"), 20)
             + F.floor(row / (rows // ATOMS + 1)))
     placed = docs.select("*", atom.alias("_place"), row.alias("_row"))
     return assign_shards(placed, SHARDS, atom=F.col("_place"), order=[F.col("_row")]).drop(
