@@ -11,7 +11,9 @@ Changes must be applied in the order of their ``seq``, but arrive in any order
 and in two feeds. Each change waits in the state of its key under a timer set to
 its ``seq``. The watermark runs over ``seq`` too: it follows the feed that lags
 behind, less the numbers that may still come late. When it passes a change, all
-lower numbers are in, and the timers fire in order.
+lower numbers are in, and the timers fire in order. Spark forgets how far each feed
+was when a stream stops, so after a start changes wait until both feeds have
+brought something new.
 
 What still waits when a run ends is read back from the state and replayed by the
 batch rules, so that the current log and orders miss nothing.

@@ -118,7 +118,7 @@ def test_feeds_that_arrive_apart_give_the_batch_result(spark, odd):
     whose neighbours in number come with the next or the last one."""
     work = new_work_dir(spark, "test-apart")
     feeds = {name: os.path.join(work, name) for name in ("order_changes", "payment_changes")}
-    part = F.floor((F.col("seq") + F.pmod(F.xxhash64("seq"), F.lit(500))) / 1000)
+    part = F.floor((F.col("seq") + F.pmod(F.xxhash64("seq"), F.lit(900))) / 4000)
     parts = {name: read_table(spark, odd, name).withColumn("_part", part).cache() for name in feeds}
     last = max(df.agg(F.max("_part")).first()[0] for df in parts.values())
     out = os.path.join(work, "out")
@@ -130,7 +130,8 @@ def test_feeds_that_arrive_apart_give_the_batch_result(spark, odd):
             keyed.run_payments(spark, odd, out, feeds["payment_changes"])
             keyed.run_orders(spark, odd, out, feeds["order_changes"], with_payments=True)
     kinds = {r["kind"]: r["count"] for r in keyed.outcomes(spark, out).groupBy("kind").count().collect()}
-    assert kinds["applied"] > 2000 and "late" not in kinds
+    # the last run brings order changes alone, which therefore still wait
+    assert kinds["applied"] > 1000 and "late" not in kinds
     got = rows_of(keyed.current_log(spark, out, True).select(*jobs.LOG_OUTPUT))
     want = [r[1:] for r in duck(odd).execute(reference_sql("payment_cascade")).fetchall()]
     assert norm(got) == norm(want)
