@@ -31,6 +31,31 @@ def _lines_with_product(db: DB) -> DataFrame:
     return db["order_lines"].where(F.col("product_id").isNotNull())
 
 
+#: Table of :func:`fold_lines` that a job may store in ``db`` for several reports.
+ORDER_PRODUCTS = "order_products"
+
+
+def fold_lines(lines: DataFrame) -> DataFrame:
+    """Number of lines and units per order and product (NULL for none)."""
+    return lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"))
+
+
+def _sold(db: DB) -> DataFrame:
+    """Rows whose ``n_lines`` and ``units`` add up to those of the order lines:
+    the folded lines where a job stored them, else the lines themselves."""
+    if ORDER_PRODUCTS in db:
+        return db[ORDER_PRODUCTS]
+    return db["order_lines"].select(
+        "order_id", "product_id", F.lit(1).alias("n_lines"), F.col("quantity").alias("units"))
+
+
+def _bought_pairs(db: DB) -> DataFrame:
+    """Distinct (order_id, product_id) pairs of the lines that name a product."""
+    pairs = _sold(db).where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    return pairs if ORDER_PRODUCTS in db else pairs.distinct()
+
+
 def _payments_per_order(db: DB) -> DataFrame:
     """Per order id: summed payment amount and number of payment rows."""
     return db["payment_details"].groupBy("order_id").agg(
@@ -40,9 +65,8 @@ def _payments_per_order(db: DB) -> DataFrame:
 
 def _max_price_per_order(db: DB) -> DataFrame:
     """Per order id: the highest catalogue price among its lines' known products."""
-    pairs = _lines_with_product(db).select("order_id", "product_id").distinct()
     return (
-        pairs.join(db["products"].select("product_id", "price"), "product_id")
+        _bought_pairs(db).join(db["products"].select("product_id", "price"), "product_id")
         .groupBy("order_id")
         .agg(F.max("price").alias("max_price"))
     )
@@ -101,8 +125,8 @@ def category_price_volume(db: DB, quantity_above: int = 5) -> DataFrame:
     """Per category text: mean catalogue price over sold line rows (exact,
     2 places) and units sold, for categories selling more than
     ``quantity_above`` units."""
-    per_product = _lines_with_product(db).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")
+    per_product = _sold(db).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("n_lines").alias("_lines"), F.sum("units").alias("_units")
     )
     matched = per_product.join(
         db["products"].select("product_id", "price", "category"), "product_id"
@@ -122,9 +146,7 @@ def category_price_volume(db: DB, quantity_above: int = 5) -> DataFrame:
 def product_sales(db: DB, quantity_above: int = 10) -> DataFrame:
     """Units and value per catalogue product, with all lines of unknown or
     missing products as one NULL group, sorted by product id (NULL last)."""
-    per_product = db["order_lines"].groupBy("product_id").agg(
-        F.sum("quantity").alias("_units")
-    )
+    per_product = _sold(db).groupBy("product_id").agg(F.sum("units").alias("_units"))
     catalogue = db["products"].select(
         "product_id", F.col("product_id").alias("_pid"), "description", "price"
     )
@@ -170,11 +192,8 @@ def top_price_buyers(db: DB) -> DataFrame:
     products = db["products"]
     top = products.agg(F.max("price")).scalar()
     top_products_ = products.where(F.col("price") == top).select("product_id")
-    pairs = (
-        _lines_with_product(db).select("order_id", "product_id")
-        .join(top_products_, "product_id", "left_semi")
-        .distinct()
-    )
+    sold = _sold(db).select("order_id", "product_id")
+    pairs = sold.join(top_products_, "product_id", "left_semi").distinct()
     return _owned_orders(db).join(pairs, "order_id").select("user_id", "order_id")
 
 
@@ -372,8 +391,8 @@ def discount_usage(db: DB) -> DataFrame:
 
 
 def _units_per_product(db: DB) -> DataFrame:
-    return _lines_with_product(db).groupBy("product_id").agg(
-        F.sum("quantity").alias("total_quantity")
+    return _sold(db).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("units").alias("total_quantity")
     )
 
 
@@ -406,10 +425,10 @@ def _category_revenue(orders: DataFrame, db: DB, status: str) -> DataFrame:
         F.sum(F.when(F.col("status") == status, 1).otherwise(0)).alias("_in_status"),
     )
     per_product = (
-        _lines_with_product(db).select("order_id", "product_id", "quantity")
+        _sold(db).where(F.col("product_id").isNotNull())
         .join(per_order, "order_id")
         .groupBy("product_id")
-        .agg(F.sum(F.col("quantity") * F.col("_in_status")).alias("_units"))
+        .agg(F.sum(F.col("units") * F.col("_in_status")).alias("_units"))
     )
     return (
         per_product.join(db["products"].select("product_id", "price", "category"),

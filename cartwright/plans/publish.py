@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,11 +43,60 @@ def load_shop_tables(spark: SparkSession, base: str) -> DataFrame:
     return _load_shop_tables(spark, base)
 
 
+#: What the sales reports read of each table.
+REPORT_COLUMNS = {
+    "shop_users": ("user_id",),
+    "products": ("product_id", "price", "description", "category"),
+    "shop_orders": ("order_id", "status", "total_amount", "user_id", "payment_det_id"),
+    "order_lines": ("order_product_id", "order_id", "product_id", "quantity"),
+    "payment_details": ("payment_det_id", "order_id", "amount"),
+    "line_discounts": ("orderproduct_id", "discount_id"),
+    "discounts": ("discount_id", "percent_value"),
+}
+
+
+def read_once(spark: SparkSession, db: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The columns of ``db`` that the sales reports need, stored under ``folder``,
+    with the lines folded per order and product beside them.
+
+    Each table is read once, so all reports see the same state of it, also when
+    it is replaced while they run.
+    """
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    shared = {name: stored(db[name].select(*columns), name)
+              for name, columns in REPORT_COLUMNS.items()}
+    shared[reports.ORDER_PRODUCTS] = stored(
+        reports.fold_lines(shared["order_lines"]), reports.ORDER_PRODUCTS)
+    return shared
+
+
+def write_reports(spark: SparkSession, db: Mapping[str, DataFrame], out: str) -> list[tuple[str, int]]:
+    """Write every sales report over ``db`` to ``out/{report}``, each complete or
+    not at all; return their names and numbers of rows."""
+    published, run = [], os.path.join(out, f"_staging-{uuid.uuid4().hex}")
+    try:
+        shared = read_once(spark, db, os.path.join(run, "tables"))
+        for name, build in SALES_REPORTS.items():
+            staging = os.path.join(run, name)
+            build(shared).write.mode("errorifexists").parquet(staging)
+            n_rows = spark.read.parquet(staging).count()
+            storage.rename(spark, staging, os.path.join(out, name))
+            published.append((name, n_rows))
+    finally:
+        storage.remove_own(spark, run)
+    return published
+
+
 def publish_sales_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write every sales report to its own folder ``out/{report}``.
 
-    A folder that already holds a report is refused before any work. A report is written to
-    a staging folder and moved into place only once it is complete, so a
+    A folder that already holds a report is refused before any work. The tables
+    are read once, and all reports come from that one state. A report is written
+    to a staging folder and moved into place only once it is complete, so a
     failing report leaves no partial folder (and fails the job). Ordered
     reports are written from their sorted plan, so their part files follow
     the sort order.
@@ -55,17 +105,4 @@ def publish_sales_reports(spark: SparkSession, base: str, out: str | None = None
     taken = [name for name in SALES_REPORTS if storage.exists(spark, os.path.join(out, name))]
     if taken:
         raise FileExistsError(f"{out} already holds {', '.join(taken)}")
-    db = Tables(spark, base)
-    published, run = [], uuid.uuid4().hex
-    for name, build in SALES_REPORTS.items():
-        final = os.path.join(out, name)
-        staging = os.path.join(out, f"_staging-{run}", name)
-        try:
-            build(db).write.mode("errorifexists").parquet(staging)
-            n_rows = spark.read.parquet(staging).count()
-            storage.rename(spark, staging, final)
-        finally:
-            storage.remove_own(spark, staging)
-        published.append((name, n_rows))
-    storage.remove_own(spark, os.path.join(out, f"_staging-{run}"))
-    return spark.createDataFrame(published, PUBLISHED_SCHEMA)
+    return spark.createDataFrame(write_reports(spark, Tables(spark, base), out), PUBLISHED_SCHEMA)

@@ -9,7 +9,9 @@ import pytest
 from cartwright.operators import integrity
 from cartwright.plans import backfill, publish
 from cartwright.session import new_work_dir
+from cartwright.sources.bundle import Tables
 from cartwright.sources.tables import SchemaMismatch, check_part_files, read_table
+from tests.conftest import norm, rows_of
 
 
 def test_reports_are_published_once(spark, odd):
@@ -22,6 +24,24 @@ def test_reports_are_published_once(spark, odd):
         publish.publish_sales_reports(spark, odd, out)
 
 
+def test_reports_of_one_shared_read_equal_those_of_the_tables(spark, odd):
+    db = Tables(spark, odd)
+    shared = publish.read_once(spark, db, new_work_dir(spark, "test-shared"))
+    for name, build in publish.SALES_REPORTS.items():
+        assert norm(rows_of(build(shared))) == norm(rows_of(build(db))), name
+
+
+def test_each_table_is_read_once(spark, sf0001):
+    """Reports come out although every table is gone after its first read."""
+    class Once(dict):
+        def __getitem__(self, name):
+            return self.pop(name)
+
+    db, out = Once(Tables(spark, sf0001)), new_work_dir(spark, "test-once")
+    assert len(publish.write_reports(spark, db, out)) == len(publish.SALES_REPORTS)
+    assert set(os.listdir(out)) == set(publish.SALES_REPORTS)
+
+
 def test_loaded_tables_are_counted(spark, odd):
     counts = {r["table_name"]: r["n_rows"] for r in publish.load_shop_tables(spark, odd).collect()}
     assert len(counts) == 12
