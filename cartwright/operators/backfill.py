@@ -53,6 +53,19 @@ def recompute_order_totals(db: DB) -> DataFrame:
     )
 
 
+def with_fitting_totals(db: DB) -> DataFrame:
+    """As :func:`recompute_order_totals`, but a total too large for its column is
+    NULL instead of an error."""
+    value = F.col("quantity").cast("decimal(19,0)") * F.col("price").cast("decimal(19,0)")
+    totals = (
+        db["order_lines"].where(F.col("product_id").isNotNull())
+        .join(db["products"].select("product_id", "price"), "product_id")
+        .groupBy("order_id").agg(F.try_sum(value).try_cast("decimal(10,2)").alias("_total"))
+    )
+    return db["shop_orders"].join(totals, "order_id", "left").select(
+        "order_id", "status", F.col("_total").alias("total_amount"), *ORDER_COLUMNS[3:])
+
+
 def first_payment_method(db: DB) -> DataFrame:
     """Per non-NULL user id of the stored methods: the lowest payment id."""
     return (

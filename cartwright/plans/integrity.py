@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,42 +91,51 @@ REPAIR_ORDER = (
 )
 
 
-def repair_shop_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Repair the nine shop tables and write them to ``out/tables`` once the
-    audit finds nothing in them.
+def repair_tables(spark: SparkSession, db: Mapping[str, DataFrame], steps: str, quarantine: str
+                  ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The repaired tables of ``db``, and one row per repaired key and action.
 
-    Dropped rows and cleared values are kept under ``out/quarantine``. Returns
-    one row per repaired key and action; untouched rows are absent.
+    Assessed rows are stored under ``steps``, which the repaired tables read from.
+    Dropped rows and cleared values are kept under ``quarantine``.
     """
-    db, out = Tables(spark, base), out or new_work_dir(spark, "repair_shop_tables")
-    steps = new_work_dir(spark, "assessed")
-
     def stored(df: DataFrame, *place: str) -> DataFrame:
         path = os.path.join(*place)
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
     assessed, fixed, reports = {}, {}, []
+    for table in REPAIR_ORDER:
+        rows = stored(repair.assess(db[table], table, fixed), steps, table)
+        if table == "payment_details":
+            rows = stored(repair.one_payment_per_order(rows), steps, "first_payments")
+            orders = repair.one_order_per_payment(
+                assessed["shop_orders"], repair.repaired(rows, table))
+            assessed["shop_orders"] = stored(orders, steps, "linked_orders")
+            fixed["shop_orders"] = repair.repaired(assessed["shop_orders"], "shop_orders")
+        assessed[table], fixed[table] = rows, repair.repaired(rows, table)
+    for table in REPAIR_ORDER:
+        reports.append(repair.repair_report(
+            table,
+            stored(repair.dropped_rows(db[table], assessed[table], table),
+                   quarantine, "dropped", table),
+            stored(repair.cleared_values(assessed[table], table), quarantine, "cleared", table)))
+    return fixed, reduce(DataFrame.unionByName, reports)
+
+
+def repair_shop_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Repair the nine shop tables and write them to ``out/tables`` once the
+    audit finds nothing in them.
+
+    Dropped rows and cleared values are kept under ``out/quarantine``. Returns
+    one row per repaired key and action; untouched rows are absent.
+    """
+    out, steps = out or new_work_dir(spark, "repair_shop_tables"), new_work_dir(spark, "assessed")
     try:
-        for table in REPAIR_ORDER:
-            rows = stored(repair.assess(db[table], table, fixed), steps, table)
-            if table == "payment_details":
-                rows = stored(repair.one_payment_per_order(rows), steps, "first_payments")
-                orders = repair.one_order_per_payment(
-                    assessed["shop_orders"], repair.repaired(rows, table))
-                assessed["shop_orders"] = stored(orders, steps, "linked_orders")
-                fixed["shop_orders"] = repair.repaired(assessed["shop_orders"], "shop_orders")
-            assessed[table], fixed[table] = rows, repair.repaired(rows, table)
-        for table in REPAIR_ORDER:
-            reports.append(repair.repair_report(
-                table,
-                stored(repair.dropped_rows(db[table], assessed[table], table),
-                       out, "quarantine", "dropped", table),
-                stored(repair.cleared_values(assessed[table], table),
-                       out, "quarantine", "cleared", table)))
+        fixed, report = repair_tables(
+            spark, Tables(spark, base), steps, os.path.join(out, "quarantine"))
         found = write_checked(spark, fixed, os.path.join(out, "tables")).collect()
         if found:
             raise RuntimeError(f"repaired tables still break constraints: {found}")
     finally:
         storage.remove_own(spark, steps)
-    return reduce(DataFrame.unionByName, reports)
+    return report
