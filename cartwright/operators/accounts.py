@@ -1,5 +1,5 @@
 """What orders are worth, what was paid for them, how they moved from status to
-status, and which accounts come back."""
+status, which accounts come back, which are worth most and which belong together."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.functions.groups import connected_ids
+
 MONEY = "decimal(38,2)"
 
 
@@ -84,3 +86,75 @@ def payment_reconciliation(db: Mapping[str, DataFrame]) -> DataFrame:
     return due.join(bills, "order_id", "full").where("NOT due <=> billed").select(
         "order_id", "due", "billed", F.coalesce("paid", F.lit(0)).alias("paid"),
         (F.coalesce("billed", F.lit(0)) - F.coalesce("due", F.lit(0))).alias("difference"))
+
+
+def buying_accounts(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stored account with an order: its latest order's time, its number of
+    orders and the sum of their payments."""
+    orders = db["shop_orders"].where("user_id IS NOT NULL").groupBy("user_id", "order_id").agg(
+        F.max("created_at").alias("at"))
+    paid = db["payment_details"].groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    return orders.join(paid, "order_id", "left").groupBy("user_id").agg(
+        F.max("at").alias("last_order_at"), F.count("order_id").alias("n_orders"),
+        F.coalesce(F.sum("paid"), F.lit(0)).alias("spend"),
+    ).join(db["shop_users"].select("user_id"), "user_id", "left_semi")
+
+
+#: Ranges of values that are ranked apart from each other.
+RANK_BINS = 200
+
+
+def score_in_fifths(df: DataFrame, column: str) -> Column:
+    """Score of ``column`` from 1 to 5: one more than the fifths of all rows that
+    have a lower value, NULL being lowest.
+
+    Rows are folded to their distinct values, which are counted through range by
+    range. Only the four values at which the score rises are compared with rows.
+    """
+    steps = F.array(*(F.lit(i / RANK_BINS) for i in range(1, RANK_BINS)))
+    bounds = df.agg(F.percentile_approx(column, steps, F.lit(10 * RANK_BINS))).scalar()
+    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("n")).withColumn("bounds", bounds).withColumn(
+        "bin", F.size(F.filter("bounds", lambda bound: bound <= F.col("value"))))
+
+    def before(order: str, *within: str) -> Column:
+        rows = Window.partitionBy(*within).orderBy(order)
+        return F.coalesce(F.sum("n").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    bins = values.groupBy("bin").agg(F.sum("n").alias("n")).select("bin", before("bin").alias("start"))
+    everyone, missing = (df.agg(count).scalar() for count in (
+        F.count(F.lit(1)), F.count_if(F.col(column).isNull())))
+    lower = values.withColumn("inside", before("value", "bin")).join(bins, "bin").select(
+        "value", (F.col("start") + F.col("inside") + missing).alias("lower"))
+    rises = lower.agg(F.array(*(
+        F.min(F.when(5 * F.col("lower") >= fifth * everyone, F.col("value")))
+        for fifth in range(1, 5)))).scalar()
+    return sum((F.when(rises[i] <= F.col(column), 1).otherwise(0) for i in range(4)), F.lit(1))
+
+
+def customer_segments(accounts: DataFrame) -> DataFrame:
+    """:func:`buying_accounts` with scores for how recently, how often and for how
+    much each account ordered. Equal values get equal scores."""
+    return accounts.select(
+        "user_id", "last_order_at", "n_orders", "spend",
+        score_in_fifths(accounts, "last_order_at").alias("recency_score"),
+        score_in_fifths(accounts, "n_orders").alias("frequency_score"),
+        score_in_fifths(accounts, "spend").alias("spend_score"))
+
+
+def linked_accounts(methods: DataFrame) -> DataFrame:
+    """Accounts that share a card or a bank account with others, directly or through
+    others, with the smallest id and the size of their group.
+
+    All holders of a number are linked to the first of them, so that a number with
+    very many holders makes one link for each."""
+    numbers = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("number"))
+                        for kind in ("card_number", "account_num")))
+    held = methods.where("user_id IS NOT NULL").select("user_id", F.inline(numbers)).where(
+        "number <> ''").distinct()
+    first = held.groupBy("kind", "number").agg(
+        F.min("user_id").alias("a"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    found = connected_ids(held.join(first, ["kind", "number"]).select("a", F.col("user_id").alias("b")))
+    groups = found.groupBy("root").agg(
+        F.min("id").alias("group_id"), F.count(F.lit(1)).alias("n_accounts"))
+    return found.join(groups, "root").select(F.col("id").alias("user_id"), "group_id", "n_accounts")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from cartwright.functions.joins import left_join_nullable
 from cartwright.functions.numeric import round_ratio
+from cartwright.operators.rules import starting_orders
 
 DB = Mapping[str, DataFrame]
 
@@ -439,6 +440,40 @@ def _category_revenue(orders: DataFrame, db: DB, status: str) -> DataFrame:
     )
 
 
+def sales_cube(db: DB) -> DataFrame:
+    """Orders, buyers, units and sales by month, category and status, with every
+    subtotal; a dimension summed over is NULL and its ``all_`` flag is set.
+
+    An order has one month and one status, so it is counted once per category and
+    once for all of them. Buyers are folded per cell before they are counted, so
+    no cell gathers its orders or accounts in one task.
+    """
+    orders = starting_orders(db["shop_orders"]).select(
+        "order_id", F.trunc(F.col("created_at").cast("date"), "MM").alias("month"), "status", "user_id")
+    sums = [F.sum("units").alias("units"), F.sum("sales").alias("sales")]
+    per_category = (
+        _lines_with_product(db).dropDuplicates(["order_product_id"])
+        .join(db["products"].select("product_id", "price", "category"), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price")).alias("sales"))
+        .join(orders, "order_id")
+    )
+    folded = per_category.groupBy("month", "status", "category", "user_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), *sums).withColumn("all_categories", F.lit(False))
+    whole = per_category.groupBy("order_id", "month", "status", "user_id").agg(*sums).groupBy(
+        "month", "status", "user_id").agg(F.count(F.lit(1)).alias("n_orders"), *sums).withColumns(
+        {"all_categories": F.lit(True), "category": F.lit(None).cast("string")})
+    fixed = ["all_categories", "category", "user_id"]
+    per_buyer = folded.unionByName(whole).groupingSets(
+        [[*fixed, *dims] for dims in (["month", "status"], ["month"], ["status"], [])],
+        *fixed, "month", "status",
+    ).agg((F.grouping("month") == 1).alias("all_months"), (F.grouping("status") == 1).alias("all_statuses"),
+          F.sum("n_orders").alias("n_orders"), *sums)
+    return per_buyer.groupBy(
+        "all_months", "all_categories", "all_statuses", "month", "category", "status",
+    ).agg(F.sum("n_orders").alias("n_orders"), F.count("user_id").alias("n_buyers"), *sums)
+
+
 # --- approximate top products -------------------------------------------------
 
 def _frequent_items(counters: int):

@@ -83,3 +83,7 @@ def discount_usage(spark: SparkSession, base: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     return reports.products_bought_together(Tables(spark, base))
+
+
+def sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    return reports.sales_cube(Tables(spark, base))

@@ -16,7 +16,7 @@ COMPARED = [
     "user_order_summary", "category_price_volume", "product_sales", "order_max_price",
     "order_max_price_all", "top_price_buyers", "users_above_avg_order",
     "discounted_products", "high_value_users", "line_order_spend", "top_products",
-    "category_revenue", "payment_method_mix", "discount_usage",
+    "category_revenue", "payment_method_mix", "discount_usage", "sales_cube",
 ]
 # Sort key of each ordered report, as a function of one output row.
 ORDERED = {
