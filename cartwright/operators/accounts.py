@@ -104,42 +104,45 @@ def buying_accounts(db: Mapping[str, DataFrame]) -> DataFrame:
 RANK_BINS = 200
 
 
-def score_in_fifths(df: DataFrame, column: str) -> Column:
-    """Score of ``column`` from 1 to 5: one more than the fifths of all rows that
-    have a lower value, NULL being lowest.
+def score_in_fifths(df: DataFrame, column: str, score: str) -> DataFrame:
+    """``df`` with ``score``, from 1 to 5: one more than the fifths of all rows that
+    have a lower value in ``column``, NULL being lowest.
 
     Rows are folded to their distinct values, which are counted through range by
     range. Only the four values at which the score rises are compared with rows.
     """
+    everyone, known = df.agg(F.count(F.lit(1)), F.count(column)).first()
     steps = F.array(*(F.lit(i / RANK_BINS) for i in range(1, RANK_BINS)))
     bounds = df.agg(F.percentile_approx(column, steps, F.lit(10 * RANK_BINS))).scalar()
+
+    def reached(limits: str, value: str) -> Column:
+        return F.size(F.filter(limits, lambda limit: limit <= F.col(value)))
+
     values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("n")).withColumn("bounds", bounds).withColumn(
-        "bin", F.size(F.filter("bounds", lambda bound: bound <= F.col("value"))))
+        F.count(F.lit(1)).alias("n")).withColumn("bounds", bounds).select(
+        "value", "n", reached("bounds", "value").alias("bin"))
 
     def before(order: str, *within: str) -> Column:
         rows = Window.partitionBy(*within).orderBy(order)
         return F.coalesce(F.sum("n").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     bins = values.groupBy("bin").agg(F.sum("n").alias("n")).select("bin", before("bin").alias("start"))
-    everyone, missing = (df.agg(count).scalar() for count in (
-        F.count(F.lit(1)), F.count_if(F.col(column).isNull())))
     lower = values.withColumn("inside", before("value", "bin")).join(bins, "bin").select(
-        "value", (F.col("start") + F.col("inside") + missing).alias("lower"))
+        "value", (F.col("start") + F.col("inside") + (everyone - known)).alias("lower"))
     rises = lower.agg(F.array(*(
         F.min(F.when(5 * F.col("lower") >= fifth * everyone, F.col("value")))
         for fifth in range(1, 5)))).scalar()
-    return sum((F.when(rises[i] <= F.col(column), 1).otherwise(0) for i in range(4)), F.lit(1))
+    return df.withColumn("_rises", rises).withColumn(
+        score, 1 + reached("_rises", column)).drop("_rises")
 
 
 def customer_segments(accounts: DataFrame) -> DataFrame:
     """:func:`buying_accounts` with scores for how recently, how often and for how
     much each account ordered. Equal values get equal scores."""
-    return accounts.select(
-        "user_id", "last_order_at", "n_orders", "spend",
-        score_in_fifths(accounts, "last_order_at").alias("recency_score"),
-        score_in_fifths(accounts, "n_orders").alias("frequency_score"),
-        score_in_fifths(accounts, "spend").alias("spend_score"))
+    for column, score in (("last_order_at", "recency_score"), ("n_orders", "frequency_score"),
+                          ("spend", "spend_score")):
+        accounts = score_in_fifths(accounts, column, score)
+    return accounts
 
 
 def linked_accounts(methods: DataFrame) -> DataFrame:

@@ -48,6 +48,6 @@ def test_accounts_are_linked_along_a_chain(spark):
 def test_scores_count_missing_values_as_lowest(spark):
     values = [None, None, 1, 1, 1, 2, 3, 3, 4, 5]
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    scored = rows_of(df.select("v", operators.score_in_fifths(df, "v")))
+    scored = rows_of(operators.score_in_fifths(df, "v", "score"))
     lower = {v: sum(w is None or w < v for w in values) if v else 0 for v in values}
     assert norm(scored) == norm((v, 1 + 5 * lower[v] // len(values)) for v in values)
