@@ -1,17 +1,20 @@
-"""The payment and order rules as keyed state: one record per payment and order.
+"""The payment and order rules as keyed state: one record per page of payments or orders.
 
 Two streams follow each other. The first keeps the status of every payment and
 turns payment changes into order changes, which it appends to a table. The
 second reads that table and the order feed, keeps every order's row, and appends
-what each change did. A micro-batch therefore touches only the payments and
-orders that it names; the shop tables are read once, to fill the state at the
-start.
+what each change did. A micro-batch therefore touches only the pages that it
+names; the shop tables are read once, to fill the state at the start.
+
+A page holds the rows of neighbouring ids as one text. Each access to the state
+store from Python costs a call, so it is made per page instead of per row; Spark
+packs rows into pages and unpacks what a page gives back.
 
 Changes must be applied in the order of their ``seq``, but arrive in any order
-and in two feeds. Each change waits in the state of its key under a timer set to
-its ``seq``. The watermark runs over ``seq`` too: it follows the feed that lags
+and in two feeds. Each change waits in the state of its page under a timer set to
+the lowest ``seq`` there. The watermark runs over ``seq`` too: it follows the feed that lags
 behind, less the numbers that may still come late. When it passes a change, all
-lower numbers are in, and the timers fire in order. Spark forgets how far each feed
+lower numbers are in, and the page applies them in order. Spark forgets how far each feed
 was when a stream stops, so after a start changes wait until both feeds have
 brought something new.
 
@@ -21,11 +24,13 @@ batch rules, so that the current log and orders miss nothing.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from cartwright.operators import rules
@@ -36,52 +41,91 @@ from cartwright.streaming.sources import feed_stream, run_to_sink
 
 #: How far behind the highest seq of its feed a change may arrive.
 HELD_NUMBERS = 1000
+#: A page holds the ids that are equal but for so many of their lowest bits.
+PAGE_BITS = 9
 
-_CHANGE = ("changed_at timestamp_ntz, sets_status boolean, status string, sets_total boolean, "
-           "total_amount decimal(10,2)")
-_ORDER = ("status string, total_amount decimal(10,2), created_at timestamp_ntz, "
+_ORDER_CHANGE = ("seq long, order_id long, changed_at timestamp_ntz, sets_status boolean, "
+                 "status string, sets_total boolean, total_amount decimal(10,2)")
+_PAYMENT_CHANGE = "seq long, payment_det_id long, changed_at timestamp_ntz, status string"
+_ORDER = ("order_id long, status string, total_amount decimal(10,2), created_at timestamp_ntz, "
           "modified_at timestamp_ntz, user_id string, payment_det_id long, last_seq long")
+_PAYMENT = "payment_det_id long, status string, orders array<long>, last_seq long"
 _ORDER_OUT = ("kind string, seq long, order_id long, changed_at timestamp_ntz, old_status string, "
               "new_status string, old_total decimal(10,2), new_total decimal(10,2)")
 _PAYMENT_OUT = ("kind string, seq long, payment_det_id long, order_id long, "
                 "changed_at timestamp_ntz, status string")
 
 
+def _page(key: str) -> Column:
+    return F.shiftright(key, PAGE_BITS).alias("page")
+
+
+def _packed(df: DataFrame, fields: str) -> Column:
+    """The named fields of a row as a list of texts."""
+    def text(field: T.StructField) -> Column:
+        column = F.col(field.name) if field.name in df.columns else F.lit(None)
+        return F.to_json(column) if isinstance(field.dataType, T.ArrayType) else column.cast("string")
+
+    return F.array(*map(text, T.StructType.fromDDL(fields)))
+
+
+def _unpacked(df: DataFrame, rows: str, fields: str) -> DataFrame:
+    """The rows that the text ``rows`` holds, as :func:`_packed` made them."""
+    def value(place: int, field: T.StructField) -> Column:
+        text = F.col("_row")[place]
+        typed = (F.from_json(text, field.dataType) if isinstance(field.dataType, T.ArrayType)
+                 else text.cast(field.dataType))
+        return typed.alias(field.name)
+
+    each = df.select(F.explode(F.from_json(rows, "array<array<string>>")).alias("_row"))
+    return each.select(*(value(i, f) for i, f in enumerate(T.StructType.fromDDL(fields))))
+
+
 class _InSequence(StatefulProcessor):
-    """Hands the changes of a key to :meth:`apply` in the order of their seq.
+    """Hands the changes of a page to :meth:`apply` in the order of their seq.
 
-    A seq that came before is a copy and is dropped, however late it comes: the
-    state keeps every seq, but the values only of changes that wait.
+    A page is a text of rows, each a list of texts that begins with its id and
+    ends with the seq of its last change. A change begins with its seq and that id.
     """
 
-    state: str
-    change: str
-
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.current = handle.getValueState("current", self.state)
-        self.changes = handle.getMapState("changes", "seq long", f"{self.change}, waits boolean")
-        self.fields = [field.split()[0] for field in self.change.split(", ")]
+        self.current = handle.getValueState("current", "rows string")
+        self.waiting = handle.getValueState("waiting", "rows string")
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        fields = [field.split()[0] for field in self.state.split(", ")]
-        self.current.update(tuple(initialState[f] for f in fields[:-1]) + (None,))
+        self.current.update((initialState["rows"],))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        for row in rows:
-            seq = (row["seq"],)
-            if not self.changes.containsKey(seq):
-                self.changes.updateValue(seq, (*(row[f] for f in self.fields), True))
-                self.handle.registerTimer(row["seq"])
+        held = self.waiting.get()
+        added = [json.loads(row["change"]) for row in rows]
+        self.waiting.update((json.dumps((json.loads(held[0]) if held else []) + added),))
+        self.handle.registerTimer(min(int(change[0]) for change in added))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        seq = expiredTimerInfo.getExpiryTimeInMs()
-        *change, _ = self.changes.getValue((seq,))
-        self.changes.updateValue((seq,), (*(None for _ in change), False))
+        passed = max(timerValues.getCurrentWatermarkInMs() - 1, expiredTimerInfo.getExpiryTimeInMs())
+        held = self.waiting.get()
+        changes = sorted(json.loads(held[0]) if held else [], key=lambda change: int(change[0]))
+        ready = [change for change in changes if int(change[0]) <= passed]
+        if not ready:
+            return
         current = self.current.get()
-        late = current is not None and current[-1] is not None and seq < current[-1]
-        yield from self.apply(key[0], seq, change, current, late)
+        rows = {row[0]: row for row in (json.loads(current[0]) if current else [])}
+        done = []
+        for change in ready:
+            row = rows.get(change[1])
+            late = row is not None and row[-1] is not None and int(change[0]) < int(row[-1])
+            done += self.apply(change, row, late)
+        if rows:
+            self.current.update((json.dumps(list(rows.values())),))
+        rest = changes[len(ready):]
+        if rest:
+            self.waiting.update((json.dumps(rest),))
+            self.handle.registerTimer(int(rest[0][0]))
+        else:
+            self.waiting.clear()
+        yield Row(done=json.dumps(done))
 
     def close(self) -> None:
         pass
@@ -90,43 +134,35 @@ class _InSequence(StatefulProcessor):
 class _Payments(_InSequence):
     """Status of a payment and the orders that link to it."""
 
-    state = "status string, orders array<long>, last_seq long"
-    change = "changed_at timestamp_ntz, status string"
-
-    def apply(self, payment, seq, change, current, late) -> Iterator[Row]:
-        (changed_at, status), orders = change, []
-        if current is not None and not late:
-            self.current.update((status, current[1], seq))
-            orders = current[1] if current[0] != "PAID" else []
+    def apply(self, change, payment, late) -> list[list]:
+        (seq, key, changed_at, status), orders = change, []
+        if payment is not None and not late:
+            orders = json.loads(payment[2]) if payment[1] != "PAID" else []
+            payment[1], payment[-1] = status, seq
         # Without an order the row still tells the next stream how far this one is.
-        for order in orders or [None]:
-            yield Row(kind="late" if late else "caused", seq=seq, payment_det_id=payment,
-                      order_id=order, changed_at=changed_at, status=status)
+        return [["late" if late else "caused", seq, key, order, changed_at, status]
+                for order in orders or [None]]
 
 
 class _Orders(_InSequence):
     """The row of an order, with the seq of its last change."""
 
-    state = _ORDER
-    change = _CHANGE
-
-    def apply(self, order, seq, change, current, late) -> Iterator[Row]:
-        changed_at, sets_status, status, sets_total, total = change
-        old = current or (None,) * 7
-        new_status = status if sets_status else old[0]
-        new_total = total if sets_total else old[1]
+    def apply(self, change, order, late) -> list[list]:
+        seq, key, changed_at, sets_status, status, sets_total, total = change
+        old_status, old_total = order[1:3] if order else (None, None)
+        new_status = status if sets_status == "true" else old_status
+        new_total = total if sets_total == "true" else old_total
         if late:
             kind, new_status, new_total = "late", status, total
-        elif current is None:
+        elif order is None:
             kind = "unknown_order"
         elif new_status is None:
             kind = "null_status"
-            self.current.update((*old[:-1], seq))
+            order[-1] = seq
         else:
             kind = "applied"
-            self.current.update((new_status, new_total, *old[2:-1], seq))
-        yield Row(kind=kind, seq=seq, order_id=order, changed_at=changed_at, old_status=old[0],
-                  new_status=new_status, old_total=old[1], new_total=new_total)
+            order[1], order[2], order[-1] = new_status, new_total, seq
+        return [[kind, seq, key, changed_at, old_status, new_status, old_total, new_total]]
 
 
 def _numbered(changes: DataFrame, key: str, held: int) -> DataFrame:
@@ -138,6 +174,19 @@ def _numbered(changes: DataFrame, key: str, held: int) -> DataFrame:
     return turn.where(F.col(key).isNotNull() | F.col("_turn").isNull()).drop("_turn")
 
 
+def _in_sequence(changes: DataFrame, change: str, start: DataFrame, row: str,
+                 processor: _InSequence, out: str) -> DataFrame:
+    """What ``processor`` makes of the stream ``changes``, with the rows of
+    ``start`` as its first state."""
+    key = T.StructType.fromDDL(row).fieldNames()[0]
+    pages = start.groupBy(_page(key)).agg(
+        F.to_json(F.collect_list(_packed(start, row))).alias("rows"))
+    done = changes.select(_page(key), F.to_json(_packed(changes, change)).alias("change")).groupBy(
+        "page").transformWithState(
+        processor, "done string", "Append", "EventTime", pages.groupBy("page"))
+    return _unpacked(done, "done", out)
+
+
 def _state_session(spark: SparkSession) -> SparkSession:
     """A session for keyed state, whose store must be RocksDB."""
     session = spark.newSession()
@@ -159,10 +208,10 @@ def run_payments(spark: SparkSession, base: str, out: str, feed: str | None = No
     start = read_table(session, base, "payment_details").select("payment_det_id", "status").join(
         links, "payment_det_id", "left").withColumn("orders", F.coalesce("orders", F.array()))
     changes = feed_stream(session, feed or table_path(base, "payment_changes"), "payment_changes",
-                          max_files_per_trigger)
-    caused = _numbered(changes.select("seq", "changed_at", "payment_det_id", "status"),
-                       "payment_det_id", held).groupBy("payment_det_id").transformWithState(
-        _Payments(), _PAYMENT_OUT, "Append", "EventTime", start.groupBy("payment_det_id"))
+                          max_files_per_trigger).select(
+        "seq", "changed_at", "payment_det_id", "status").dropDuplicates(["seq", "payment_det_id"])
+    caused = _in_sequence(_numbered(changes, "payment_det_id", held), _PAYMENT_CHANGE,
+                          start, _PAYMENT, _Payments(), _PAYMENT_OUT)
     run_to_sink(caused, out, "caused", available_now=available_now)
 
 
@@ -174,7 +223,8 @@ def run_orders(spark: SparkSession, base: str, out: str, feed: str | None = None
     session = _state_session(spark)
     changes = _numbered(
         feed_stream(session, feed or table_path(base, "order_changes"), "order_changes",
-                    max_files_per_trigger).select(*rules.CHANGE_COLUMNS), "order_id", held)
+                    max_files_per_trigger).select(*rules.CHANGE_COLUMNS).dropDuplicates(
+            ["seq", "order_id"]), "order_id", held)
     if with_payments:
         table = os.path.join(out, "caused")
         storage.make_folder(spark, table)
@@ -184,8 +234,8 @@ def run_orders(spark: SparkSession, base: str, out: str, feed: str | None = None
             {"order_id": order, "status": rules.order_status_for_payment(F.col("status"))})),
             "order_id", 0))
     start = rules.starting_orders(read_table(session, base, "shop_orders"))
-    done = changes.where("sets_status OR sets_total").groupBy("order_id").transformWithState(
-        _Orders(), _ORDER_OUT, "Append", "EventTime", start.groupBy("order_id"))
+    done = _in_sequence(changes.where("sets_status OR sets_total"), _ORDER_CHANGE,
+                        start, _ORDER, _Orders(), _ORDER_OUT)
     run_to_sink(done, out, "orders", partition_by="kind", available_now=available_now)
 
 
@@ -195,16 +245,17 @@ def _state(spark: SparkSession, out: str, name: str, variable: str) -> DataFrame
 
 
 def current_state(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """State of every key in the stream that appends to ``out/name``."""
-    return _state(spark, out, name, "current").select("key.*", "value.*")
+    """State of every row in the stream that appends to ``out/name``."""
+    return _unpacked(_state(spark, out, name, "current"), "value.rows",
+                     _ORDER if name == "orders" else _PAYMENT)
 
 
 def _waiting(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Changes that this stream holds back, as a table of their own, since the
     replay reads them several times."""
     folder = new_work_dir(spark, f"waiting_{name}")
-    _state(spark, out, name, "changes").where("user_map_value.waits").select(
-        "key.*", "user_map_key.*", "user_map_value.*").drop("waits").write.parquet(folder)
+    _unpacked(_state(spark, out, name, "waiting"), "value.rows",
+              _ORDER_CHANGE if name == "orders" else _PAYMENT_CHANGE).write.parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -42,6 +42,17 @@ def test_stream_cascade_and_snapshot_equal_batch(spark, request, folder):
     assert norm(snapshot) == norm(want_orders)
 
 
+def test_state_is_kept_by_pages_of_neighbouring_ids(spark, sf001):
+    """Python asks the state store once per page, so pages must be few."""
+    out = new_work_dir(spark, "test-pages")
+    keyed.run_orders(spark, sf001, out)
+    orders = read_table(spark, sf001, "shop_orders").select("order_id").distinct().count()
+    stored = spark.read.format("statestore").option("stateVarName", "current").load(
+        os.path.join(out, "_checkpoints", "orders")).count()
+    assert 100 * stored < orders
+    assert keyed.current_state(spark, out, "orders").count() == orders
+
+
 def _split_feed(spark, base, name, folder, parts):
     """Write feed ``name`` as ``parts`` files split by seq ranges, in order."""
     df = read_table(spark, base, name)
