@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.session import checkpoint_root
+from cartwright.session import new_work_dir
 
 
 def _kept(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read from there."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
+    """``df`` written once to the shared folder and read from there. A checkpoint
+    would carry what Spark knows about the columns into the next turn, which
+    makes planning slower with every join."""
+    path = new_work_dir(df.sparkSession, "connected_ids")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_ids(links: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwright.functions import groups
 from cartwright.operators import accounts as operators
 from cartwright.operators.reference_sql import reference_sql
 from cartwright.plans import accounts
@@ -45,6 +47,14 @@ def test_accounts_are_linked_along_a_chain(spark):
     assert operators.linked_accounts(methods.limit(0)).count() == 0
 
 
+def test_kept_links_carry_no_constraints_into_the_next_turn(spark):
+    links = spark.range(9).selectExpr("id AS a", "id + 1 AS b").where("a <> b")
+    for _ in range(3):
+        others = links.selectExpr("a AS c", "b AS d")
+        links = groups._kept(links.join(others, F.col("a") == F.col("c")).select("a", "b"))
+        assert links._jdf.queryExecution().analyzed().constraints().size() == 0
+
+
 def test_scores_count_missing_values_as_lowest(spark):
     values = [None, None, 1, 1, 1, 2, 3, 3, 4, 5]
     df = spark.createDataFrame([(v,) for v in values], "v long")
