@@ -3,8 +3,8 @@
 One row stays per primary key. A value that breaks its declared limits, or
 names a row that does not exist, is cleared where its column is optional;
 where it is mandatory, the row goes. An assessed table holds the rows that
-stay per key, as stored, with two more columns: ``_drop`` and ``_cleared``,
-the names of the columns to clear.
+stay per key, as stored, with three more columns: ``_rows``, how many stored rows
+have the key, ``_drop`` and ``_cleared``, the names of the columns to clear.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from cartwright.schema import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, SCHEMAS
 
 def one_row_per_key(df: DataFrame, table: str) -> DataFrame:
     """Per key the row with the greatest values in column order; of an order's
-    rows, the latest one comes first."""
+    rows, the latest one comes first. ``_rows`` counts the key's rows."""
     first = ["modified_at"] if table == "shop_orders" else []
     order = first + [c for c in df.columns if c not in first]
     keys = PRIMARY_KEYS[table]
-    best = df.na.drop(subset=list(keys)).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns])
+    best = df.na.drop(subset=list(keys)).groupBy(*keys).agg(
+        F.max(F.struct(*order)).alias("_best"), F.count(F.lit(1)).alias("_rows"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns], "_rows")
 
 
 def assess(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,7 +50,7 @@ def assess(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataF
     cleared = [F.when(reduce(or_, found), F.lit(c)) for c, found in faults.items()
                if found and c not in needed]
     names = F.array_compact(F.array(*cleared)) if cleared else F.array().cast("array<string>")
-    return rows.select(*df.columns, drop.alias("_drop"), names.alias("_cleared"))
+    return rows.select(*df.columns, "_rows", drop.alias("_drop"), names.alias("_cleared"))
 
 
 def one_payment_per_order(payments: DataFrame) -> DataFrame:
@@ -87,18 +88,28 @@ def repaired(assessed: DataFrame, table: str) -> DataFrame:
         for c in SCHEMAS[table].fieldNames()])
 
 
-def dropped_rows(df: DataFrame, assessed: DataFrame, table: str) -> DataFrame:
+def repeated_keys(assessed: DataFrame, table: str) -> DataFrame:
+    """Keys of several stored rows, with the row that stays, if any, as ``_kept``."""
+    row = F.struct(*SCHEMAS[table].fieldNames())
+    return assessed.where("_rows > 1").select(
+        *PRIMARY_KEYS[table], F.when(~F.col("_drop"), row).alias("_kept"))
+
+
+def dropped_rows(df: DataFrame, assessed: DataFrame, repeated: DataFrame, table: str) -> DataFrame:
     """Stored rows that do not stay, each once, with ``row_key`` and ``n_rows``:
-    how many copies of it go."""
-    keys, columns = list(PRIMARY_KEYS[table]), df.columns
-    stored = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
-    no_key = reduce(or_, [F.col(c).isNull() for c in keys])
-    kept = assessed.where("NOT _drop").select(*keys, F.struct(*columns).alias("_kept"))
-    stays = F.struct(*columns).eqNullSafe(F.col("_kept"))
-    rest = stored.where(~no_key).join(kept, keys, "left").select(
-        *columns, (F.col("n_rows") - stays.cast("long")).alias("n_rows"))
-    return rest.unionByName(stored.where(no_key)).where("n_rows > 0").withColumn(
-        "row_key", row_key(table))
+    how many copies of it go.
+
+    A row that is alone with its key is taken from ``assessed``. The stored table is
+    only searched for rows without a key and for :func:`repeated_keys`, which are few."""
+    keys, columns = list(PRIMARY_KEYS[table]), SCHEMAS[table].fieldNames()
+    alone = assessed.where("_drop AND _rows = 1").select(
+        *columns, F.lit(1).cast("long").alias("n_rows"))
+    no_key = df.where(reduce(or_, [F.col(c).isNull() for c in keys])).groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    stays = F.col("_kept").isNotNull() & F.struct(*columns).eqNullSafe(F.col("_kept"))
+    rest = df.join(repeated, keys).withColumn("_stays", stays.cast("long")).groupBy(*columns).agg(
+        (F.count(F.lit(1)) - F.max("_stays")).alias("n_rows")).where("n_rows > 0")
+    return alone.unionByName(no_key).unionByName(rest).withColumn("row_key", row_key(table))
 
 
 def cleared_values(assessed: DataFrame, table: str) -> DataFrame:

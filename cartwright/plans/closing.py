@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators import backfill, repair
-from cartwright.operators.rules import starting_orders
 from cartwright.plans import integrity, publish, rules, storage
 from cartwright.schema import SCHEMAS, SHOP_TABLES
 from cartwright.session import new_work_dir
@@ -55,10 +54,11 @@ def close_business_day(spark: SparkSession, base: str, out: str | None = None) -
     try:
         changed = _apply_feeds(spark, base, steps, os.path.join(staging, "rejects"))
         # The changes start from one row per order; its other rows end here.
-        orders = Tables(spark, base)["shop_orders"]
-        repair.dropped_rows(
-            orders, starting_orders(orders).withColumn("_drop", F.lit(False)), "shop_orders"
-        ).write.parquet(os.path.join(quarantine, "repeated_orders"))
+        orders, repeats = Tables(spark, base)["shop_orders"], os.path.join(steps, "repeated_orders")
+        first = repair.one_row_per_key(orders, "shop_orders").withColumn("_drop", F.lit(False))
+        repair.repeated_keys(first, "shop_orders").write.parquet(repeats)
+        repair.dropped_rows(orders, first, spark.read.parquet(repeats), "shop_orders").write.parquet(
+            os.path.join(quarantine, "repeated_orders"))
         final, _ = integrity.repair_tables(
             spark, changed, os.path.join(steps, "assessed"), quarantine)
         totals = os.path.join(steps, "totals")

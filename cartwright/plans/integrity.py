@@ -114,9 +114,11 @@ def repair_tables(spark: SparkSession, db: Mapping[str, DataFrame], steps: str,
             fixed["shop_orders"] = repair.repaired(assessed["shop_orders"], "shop_orders")
         assessed[table], fixed[table] = rows, repair.repaired(rows, table)
     for table in REPAIR_ORDER:
+        # Stored, so that Spark knows how few they are and leaves the table where it is.
+        repeated = stored(repair.repeated_keys(assessed[table], table), steps, "repeated", table)
         reports.append(repair.repair_report(
             table,
-            stored(repair.dropped_rows(db[table], assessed[table], table),
+            stored(repair.dropped_rows(db[table], assessed[table], repeated, table),
                    quarantine, "dropped", table),
             stored(repair.cleared_values(assessed[table], table), quarantine, "cleared", table)))
     return fixed, reduce(DataFrame.unionByName, reports)

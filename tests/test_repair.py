@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from cartwright.operators import reports
+from cartwright.operators import repair, reports
 from cartwright.operators.reference_sql import reference_sql
 from cartwright.plans import integrity, populate
 from cartwright.schema import SCHEMAS, SHOP_TABLES
@@ -52,6 +52,15 @@ REPAIRS = [
 ]
 
 
+def test_only_repeated_keys_are_looked_up_for_the_quarantine(spark):
+    lines = spark.createDataFrame(DAMAGED["order_lines"], SCHEMAS["order_lines"])
+    assessed = repair.assess(lines, "order_lines", {})
+    repeated = repair.repeated_keys(assessed, "order_lines")
+    assert [r["order_product_id"] for r in repeated.collect()] == [1]
+    dropped = repair.dropped_rows(lines, assessed, repeated, "order_lines")
+    assert rows_of(dropped.select("row_key", "n_rows")) == [("1", 1)]
+
+
 def test_damaged_tables_are_repaired(spark):
     base, out = new_work_dir(spark, "test-damaged"), new_work_dir(spark, "test-repaired")
     for name, rows in DAMAGED.items():
