@@ -456,11 +456,10 @@ def sales_cube(db: DB) -> DataFrame:
         .join(db["products"].select("product_id", "price", "category"), "product_id")
         .groupBy("order_id", "category")
         .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price")).alias("sales"))
-        .join(orders, "order_id")
     )
-    folded = per_category.groupBy("month", "status", "category", "user_id").agg(
+    folded = per_category.join(orders, "order_id").groupBy("month", "status", "category", "user_id").agg(
         F.count(F.lit(1)).alias("n_orders"), *sums).withColumn("all_categories", F.lit(False))
-    whole = per_category.groupBy("order_id", "month", "status", "user_id").agg(*sums).groupBy(
+    whole = per_category.groupBy("order_id").agg(*sums).join(orders, "order_id").groupBy(
         "month", "status", "user_id").agg(F.count(F.lit(1)).alias("n_orders"), *sums).withColumns(
         {"all_categories": F.lit(True), "category": F.lit(None).cast("string")})
     fixed = ["all_categories", "category", "user_id"]
