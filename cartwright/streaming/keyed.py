@@ -244,19 +244,33 @@ def _state(spark: SparkSession, out: str, name: str, variable: str) -> DataFrame
         os.path.join(out, "_checkpoints", name))
 
 
-def current_state(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """State of every row in the stream that appends to ``out/name``."""
-    return _unpacked(_state(spark, out, name, "current"), "value.rows",
-                     _ORDER if name == "orders" else _PAYMENT)
+def current_state(spark: SparkSession, out: str, name: str,
+                  named_by: DataFrame | None = None) -> DataFrame:
+    """State of every row in the stream that appends to ``out/name``, or of those
+    that ``named_by`` names; then only their pages are unpacked."""
+    row = _ORDER if name == "orders" else _PAYMENT
+    pages = _state(spark, out, name, "current")
+    if named_by is None:
+        return _unpacked(pages, "value.rows", row)
+    key = T.StructType.fromDDL(row).fieldNames()[0]
+    pages = pages.withColumn("page", F.col("key.page")).join(
+        named_by.select(_page(key)), "page", "left_semi")
+    return _unpacked(pages, "value.rows", row).join(named_by, key, "left_semi")
+
+
+def _kept(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table of their own. The replay reads its input many times,
+    and each read of a stream's state opens the whole store."""
+    folder = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _waiting(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Changes that this stream holds back, as a table of their own, since the
-    replay reads them several times."""
-    folder = new_work_dir(spark, f"waiting_{name}")
-    _unpacked(_state(spark, out, name, "waiting"), "value.rows",
-              _ORDER_CHANGE if name == "orders" else _PAYMENT_CHANGE).write.parquet(folder)
-    return spark.read.parquet(folder)
+    """Changes that this stream holds back."""
+    return _kept(_unpacked(_state(spark, out, name, "waiting"), "value.rows",
+                           _ORDER_CHANGE if name == "orders" else _PAYMENT_CHANGE),
+                 f"waiting_{name}")
 
 
 def waiting_changes(spark: SparkSession, out: str, with_payments: bool) -> DataFrame:
@@ -266,11 +280,18 @@ def waiting_changes(spark: SparkSession, out: str, with_payments: bool) -> DataF
     if not with_payments:
         return held
     changes = _waiting(spark, out, "caused")
-    payments = current_state(spark, out, "caused").join(changes, "payment_det_id", "left_semi")
+    payments = _kept(current_state(spark, out, "caused", changes), "waiting_payments")
     caused = rules.caused_order_updates(
         changes, payments.select("payment_det_id", F.col("status").alias("_stored_status")),
         payments.select("payment_det_id", F.explode("orders").alias("order_id")))
-    return held.unionByName(rules.as_order_changes(caused))
+    return _kept(held.unionByName(rules.as_order_changes(caused)), "waiting_changes")
+
+
+def _classified(spark: SparkSession, out: str, with_payments: bool) -> DataFrame:
+    """The changes held back, classified against the orders that they name."""
+    changes = waiting_changes(spark, out, with_payments)
+    named = _kept(current_state(spark, out, "orders", changes), "waiting_orders")
+    return _kept(rules.classify_order_changes(named, changes), "waiting_classified")
 
 
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
@@ -289,7 +310,5 @@ def current_log(spark: SparkSession, out: str, with_payments: bool) -> DataFrame
 
 def current_orders(spark: SparkSession, out: str, with_payments: bool) -> DataFrame:
     """The order table after all changes that have arrived, from the state."""
-    orders = current_state(spark, out, "orders").select(*rules.ORDER_COLUMNS)
-    changes = waiting_changes(spark, out, with_payments)
-    named = orders.join(changes, "order_id", "left_semi")
-    return rules.snapshot_after(orders, rules.classify_order_changes(named, changes))
+    return rules.snapshot_after(current_state(spark, out, "orders").select(*rules.ORDER_COLUMNS),
+                                _classified(spark, out, with_payments))

@@ -53,6 +53,13 @@ def test_state_is_kept_by_pages_of_neighbouring_ids(spark, sf001):
     assert keyed.current_state(spark, out, "orders").count() == orders
 
 
+def test_results_read_the_state_of_orders_once(spark, sf0001, capsys):
+    """Each read of a stream's state opens the whole store."""
+    out = new_work_dir(spark, "test-reads")
+    jobs.stream_order_snapshot(spark, sf0001, out).explain()
+    assert capsys.readouterr().out.count("BatchScan StateTable") == 1
+
+
 def _split_feed(spark, base, name, folder, parts):
     """Write feed ``name`` as ``parts`` files split by seq ranges, in order."""
     df = read_table(spark, base, name)
