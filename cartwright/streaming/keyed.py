@@ -301,9 +301,7 @@ def outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 def current_log(spark: SparkSession, out: str, with_payments: bool) -> DataFrame:
     """Audit rows of all changes that have arrived, held ones included."""
-    changes = waiting_changes(spark, out, with_payments)
-    start = current_state(spark, out, "orders").join(changes, "order_id", "left_semi")
-    held = rules.replay_order_changes(start, changes)
+    held = rules.replay_classified(_classified(spark, out, with_payments))
     settled = outcomes(spark, out).where("kind = 'applied'").select(*held.columns)
     return rules.audit_rows(settled.unionByName(held))
 

@@ -58,6 +58,8 @@ def test_results_read_the_state_of_orders_once(spark, sf0001, capsys):
     out = new_work_dir(spark, "test-reads")
     jobs.stream_order_snapshot(spark, sf0001, out).explain()
     assert capsys.readouterr().out.count("BatchScan StateTable") == 1
+    keyed.current_log(spark, out, True).explain()
+    assert "StateTable" not in capsys.readouterr().out
 
 
 def _split_feed(spark, base, name, folder, parts):
