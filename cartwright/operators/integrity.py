@@ -124,6 +124,12 @@ def check_unique_links(db: DB) -> DataFrame:
     return _union([_unique(db, table, column) for table, column in UNIQUE_LINKS])
 
 
+def unmatched_values(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` that match no parent ``key``."""
+    values = child.where(F.col(column).isNotNull()).select(column).distinct()
+    return values.join(parent.select(F.col(key).alias(column)), column, "left_anti")
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ``key``.
 
@@ -132,11 +138,7 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataF
     row in the anti join; the (usually few) orphan values then select their
     rows.
     """
-    values = child.where(F.col(column).isNotNull()).select(column).distinct()
-    missing = values.join(
-        parent.select(F.col(key).alias(column)), column, "left_anti"
-    )
-    return child.join(missing, column, "left_semi")
+    return child.join(unmatched_values(child, column, parent, key), column, "left_semi")
 
 
 def _foreign_key(db: DB, child: str, column: str, parent: str, key: str) -> DataFrame:
@@ -175,14 +177,13 @@ def key_violations(db: DB, tables: Iterable[str]) -> DataFrame:
     return _union(frames)
 
 
-def all_violations(db: DB) -> DataFrame:
-    """Every violation row of the five checks."""
-    per_row = []
-    for table in SHOP_TABLES:
-        checks = not_null_checks(table) + domain_checks(table)
-        per_row.append(_row_checks(db[table], table, checks))
-    return _union(per_row + [check_primary_key(db), check_unique_links(db),
-                             check_foreign_keys(db)])
+def _n_orphans(db: DB, child: str, column: str, parent: str, key: str) -> DataFrame:
+    """Number of child rows per value that matches no parent row. Rows are counted
+    before the values meet the parents, so the child table is not moved for them."""
+    values = db[child].where(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    return values.join(db[parent].select(F.col(key).alias(column)), column, "left_anti").select(
+        F.lit(child).alias("table_name"), F.lit(f"fk:{column}").alias("constraint_name"), "n_rows")
 
 
 def _per_constraint(violations: DataFrame) -> DataFrame:
@@ -194,7 +195,9 @@ def _per_constraint(violations: DataFrame) -> DataFrame:
 def audit_constraints(db: DB) -> DataFrame:
     """One row per violated (table, constraint) with the number of violating
     stored rows; empty for clean data. Row checks of a table share one scan."""
-    return _per_constraint(all_violations(db))
+    frames = [_row_checks(db[t], t, not_null_checks(t) + domain_checks(t)) for t in SHOP_TABLES]
+    keys = _union([*frames, check_primary_key(db), check_unique_links(db)]).drop("row_key")
+    return _per_constraint(_union([keys, *[_n_orphans(db, *link) for link in FOREIGN_KEYS]]))
 
 
 def audit_table(db: DB, table: str) -> DataFrame:

@@ -18,34 +18,38 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.joins import left_join_nullable
 from cartwright.operators.integrity import domain_checks, row_key
-from cartwright.schema import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, SCHEMAS
+from cartwright.schema import NOT_NULL, PRIMARY_KEYS, SCHEMAS
+
+
+def _needed(table: str) -> set[str]:
+    """Columns without which a row cannot stay."""
+    return set(NOT_NULL[table]) | set(PRIMARY_KEYS[table])
 
 
 def one_row_per_key(df: DataFrame, table: str) -> DataFrame:
     """Per key the row with the greatest values in column order; of an order's
     rows, the latest one comes first. ``_rows`` counts the key's rows."""
-    first = ["modified_at"] if table == "shop_orders" else []
-    order = first + [c for c in df.columns if c not in first]
-    keys = PRIMARY_KEYS[table]
+    first, keys = ["modified_at"] if table == "shop_orders" else [], PRIMARY_KEYS[table]
+    order = first + [c for c in df.columns if c not in (*first, *keys)]
     best = df.na.drop(subset=list(keys)).groupBy(*keys).agg(
-        F.max(F.struct(*order)).alias("_best"), F.count(F.lit(1)).alias("_rows"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns], "_rows")
+        F.count(F.lit(1)).alias("_rows"), *[F.max(F.struct(*order)).alias("_best")] * bool(order))
+    return best.select(
+        *[c if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns], "_rows")
 
 
-def assess(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Assess ``table`` against its limits and the repaired ``parents``."""
+def assess(df: DataFrame, table: str, unmatched: Mapping[str, DataFrame]) -> DataFrame:
+    """Assess ``table`` against its limits and, per linking column, the ``unmatched``
+    values that name no repaired row. They are few, so stored ones are broadcast and
+    the table is only moved once, by its key."""
     rows = one_row_per_key(df, table)
     faults = {c: [] for c in df.columns}
     for name, broken in domain_checks(table):
         faults[name.split(":")[1]].append(broken)
-    for child, column, parent, key in FOREIGN_KEYS:
-        if child == table and parent in parents:
-            found = f"_found_{column}"
-            rows = left_join_nullable(
-                rows, parents[parent].select(F.col(key).alias(column), F.lit(True).alias(found)),
-                column)
-            faults[column].append(F.col(column).isNotNull() & F.col(found).isNull())
-    needed = set(NOT_NULL[table]) | set(PRIMARY_KEYS[table])
+    for column, values in unmatched.items():
+        lost = f"_lost_{column}"
+        rows = left_join_nullable(rows, values.select(column, F.lit(True).alias(lost)), column)
+        faults[column].append(F.col(lost).isNotNull())
+    needed = _needed(table)
     drop = reduce(or_, [F.col(c).isNull() for c in needed] + [f for c in needed for f in faults[c]])
     cleared = [F.when(reduce(or_, found), F.lit(c)) for c, found in faults.items()
                if found and c not in needed]
@@ -84,7 +88,7 @@ def one_order_per_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def repaired(assessed: DataFrame, table: str) -> DataFrame:
     """The rows that stay, with their faulty values cleared."""
     return assessed.where("NOT _drop").select(*[
-        F.when(~F.array_contains("_cleared", c), F.col(c)).alias(c)
+        c if c in _needed(table) else F.when(~F.array_contains("_cleared", c), F.col(c)).alias(c)
         for c in SCHEMAS[table].fieldNames()])
 
 

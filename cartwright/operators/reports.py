@@ -73,13 +73,15 @@ def _max_price_per_order(db: DB) -> DataFrame:
     )
 
 
-def _owned_orders(db: DB) -> DataFrame:
-    """Distinct (order_id, user_id) pairs whose owner is a stored account."""
+def _with_owner(db: DB, per_order: DataFrame) -> DataFrame:
+    """Rows of ``per_order`` for every distinct (order_id, user_id) pair whose owner
+    is a stored account. Orders come first: only those that are left meet the accounts."""
     orders = (
         db["shop_orders"].where(F.col("user_id").isNotNull())
         .select("order_id", "user_id").distinct()
     )
-    return orders.join(db["shop_users"].select("user_id"), "user_id", "left_semi")
+    return orders.join(per_order, "order_id").join(
+        db["shop_users"].select("user_id"), "user_id", "left_semi")
 
 
 def user_order_summary(db: DB) -> DataFrame:
@@ -168,7 +170,7 @@ def order_max_price(db: DB) -> DataFrame:
     """Highest catalogue price per (order, known owner), for orders with at
     least one line of a known product, sorted by order id."""
     return (
-        _owned_orders(db).join(_max_price_per_order(db), "order_id")
+        _with_owner(db, _max_price_per_order(db))
         .select("order_id", "user_id", "max_price")
         .orderBy("order_id", "user_id")
     )
@@ -177,8 +179,8 @@ def order_max_price(db: DB) -> DataFrame:
 def order_max_price_all(db: DB) -> DataFrame:
     """Every stored order row with the highest price among its lines' known
     products (NULL when there is none)."""
-    return left_join_nullable(
-        db["shop_orders"].select("order_id", "user_id"), _max_price_per_order(db), "order_id"
+    return db["shop_orders"].select("order_id", "user_id").join(
+        _max_price_per_order(db), "order_id", "left"
     ).select(
         "order_id", "user_id", F.col("max_price").alias("most_expensive_product_price")
     )
@@ -195,7 +197,7 @@ def top_price_buyers(db: DB) -> DataFrame:
     top_products_ = products.where(F.col("price") == top).select("product_id")
     sold = _sold(db).select("order_id", "product_id")
     pairs = sold.join(top_products_, "product_id", "left_semi").distinct()
-    return _owned_orders(db).join(pairs, "order_id").select("user_id", "order_id")
+    return _with_owner(db, pairs).select("user_id", "order_id")
 
 
 def users_above_avg_order(db: DB) -> DataFrame:

@@ -15,13 +15,13 @@ from cartwright.session import new_work_dir
 from cartwright.sources.bundle import Tables
 
 
-def _apply_feeds(spark: SparkSession, base: str, steps: str, rejects: str) -> dict[str, DataFrame]:
-    """The nine tables after the day's changes. Changes that cannot be applied
-    are kept under ``rejects``, with the reason."""
-    db = Tables(spark, base)
+def _apply_feeds(spark: SparkSession, db: Tables, start: DataFrame, steps: str, rejects: str
+                 ) -> dict[str, DataFrame]:
+    """The nine tables after the day's changes, which begin from the orders in ``start``.
+    Changes that cannot be applied are kept under ``rejects``, with the reason."""
     discounts, cascade = os.path.join(steps, "discounts"), os.path.join(steps, "cascade")
-    rules.apply_discount_changes(spark, base, discounts)
-    rules.payment_cascade(spark, base, cascade)
+    rules.apply_discount_changes(spark, db.base, discounts)
+    changed = rules.cascade_tables(spark, db, cascade, start)
     unknown = db["payment_changes"].dropDuplicates(["seq"]).join(
         db["payment_details"], "payment_det_id", "left_anti")
     for name, rows in {
@@ -31,8 +31,6 @@ def _apply_feeds(spark: SparkSession, base: str, steps: str, rejects: str) -> di
             "seq", "payment_det_id", F.lit("unknown_payment").alias("reason")),
     }.items():
         rows.write.parquet(os.path.join(rejects, name))
-    changed = {name: spark.read.parquet(os.path.join(cascade, name))
-               for name in ("shop_orders", "payment_details", "order_log")}
     changed["discounts"] = spark.read.parquet(os.path.join(discounts, "discounts"))
     return {name: changed[name] if name in changed else db[name] for name in SHOP_TABLES}
 
@@ -52,24 +50,26 @@ def close_business_day(spark: SparkSession, base: str, out: str | None = None) -
     staging, steps = f"{out.rstrip('/')}.staging-{uuid.uuid4().hex}", new_work_dir(spark, "closing")
     tables, quarantine = os.path.join(staging, "tables"), os.path.join(staging, "quarantine")
     try:
-        changed = _apply_feeds(spark, base, steps, os.path.join(staging, "rejects"))
         # The changes start from one row per order; its other rows end here.
-        orders, repeats = Tables(spark, base)["shop_orders"], os.path.join(steps, "repeated_orders")
-        first = repair.one_row_per_key(orders, "shop_orders").withColumn("_drop", F.lit(False))
-        repair.repeated_keys(first, "shop_orders").write.parquet(repeats)
-        repair.dropped_rows(orders, first, spark.read.parquet(repeats), "shop_orders").write.parquet(
+        db = Tables(spark, base)
+        first = storage.stored(repair.one_row_per_key(db["shop_orders"], "shop_orders"),
+                               os.path.join(steps, "first_orders"), "order_id")
+        kept = first.withColumn("_drop", F.lit(False))
+        repeats = storage.stored(
+            repair.repeated_keys(kept, "shop_orders"), os.path.join(steps, "repeated_orders"))
+        repair.dropped_rows(db["shop_orders"], kept, repeats, "shop_orders").write.parquet(
             os.path.join(quarantine, "repeated_orders"))
+        changed = _apply_feeds(
+            spark, db, first.drop("_rows"), steps, os.path.join(staging, "rejects"))
         final, _ = integrity.repair_tables(
             spark, changed, os.path.join(steps, "assessed"), quarantine)
-        totals = os.path.join(steps, "totals")
-        backfill.with_fitting_totals(final).write.parquet(totals)
-        final["shop_orders"] = spark.read.parquet(totals)
+        final["shop_orders"] = storage.stored(
+            backfill.with_fitting_totals(final), os.path.join(steps, "totals"), "order_id")
         found = integrity.write_checked(spark, final, tables).collect()
         if found:
             raise RuntimeError(f"the closed day still breaks constraints: {found}")
-        written = {name: spark.read.schema(SCHEMAS[name]).parquet(os.path.join(tables, name))
-                   for name in SHOP_TABLES}
-        publish.write_reports(spark, written, os.path.join(staging, "reports"))
+        # The rows just written, from where they are stored by key.
+        publish.write_reports(spark, final, os.path.join(staging, "reports"))
         storage.rename(spark, staging, out)
     finally:
         storage.remove_own(spark, staging)

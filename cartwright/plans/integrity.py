@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cartwright.operators import integrity, repair
 from cartwright.plans import storage
-from cartwright.schema import SHOP_TABLES
+from cartwright.schema import FOREIGN_KEYS, PRIMARY_KEYS, SHOP_TABLES
 from cartwright.session import new_work_dir
 from cartwright.sources.bundle import Tables
 
@@ -66,7 +66,7 @@ def write_checked(spark: SparkSession, db, out: str) -> DataFrame:
     try:
         for name in SHOP_TABLES:
             path = os.path.join(staging, name)
-            db[name].write.mode("errorifexists").parquet(path)
+            db[name].write.mode("errorifexists").option("compression", "zstd").parquet(path)
             written = spark.read.parquet(path).count()
             expected = db[name].count()
             if written != expected:
@@ -95,32 +95,38 @@ def repair_tables(spark: SparkSession, db: Mapping[str, DataFrame], steps: str,
                   ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The repaired tables of ``db``, and one row per repaired key and action.
 
-    Assessed rows are stored under ``steps``, which the repaired tables read from.
+    Assessed rows are stored by their keys under ``steps``, which the repaired tables
+    read from.
     Dropped rows and cleared values are kept under ``quarantine``.
     """
-    def stored(df: DataFrame, *place: str) -> DataFrame:
-        path = os.path.join(*place)
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    def by_key(df: DataFrame, table: str, step: str) -> DataFrame:
+        return storage.stored(df, os.path.join(steps, step), *PRIMARY_KEYS[table])
 
     assessed, fixed, reports = {}, {}, []
     for table in REPAIR_ORDER:
-        rows = stored(repair.assess(db[table], table, fixed), steps, table)
+        unmatched = {
+            column: storage.stored(
+                integrity.unmatched_values(db[table], column, fixed[parent], key),
+                os.path.join(steps, "unmatched", table, column))
+            for child, column, parent, key in FOREIGN_KEYS if child == table and parent in fixed}
+        rows = by_key(repair.assess(db[table], table, unmatched), table, table)
         if table == "payment_details":
-            rows = stored(repair.one_payment_per_order(rows), steps, "first_payments")
+            rows = by_key(repair.one_payment_per_order(rows), table, "first_payments")
             orders = repair.one_order_per_payment(
                 assessed["shop_orders"], repair.repaired(rows, table))
-            assessed["shop_orders"] = stored(orders, steps, "linked_orders")
+            assessed["shop_orders"] = by_key(orders, "shop_orders", "linked_orders")
             fixed["shop_orders"] = repair.repaired(assessed["shop_orders"], "shop_orders")
         assessed[table], fixed[table] = rows, repair.repaired(rows, table)
     for table in REPAIR_ORDER:
         # Stored, so that Spark knows how few they are and leaves the table where it is.
-        repeated = stored(repair.repeated_keys(assessed[table], table), steps, "repeated", table)
+        repeated = storage.stored(
+            repair.repeated_keys(assessed[table], table), os.path.join(steps, "repeated", table))
         reports.append(repair.repair_report(
             table,
-            stored(repair.dropped_rows(db[table], assessed[table], repeated, table),
-                   quarantine, "dropped", table),
-            stored(repair.cleared_values(assessed[table], table), quarantine, "cleared", table)))
+            storage.stored(repair.dropped_rows(db[table], assessed[table], repeated, table),
+                           os.path.join(quarantine, "dropped", table)),
+            storage.stored(repair.cleared_values(assessed[table], table),
+                           os.path.join(quarantine, "cleared", table))))
     return fixed, reduce(DataFrame.unionByName, reports)
 
 

@@ -55,22 +55,24 @@ REPORT_COLUMNS = {
 }
 
 
+#: Tables that the reports join by order.
+BY_ORDER = ("shop_orders", "order_lines", "payment_details")
+
+
 def read_once(spark: SparkSession, db: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """The columns of ``db`` that the sales reports need, stored under ``folder``,
-    with the lines folded per order and product beside them.
+    with the lines folded per order and product beside them. What belongs to an order
+    is stored by its id, so the reports join it without moving it again.
 
     Each table is read once, so all reports see the same state of it, also when
     it is replaced while they run.
     """
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    shared = {name: stored(db[name].select(*columns), name)
+    shared = {name: storage.stored(db[name].select(*columns), os.path.join(folder, name),
+                                   *["order_id"] * (name in BY_ORDER))
               for name, columns in REPORT_COLUMNS.items()}
-    shared[reports.ORDER_PRODUCTS] = stored(
-        reports.fold_lines(shared["order_lines"]), reports.ORDER_PRODUCTS)
+    shared[reports.ORDER_PRODUCTS] = storage.stored(
+        reports.fold_lines(shared["order_lines"]), os.path.join(folder, reports.ORDER_PRODUCTS),
+        "order_id")
     return shared
 
 
@@ -82,7 +84,7 @@ def write_reports(spark: SparkSession, db: Mapping[str, DataFrame], out: str) ->
         shared = read_once(spark, db, os.path.join(run, "tables"))
         for name, build in SALES_REPORTS.items():
             staging = os.path.join(run, name)
-            build(shared).write.mode("errorifexists").parquet(staging)
+            build(shared).write.mode("errorifexists").option("compression", "zstd").parquet(staging)
             n_rows = spark.read.parquet(staging).count()
             storage.rename(spark, staging, os.path.join(out, name))
             published.append((name, n_rows))

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.operators import reports, rules
+from cartwright.plans import storage
 from cartwright.session import new_work_dir
 from cartwright.sources.bundle import Tables
 
@@ -20,7 +21,7 @@ AS_OF = "2025-01-01 00:00:00"
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
 def validate_discounts(spark: SparkSession, base: str) -> DataFrame:
@@ -56,23 +57,41 @@ def upsert_discounts(spark: SparkSession, base: str, as_of: str = AS_OF,
     return spark.read.parquet(os.path.join(out, "discounts"))
 
 
-def _replay_outputs(spark: SparkSession, db: Tables, feed: DataFrame, out: str) -> DataFrame:
+def _replay_outputs(spark: SparkSession, db: Tables, feed: DataFrame, out: str,
+                    start: DataFrame | None = None) -> dict[str, DataFrame]:
     """Classify ``feed`` against the stored orders once, write it as
     ``classified_changes`` and derive from that one table the new log rows,
     the appended order log, the quarantined changes and the new order
-    snapshot. Returns the new log rows as written."""
-    orders, log = db["shop_orders"], db["order_log"]
-    _write(rules.classify_order_changes(rules.starting_orders(orders, feed), feed),
+    snapshot. Returns the new log rows, the log and the orders as written.
+
+    The orders' starting rows are stored by their id, so that only the changes are
+    moved to them. ``start`` gives them where a job has already stored them.
+    """
+    steps = new_work_dir(spark, "starting_orders")
+    try:
+        if start is None:
+            start = storage.stored(rules.starting_orders(db["shop_orders"]), steps, "order_id")
+        return _replay_from(spark, start, db["order_log"], feed, out)
+    finally:
+        storage.remove_own(spark, steps)
+
+
+def _replay_from(spark: SparkSession, start: DataFrame, log: DataFrame, feed: DataFrame,
+                 out: str) -> dict[str, DataFrame]:
+    _write(rules.classify_order_changes(rules.starting_orders(start, feed), feed),
            os.path.join(out, "classified_changes"))
     tagged = spark.read.parquet(os.path.join(out, "classified_changes"))
     new_rows = rules.number_log_rows(rules.audit_rows(rules.replay_classified(tagged)), log)
     _write(new_rows, os.path.join(out, "new_log_rows"))
     written = spark.read.parquet(os.path.join(out, "new_log_rows"))
-    _write(log.unionByName(written.drop("seq")), os.path.join(out, "order_log"))
     _write(rules.rejected_changes(tagged), os.path.join(out, "rejects"))
-    _write(rules.snapshot_after(rules.starting_orders(orders), tagged),
-           os.path.join(out, "shop_orders"))
-    return written
+    return {
+        "new_log_rows": written,
+        "order_log": storage.stored(
+            log.unionByName(written.drop("seq")), os.path.join(out, "order_log")),
+        "shop_orders": storage.stored(
+            rules.snapshot_after(start, tagged), os.path.join(out, "shop_orders"), "order_id"),
+    }
 
 
 def order_audit_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -81,7 +100,7 @@ def order_audit_log(spark: SparkSession, base: str, out: str | None = None) -> D
     snapshot under ``out``; return the new log rows."""
     db = Tables(spark, base)
     out = out or new_work_dir(spark, "order_audit_log")
-    return _replay_outputs(spark, db, db["order_changes"], out)
+    return _replay_outputs(spark, db, db["order_changes"], out)["new_log_rows"]
 
 
 def apply_order_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -127,11 +146,19 @@ def payment_cascade(spark: SparkSession, base: str, out: str | None = None) -> D
     updates (``order_feed``) and, as :func:`order_audit_log` does, the
     classified changes, the appended log, the quarantined changes and the new
     order snapshot; returns the new log rows."""
-    db = Tables(spark, base)
     out = out or new_work_dir(spark, "payment_cascade")
-    _write(rules.payment_details_after_changes(db["payment_details"], db["payment_changes"]),
-           os.path.join(out, "payment_details"))
-    return _replay_outputs(spark, db, merged_order_feed(spark, db, out), out)
+    return cascade_tables(spark, Tables(spark, base), out)["new_log_rows"]
+
+
+def cascade_tables(spark: SparkSession, db: Tables, out: str,
+                   start: DataFrame | None = None) -> dict[str, DataFrame]:
+    """As :func:`payment_cascade`; returns the new log rows and the new state of
+    payments, orders and log. ``start`` may give the orders' starting rows, stored by id."""
+    payments = storage.stored(
+        rules.payment_details_after_changes(db["payment_details"], db["payment_changes"]),
+        os.path.join(out, "payment_details"), "payment_det_id")
+    feed = merged_order_feed(spark, db, out)
+    return {"payment_details": payments, **_replay_outputs(spark, db, feed, out, start)}
 
 
 def payment_cascade_orders(spark: SparkSession, base: str) -> DataFrame:

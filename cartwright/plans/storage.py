@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -11,6 +13,27 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def stored(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read from there.
+
+    With ``keys`` it is stored in buckets of them, so that later joins and groups by
+    these columns leave its rows where they are. Spark only knows the buckets of a
+    table in its catalog; the entry is dropped again, the returned rows need it no more.
+    """
+    spark = df.sparkSession
+    if not keys:
+        df.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    n, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"stored_{uuid.uuid4().hex}"
+    # One task writes a whole bucket; rows that already lie so are not moved.
+    df.repartition(n, *keys).write.format("parquet").option("compression", "zstd").option(
+        "path", path).bucketBy(n, *keys).saveAsTable(f"spark_catalog.default.{name}")
+    try:
+        return spark.table(f"spark_catalog.default.{name}")
+    finally:
+        spark.sql(f"DROP TABLE spark_catalog.default.{name}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

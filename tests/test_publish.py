@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cartwright.operators import integrity
+from cartwright.operators import integrity, reports
 from cartwright.plans import backfill, publish
 from cartwright.session import new_work_dir
 from cartwright.sources.bundle import Tables
@@ -31,6 +31,14 @@ def test_reports_of_one_shared_read_equal_those_of_the_tables(spark, odd):
         assert norm(rows_of(build(shared))) == norm(rows_of(build(db))), name
 
 
+def test_lines_stored_by_order_are_not_moved_again(spark, sf0001):
+    shared = publish.read_once(spark, Tables(spark, sf0001), new_work_dir(spark, "test-shared"))
+    for grouped in (reports.fold_lines(shared["order_lines"]),
+                    shared["payment_details"].groupBy("order_id").sum("amount")):
+        assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert not [t.name for t in spark.catalog.listTables("default") if t.name.startswith("stored_")]
+
+
 def test_each_table_is_read_once(spark, sf0001):
     """Reports come out although every table is gone after its first read."""
     class Once(dict):
