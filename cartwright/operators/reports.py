@@ -32,8 +32,9 @@ def _lines_with_product(db: DB) -> DataFrame:
     return db["order_lines"].where(F.col("product_id").isNotNull())
 
 
-#: Table of :func:`fold_lines` that a job may store in ``db`` for several reports.
-ORDER_PRODUCTS = "order_products"
+#: Tables of :func:`fold_lines`, :func:`units_per_product` and :func:`max_price_per_order`
+#: that a job may store in ``db`` for several reports.
+ORDER_PRODUCTS, PRODUCT_UNITS, ORDER_PRICES = "order_products", "product_units", "order_prices"
 
 
 def fold_lines(lines: DataFrame) -> DataFrame:
@@ -51,6 +52,14 @@ def _sold(db: DB) -> DataFrame:
         "order_id", "product_id", F.lit(1).alias("n_lines"), F.col("quantity").alias("units"))
 
 
+def units_per_product(db: DB) -> DataFrame:
+    """Number of lines and units per product; lines without a product form one NULL group."""
+    if PRODUCT_UNITS in db:
+        return db[PRODUCT_UNITS]
+    return _sold(db).groupBy("product_id").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units"))
+
+
 def _bought_pairs(db: DB) -> DataFrame:
     """Distinct (order_id, product_id) pairs of the lines that name a product."""
     pairs = _sold(db).where(F.col("product_id").isNotNull()).select("order_id", "product_id")
@@ -64,8 +73,10 @@ def _payments_per_order(db: DB) -> DataFrame:
     )
 
 
-def _max_price_per_order(db: DB) -> DataFrame:
+def max_price_per_order(db: DB) -> DataFrame:
     """Per order id: the highest catalogue price among its lines' known products."""
+    if ORDER_PRICES in db:
+        return db[ORDER_PRICES]
     return (
         _bought_pairs(db).join(db["products"].select("product_id", "price"), "product_id")
         .groupBy("order_id")
@@ -128,9 +139,8 @@ def category_price_volume(db: DB, quantity_above: int = 5) -> DataFrame:
     """Per category text: mean catalogue price over sold line rows (exact,
     2 places) and units sold, for categories selling more than
     ``quantity_above`` units."""
-    per_product = _sold(db).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.sum("n_lines").alias("_lines"), F.sum("units").alias("_units")
-    )
+    per_product = units_per_product(db).where(F.col("product_id").isNotNull()).select(
+        "product_id", F.col("n_lines").alias("_lines"), F.col("units").alias("_units"))
     matched = per_product.join(
         db["products"].select("product_id", "price", "category"), "product_id"
     )
@@ -149,7 +159,7 @@ def category_price_volume(db: DB, quantity_above: int = 5) -> DataFrame:
 def product_sales(db: DB, quantity_above: int = 10) -> DataFrame:
     """Units and value per catalogue product, with all lines of unknown or
     missing products as one NULL group, sorted by product id (NULL last)."""
-    per_product = _sold(db).groupBy("product_id").agg(F.sum("units").alias("_units"))
+    per_product = units_per_product(db).select("product_id", F.col("units").alias("_units"))
     catalogue = db["products"].select(
         "product_id", F.col("product_id").alias("_pid"), "description", "price"
     )
@@ -170,7 +180,7 @@ def order_max_price(db: DB) -> DataFrame:
     """Highest catalogue price per (order, known owner), for orders with at
     least one line of a known product, sorted by order id."""
     return (
-        _with_owner(db, _max_price_per_order(db))
+        _with_owner(db, max_price_per_order(db))
         .select("order_id", "user_id", "max_price")
         .orderBy("order_id", "user_id")
     )
@@ -180,7 +190,7 @@ def order_max_price_all(db: DB) -> DataFrame:
     """Every stored order row with the highest price among its lines' known
     products (NULL when there is none)."""
     return db["shop_orders"].select("order_id", "user_id").join(
-        _max_price_per_order(db), "order_id", "left"
+        max_price_per_order(db), "order_id", "left"
     ).select(
         "order_id", "user_id", F.col("max_price").alias("most_expensive_product_price")
     )
@@ -393,19 +403,13 @@ def discount_usage(db: DB) -> DataFrame:
     )
 
 
-def _units_per_product(db: DB) -> DataFrame:
-    return _sold(db).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.sum("units").alias("total_quantity")
-    )
-
-
 def top_products(db: DB, k: int = 10) -> DataFrame:
     """The ``k`` catalogue products with the most units sold (ties by lower
     id), highest first."""
     return (
-        _units_per_product(db)
+        units_per_product(db).where(F.col("product_id").isNotNull())
         .join(db["products"].select("product_id", "description"), "product_id")
-        .select("product_id", "description", "total_quantity")
+        .select("product_id", "description", F.col("units").alias("total_quantity"))
         .orderBy(F.desc("total_quantity"), F.asc("product_id"))
         .limit(k)
     )

@@ -61,7 +61,8 @@ BY_ORDER = ("shop_orders", "order_lines", "payment_details")
 
 def read_once(spark: SparkSession, db: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """The columns of ``db`` that the sales reports need, stored under ``folder``,
-    with the lines folded per order and product beside them. What belongs to an order
+    with what several reports derive beside them: the lines folded per order and product,
+    the units per product and the highest price per order. What belongs to an order
     is stored by its id, so the reports join it without moving it again.
 
     Each table is read once, so all reports see the same state of it, also when
@@ -73,6 +74,10 @@ def read_once(spark: SparkSession, db: Mapping[str, DataFrame], folder: str) ->
     shared[reports.ORDER_PRODUCTS] = storage.stored(
         reports.fold_lines(shared["order_lines"]), os.path.join(folder, reports.ORDER_PRODUCTS),
         "order_id")
+    shared[reports.PRODUCT_UNITS] = storage.stored(
+        reports.units_per_product(shared), os.path.join(folder, reports.PRODUCT_UNITS))
+    shared[reports.ORDER_PRICES] = storage.stored(
+        reports.max_price_per_order(shared), os.path.join(folder, reports.ORDER_PRICES), "order_id")
     return shared
 
 

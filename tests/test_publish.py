@@ -39,6 +39,15 @@ def test_lines_stored_by_order_are_not_moved_again(spark, sf0001):
     assert not [t.name for t in spark.catalog.listTables("default") if t.name.startswith("stored_")]
 
 
+def test_reports_share_what_several_derive_from_the_lines(spark, sf0001):
+    shared = publish.read_once(spark, Tables(spark, sf0001), new_work_dir(spark, "test-shared"))
+    for name in ("category_price_volume", "product_sales", "top_products",
+                 "order_max_price", "order_max_price_all"):
+        read = {os.path.basename(os.path.dirname(f))
+                for f in publish.SALES_REPORTS[name](shared).inputFiles()}
+        assert read and not read & {"order_lines", reports.ORDER_PRODUCTS}, name
+
+
 def test_each_table_is_read_once(spark, sf0001):
     """Reports come out although every table is gone after its first read."""
     class Once(dict):
