@@ -92,6 +92,12 @@ def repaired(assessed: DataFrame, table: str) -> DataFrame:
         for c in SCHEMAS[table].fieldNames()])
 
 
+def faulty_rows(assessed: DataFrame) -> DataFrame:
+    """The assessed rows that differ from what is stored: all that :func:`repeated_keys`,
+    :func:`dropped_rows` and :func:`cleared_values` need of an assessed table."""
+    return assessed.where("_rows > 1 OR _drop OR size(_cleared) > 0")
+
+
 def repeated_keys(assessed: DataFrame, table: str) -> DataFrame:
     """Keys of several stored rows, with the row that stays, if any, as ``_kept``."""
     row = F.struct(*SCHEMAS[table].fieldNames())

@@ -118,14 +118,17 @@ def repair_tables(spark: SparkSession, db: Mapping[str, DataFrame], steps: str,
             fixed["shop_orders"] = repair.repaired(assessed["shop_orders"], "shop_orders")
         assessed[table], fixed[table] = rows, repair.repaired(rows, table)
     for table in REPAIR_ORDER:
+        # Rows with a fault are few: the quarantine is made from them alone.
+        faulty = storage.stored(
+            repair.faulty_rows(assessed[table]), os.path.join(steps, "faulty", table))
         # Stored, so that Spark knows how few they are and leaves the table where it is.
         repeated = storage.stored(
-            repair.repeated_keys(assessed[table], table), os.path.join(steps, "repeated", table))
+            repair.repeated_keys(faulty, table), os.path.join(steps, "repeated", table))
         reports.append(repair.repair_report(
             table,
-            storage.stored(repair.dropped_rows(db[table], assessed[table], repeated, table),
+            storage.stored(repair.dropped_rows(db[table], faulty, repeated, table),
                            os.path.join(quarantine, "dropped", table)),
-            storage.stored(repair.cleared_values(assessed[table], table),
+            storage.stored(repair.cleared_values(faulty, table),
                            os.path.join(quarantine, "cleared", table))))
     return fixed, reduce(DataFrame.unionByName, reports)
 

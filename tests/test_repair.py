@@ -61,11 +61,20 @@ def test_only_repeated_keys_are_looked_up_for_the_quarantine(spark):
     assert rows_of(dropped.select("row_key", "n_rows")) == [("1", 1)]
 
 
-def test_damaged_tables_are_repaired(spark):
+def test_damaged_tables_are_repaired(spark, monkeypatch):
     base, out = new_work_dir(spark, "test-damaged"), new_work_dir(spark, "test-repaired")
     for name, rows in DAMAGED.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    searched, cleared_values = {}, repair.cleared_values
+
+    def counted(rows, table):
+        searched[table] = rows.count()
+        return cleared_values(rows, table)
+
+    monkeypatch.setattr(repair, "cleared_values", counted)
     assert norm(rows_of(integrity.repair_shop_tables(spark, base, out))) == norm(REPAIRS)
+    # Rows without a fault are not searched for the quarantine.
+    assert searched["discounts"] == 0 and searched["order_log"] == 1
     assert set(os.listdir(f"{out}/tables")) == set(SHOP_TABLES)
     links = spark.read.parquet(f"{out}/tables/shop_orders").select("order_id", "payment_det_id")
     assert norm(rows_of(links)) == norm([(1, None), (2, 10), (3, None), (4, 12), (5, None)])
