@@ -66,9 +66,8 @@ def write_checked(spark: SparkSession, db, out: str) -> DataFrame:
     try:
         for name in SHOP_TABLES:
             path = os.path.join(staging, name)
-            db[name].write.mode("errorifexists").option("compression", "zstd").parquet(path)
+            expected = storage.written(db[name], path)
             written = spark.read.parquet(path).count()
-            expected = db[name].count()
             if written != expected:
                 raise RuntimeError(f"{name}: wrote {written} rows, expected {expected}")
         storage.rename(spark, staging, out)

@@ -89,8 +89,7 @@ def write_reports(spark: SparkSession, db: Mapping[str, DataFrame], out: str) ->
         shared = read_once(spark, db, os.path.join(run, "tables"))
         for name, build in SALES_REPORTS.items():
             staging = os.path.join(run, name)
-            build(shared).write.mode("errorifexists").option("compression", "zstd").parquet(staging)
-            n_rows = spark.read.parquet(staging).count()
+            n_rows = storage.written(build(shared), staging)
             storage.rename(spark, staging, os.path.join(out, name))
             published.append((name, n_rows))
     finally:

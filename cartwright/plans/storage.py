@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -34,6 +35,14 @@ def stored(df: DataFrame, path: str, *keys: str) -> DataFrame:
         spark.sql(f"DROP TABLE spark_catalog.default.{name}")
 
 
+def written(df: DataFrame, path: str) -> int:
+    """Write ``df`` to the new folder ``path``; return its number of rows, counted on the way."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").option(
+        "compression", "zstd").parquet(path)
+    return seen.get["n_rows"]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

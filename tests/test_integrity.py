@@ -57,10 +57,15 @@ def _clean_tables(spark, base):
     }
 
 
-def test_clean_tables_are_written_once(spark, sf0001):
+def test_clean_tables_are_written_once(spark, sf0001, monkeypatch):
     db = _clean_tables(spark, sf0001)
     out = new_work_dir(spark, "test-snapshot")
-    assert rows_of(jobs.write_checked(spark, db, out)) == []
+    counted, count = [], type(db["shop_orders"]).count
+    with monkeypatch.context() as patch:
+        patch.setattr(type(db["shop_orders"]), "count", lambda df: counted.append(df) or count(df))
+        assert rows_of(jobs.write_checked(spark, db, out)) == []
+    # Only the files are counted again, not the tables that they were written from.
+    assert len(counted) == len(db) and not set(map(id, counted)) & set(map(id, db.values()))
     assert spark.read.parquet(os.path.join(out, "shop_orders")).count() == db["shop_orders"].count()
     with pytest.raises(FileExistsError):
         jobs.write_checked(spark, db, out)
